@@ -1,0 +1,18 @@
+"""Reference SQL statements of the jobs whose result is fully determined.
+
+Each ``<table>.sql`` file beside the operators states, in DuckDB SQL over
+views named after the raw source tables, exactly what that job returns.  The
+test suite runs both and compares them.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """Map of job name to its reference SQL text."""
+    folder = resources.files("bidforge.operators") / "sql"
+    if not folder.is_dir():
+        return {}
+    return {p.name[:-4]: p.read_text() for p in sorted(folder.iterdir(), key=lambda p: p.name) if p.name.endswith(".sql")}
