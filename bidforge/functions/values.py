@@ -1,8 +1,17 @@
-"""Typed reads of free-text attribute values."""
+"""Typed reads of free-text attribute values.
+
+A value counts as an integer when its trimmed text is an optional sign and
+digits, and as a number when it is a plain decimal with an optional exponent
+(``2.5``, ``-.5``, ``1e3``).  Anything else (``1,000``, ``tbd``, ``NaN``)
+is not numeric and reads as NULL, for the caller to replace with its default.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+INTEGER_TEXT = r"^[+-]?\d+$"
+NUMBER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+
 
 def col_of(c) -> Column:
     """Accept a column name or a Column."""
@@ -10,23 +19,25 @@ def col_of(c) -> Column:
 
 
 def to_bigint(c) -> Column:
-    """Trimmed text read as a 64-bit integer; anything else gives NULL."""
-    return F.trim(col_of(c)).try_cast("bigint")
+    """Trimmed integer text as a 64-bit integer; anything else (or an overflow) gives NULL."""
+    t = F.trim(col_of(c))
+    return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
 
 
 def to_int(c) -> Column:
-    """Trimmed text read as a 32-bit integer; anything else gives NULL."""
-    return F.trim(col_of(c)).try_cast("int")
+    """Trimmed integer text as a 32-bit integer; anything else (or an overflow) gives NULL."""
+    t = F.trim(col_of(c))
+    return F.when(t.rlike(INTEGER_TEXT), t.try_cast("int"))
 
 
 def to_double(c) -> Column:
-    """Trimmed text read as a double; anything else, NaN included, gives NULL."""
-    d = F.trim(col_of(c)).try_cast("double")
-    return F.when(~F.isnan(d), d)
+    """Trimmed number text as a double; anything else gives NULL."""
+    t = F.trim(col_of(c))
+    return F.when(t.rlike(NUMBER_TEXT), t.try_cast("double"))
 
 
 def truncated_int(c) -> Column:
-    """Trimmed text read as a number and truncated toward zero; NULL when not numeric."""
+    """Trimmed number text truncated toward zero to a 32-bit integer; NULL when not numeric or out of range."""
     return to_double(c).try_cast("int")
 
 

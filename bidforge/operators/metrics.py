@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidforge.functions.values import to_bigint
 from bidforge.operators.enrich import approval_date
 
 WIN_RATE_QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -114,7 +115,7 @@ def manufacturer_scorecard(manufacturers_enriched: DataFrame, win_rates: DataFra
 
 def agency_scorecard(projects_enriched: DataFrame, quotes_enriched: DataFrame, agency_id: int | None = None) -> DataFrame:
     """Per agency: projects, quoted projects and distinct manufacturers that bid on its projects."""
-    p = projects_enriched.select("post_id", F.trim("agency").try_cast("bigint").alias("agency"),
+    p = projects_enriched.select("post_id", to_bigint("agency").alias("agency"),
                                  "is_quote_carried_out").filter(F.col("agency").isNotNull())
     if agency_id is not None:
         p = p.filter(F.col("agency") == F.lit(agency_id))
