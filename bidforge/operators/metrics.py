@@ -135,8 +135,9 @@ def equal_width_histogram(df: DataFrame, value_col: str, n_bins: int, group_cols
     """Equal-width histogram of ``value_col`` per group, empty bins included.
 
     Bins span [min, max] of the group (widened by 0.5 each way when they are
-    equal); bin b covers [lower, lower + width) and the last bin also takes the
-    maximum.  Output: group columns, ``bin``, ``lower``, ``upper``, ``count``,
+    equal); bin b covers [lower_b, lower_b+1) with lower_b = lo + b * width, so
+    the bins partition the range even where ``lower + width`` rounds past the
+    next bin's lower edge, and the last bin also takes the maximum.  Output: group columns, ``bin``, ``lower``, ``upper``, ``count``,
     ``n`` (group size) and ``width``.
     """
     group_cols = list(group_cols or [])
@@ -159,7 +160,7 @@ def equal_width_histogram(df: DataFrame, value_col: str, n_bins: int, group_cols
     binned = vals.join(stats, group_cols) if group_cols else vals.crossJoin(stats)
     binned = binned.withColumn("b", guess)
     binned = binned.withColumn("b", F.when((F.col("v") < lower_of(F.col("b"))) & (F.col("b") > 0), F.col("b") - 1)
-                               .when((F.col("b") < last) & (F.col("v") >= lower_of(F.col("b")) + F.col("width")), F.col("b") + 1)
+                               .when((F.col("b") < last) & (F.col("v") >= lower_of(F.col("b") + 1)), F.col("b") + 1)
                                .otherwise(F.col("b")))
     counts = binned.groupBy(*group_cols, "b").agg(F.count(F.lit(1)).alias("count"))
     grid = stats.select(*group_cols, "n", "lo", "width", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("bin"))
