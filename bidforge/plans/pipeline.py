@@ -77,48 +77,48 @@ def build_marketplace(spark: SparkSession, root: str, out_dir: str) -> DataFrame
         return out
 
     # Entities and raw-derived tables.
-    mp.quotes = keep("wp_type_quote", mp.quotes)
-    mp.bids = keep("wp_type_bid", mp.bids)
-    mp.parts = keep("wp_type_part", mp.parts)
-    keep("wp_type_agency", mp.agencies)
-    mp.manufacturers = keep("wp_manufacturers", mp.manufacturers)
+    mp.quotes = keep("quote_table", mp.quotes)
+    mp.bids = keep("bid_table", mp.bids)
+    mp.parts = keep("part_table", mp.parts)
+    keep("agency_table", mp.agencies)
+    mp.manufacturers = keep("clean_manufacturers", mp.manufacturers)
     mp.vendor_status = keep("vendor_status", mp.vendor_status)
-    keep("user_to_entity_rel", entities.user_entity_links(mp.src.usermeta))
-    keep("wp_parts", entities.clean_part_specs(mp.src.part_specs))
+    keep("user_entity_links", entities.user_entity_links(mp.src.usermeta))
+    keep("clean_part_specs", entities.clean_part_specs(mp.src.part_specs))
     keep("id_links", entities.id_links(mp.src.postmeta))
-    mp.price_summary = keep("prices_by_item", mp.price_summary)
-    keep("price_lines", prices.price_line_stats(mp.src.purchase_lines))
+    mp.price_summary = keep("item_price_summary", mp.price_summary)
+    keep("price_line_stats", prices.price_line_stats(mp.src.purchase_lines))
     mp.drawing_rows = keep("drawing_rows", mp.drawing_rows)
     keep("drawing_quarantine", drawings.quarantined_files(mp.src.drawing_files))
     # Enrichment.
-    mp.quotes_enriched = keep("quotes_enriched", mp.quotes_enriched)
+    mp.quotes_enriched = keep("enrich_quotes", mp.quotes_enriched)
     mp.participation = keep("participation_counts", mp.participation)
-    mp.manufacturers_enriched = keep("manufacturers_enriched", mp.manufacturers_enriched)
-    mp.projects_enriched = keep("projects_enriched", mp.projects_enriched)
+    mp.manufacturers_enriched = keep("enrich_manufacturers", mp.manufacturers_enriched)
+    mp.projects_enriched = keep("enrich_projects", mp.projects_enriched)
     keep("referenced_bid_ids", enrich.referenced_bid_ids(mp.quotes, mp.src.posts))
     keep("projects_with_many_quotes", enrich.projects_with_many_quotes(mp.quotes))
     mp.drawing_summary = keep("drawing_summary", mp.drawing_summary)
-    mp.drawing_matches = keep("drawing_matches", mp.drawing_matches)
-    mp.part_features = keep("part_features", mp.part_features)
-    mp.priced_parts = keep("parts_priced", mp.priced_parts)
-    keep("part_price_training_table", mp.price_training_set)
+    mp.drawing_matches = keep("match_drawings", mp.drawing_matches)
+    mp.part_features = keep("part_drawing_features", mp.part_features)
+    mp.priced_parts = keep("attach_prices", mp.priced_parts)
+    keep("price_training_set", mp.price_training_set)
     # Pairs.
     mp.quoted_projects = keep("quoted_projects", mp.quoted_projects)
     mp.pair_manufacturers = keep("pair_manufacturers", mp.pair_manufacturers)
-    keep("pm_project_manufacturer", mp.candidate_pairs)
+    keep("candidate_pairs", mp.candidate_pairs)
     for threshold in (1, pairs.DEFAULT_THRESHOLD):
-        active = keep(f"pam_project_active_manufacturer_th_{threshold}", mp.active_pairs_full(threshold))
-        keep(f"pam_project_active_manufacturer_th_{threshold}_filter_reqs", pairs.filter_capable_pairs(active))
-        keep(f"pam_project_active_manufacturer_th_{threshold}_label_reqs", pairs.relabel_incapable_pairs(active))
-    ac = keep("ac_agency_manufacturer", pairs.agency_manufacturer_bids(mp.quoted_projects, mp.pair_manufacturers))
-    keep("agency_manufacturer_top_2", pairs.top_manufacturers_per_agency(ac, 2))
+        active = keep(f"active_pairs_{threshold}", mp.active_pairs_full(threshold))
+        keep(f"filter_capable_pairs_{threshold}", pairs.filter_capable_pairs(active))
+        keep(f"relabel_incapable_pairs_{threshold}", pairs.relabel_incapable_pairs(active))
+    ac = keep("agency_manufacturer_bids", pairs.agency_manufacturer_bids(mp.quoted_projects, mp.pair_manufacturers))
+    keep("top_manufacturers_per_agency", pairs.top_manufacturers_per_agency(ac, 2))
     # Statistics and checks.
-    rates = keep("monthly_bid_success_rate", metrics.monthly_win_rate(mp.bids))
-    keep("monthly_projects_stats", metrics.monthly_project_funnel(mp.projects_enriched))
-    keep("monthly_manufacturers_stats", metrics.monthly_new_manufacturers(mp.manufacturers_enriched))
-    keep("stats_by_num_candidates", metrics.success_by_competition(mp.quotes_enriched))
-    keep("monthly_pooled_success_rate", metrics.pooled_win_rate(mp.bids))
-    keep("monthly_success_rate_percentiles", metrics.win_rate_percentiles(rates))
+    rates = keep("monthly_win_rate", metrics.monthly_win_rate(mp.bids))
+    keep("monthly_project_funnel", metrics.monthly_project_funnel(mp.projects_enriched))
+    keep("monthly_new_manufacturers", metrics.monthly_new_manufacturers(mp.manufacturers_enriched))
+    keep("success_by_competition", metrics.success_by_competition(mp.quotes_enriched))
+    keep("pooled_win_rate", metrics.pooled_win_rate(mp.bids))
+    keep("win_rate_percentiles", metrics.win_rate_percentiles(rates))
     rows = [(name, df.count()) for name, df in written]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
@@ -147,6 +147,11 @@ def load_serving_snapshot(spark: SparkSession, path: str, names=SERVING_TABLES)
     return {name: spark.read.parquet(f"{path}/{name}") for name in names}
 
 
+def _types(df: DataFrame) -> list[tuple[str, str]]:
+    """Column names and types; nullability is left out, since Parquet reads every column back as nullable."""
+    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+
+
 def serving_snapshot(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Store the serving tables, reload them and check the reloaded rows equal the written ones."""
     tables = {n: df.persist() for n, df in serving_tables(Marketplace(spark, root)).items()}
@@ -156,7 +161,7 @@ def serving_snapshot(spark: SparkSession, root: str, path: str) -> DataFrame:
         rows = []
         for name, df in tables.items():
             back = reloaded[name]
-            same = (df.schema == back.schema and df.exceptAll(back).isEmpty() and back.exceptAll(df).isEmpty())
+            same = (_types(df) == _types(back) and df.exceptAll(back).isEmpty() and back.exceptAll(df).isEmpty())
             rows.append((name, df.count(), back.count(), bool(same)))
     finally:
         for df in tables.values():
