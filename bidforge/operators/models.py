@@ -72,17 +72,40 @@ def encode_features(pairs: DataFrame, singles=BID_SINGLES, crosses=BID_CROSSES)
     return model, model.transform(pairs)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least the session's default parallelism, so every core takes part in each pass.
+
+    Iterative fitting scans its input once per iteration; a small input read
+    back from one file would otherwise run every pass in a single task.  An
+    input that already has enough partitions is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def _probability() -> F.Column:
     return vector_to_array(F.col("probability"))[1]
 
 
+def _fit_persisted(stages: list, pairs: DataFrame) -> PipelineModel:
+    """Fit ``stages`` on the labelled pairs, spread and persisted once for the vocabulary pass and the solver."""
+    data = spread(pairs.withColumn(BID_LABEL, F.col(BID_LABEL).cast("double"))).persist()
+    try:
+        return Pipeline(stages=stages).fit(data)
+    finally:
+        data.unpersist()
+
+
 def fit_bid_model(pairs: DataFrame, singles=BID_SINGLES, crosses=BID_CROSSES, reg_param: float = 0.01,
-                  max_iter: int = 100) -> PipelineModel:
-    """Logistic-regression bid classifier over the encoded features."""
+                  max_iter: int = 30) -> PipelineModel:
+    """Logistic-regression bid classifier over the encoded features.
+
+    Thirty L-BFGS iterations: on held-out projects more iterations fit the
+    training quotes closer and rank new ones worse.
+    """
     lr = LogisticRegression(featuresCol="features", labelCol=BID_LABEL, regParam=reg_param, maxIter=max_iter,
                             standardization=False)
-    return Pipeline(stages=[*encoding_stages(singles, crosses), lr]).fit(
-        pairs.withColumn(BID_LABEL, F.col(BID_LABEL).cast("double")))
+    return _fit_persisted([*encoding_stages(singles, crosses), lr], pairs)
 
 
 def fit_bid_forest(pairs: DataFrame, singles=BID_SINGLES, crosses=BID_CROSSES, num_trees: int = 100,
@@ -90,8 +113,7 @@ def fit_bid_forest(pairs: DataFrame, singles=BID_SINGLES, crosses=BID_CROSSES, n
     """Random-forest alternative of the bid classifier."""
     rf = RandomForestClassifier(featuresCol="features", labelCol=BID_LABEL, numTrees=num_trees, maxDepth=max_depth,
                                 seed=seed)
-    return Pipeline(stages=[*encoding_stages(singles, crosses), rf]).fit(
-        pairs.withColumn(BID_LABEL, F.col(BID_LABEL).cast("double")))
+    return _fit_persisted([*encoding_stages(singles, crosses), rf], pairs)
 
 
 def score_with(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
