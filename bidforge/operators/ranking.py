@@ -74,12 +74,17 @@ def rank_for_project(scored_pairs: DataFrame, project_id: int) -> DataFrame:
 
 
 def scenario_product(projects_enriched: DataFrame, columns=SCENARIO_COLUMNS) -> DataFrame:
-    """Cartesian product of each scenario column's distinct non-NULL values among projects."""
-    out = None
+    """Cartesian product of each scenario column's distinct non-NULL values among projects.
+
+    One aggregation pass gathers every column's value set (deduplicated
+    map-side; the columns are small categorical domains), and the product is
+    generated from that single row, so the projects are read once, not once
+    per column.
+    """
+    domains = projects_enriched.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in columns])
     for c in columns:
-        values = projects_enriched.select(c).filter(F.col(c).isNotNull()).distinct()
-        out = values if out is None else out.crossJoin(bounded_broadcast(values))
-    return out
+        domains = domains.withColumn(c, F.explode(c))
+    return domains
 
 
 def recommendation_grid(scenarios: DataFrame, manufacturers: DataFrame, score=grid_score_a, k: int = 10,

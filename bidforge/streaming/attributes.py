@@ -42,16 +42,28 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-class VersionedTable:
-    """A table stored as ``v=<n>`` folders; version n counts only once its commit marker exists.
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(n_buckets: int) -> F.Column:
+    """Hash bucket of a (post, key) pair: the unit that a version rewrites."""
+    return F.pmod(F.xxhash64("post_id", "meta_key"), F.lit(n_buckets)).cast("int")
+
 
-    The marker ``_commit_<n>__<label>`` is created in one step after the
-    folder is complete and also names what the version applied, so the
-    version and its batch log can never disagree.
+class VersionedTable:
+    """A table stored as ``v=<n>/bucket=<b>`` folders; version n counts only once its commit marker exists.
+
+    Rows are spread over ``n_buckets`` hash buckets of their key, and a
+    version holds only the buckets its batch touched.  The current table takes
+    each bucket from the newest committed version that holds it, so a small
+    batch rewrites a few buckets, not the whole table.  The marker
+    ``_commit_<n>__<label>`` is created in one step after the folder is
+    complete and also names what the version applied, so the version and its
+    batch log can never disagree.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int = DEFAULT_BUCKETS):
+        self.spark, self.path, self.n_buckets = spark, path.rstrip("/"), n_buckets
 
     def committed(self) -> list[int]:
         return sorted(int(n[len("_commit_"):].split("__")[0]) for n in self._markers())
@@ -66,14 +78,32 @@ class VersionedTable:
         c = self.committed()
         return c[-1] if c else None
 
-    def read(self, version: int | None = None) -> DataFrame:
-        v = self.latest() if version is None else version
-        if v is None:
+    def _bucket_paths(self, version: int | None, buckets: set[int] | None = None) -> list[str]:
+        """Folder of each bucket in its newest committed version up to ``version``."""
+        newest: dict[int, int] = {}
+        for v in self.committed():
+            if version is not None and v > version:
+                continue
+            for name in _list_names(self.spark, f"{self.path}/v={v}"):
+                if name.startswith("bucket="):
+                    b = int(name[len("bucket="):])
+                    if buckets is None or b in buckets:
+                        newest[b] = max(v, newest.get(b, v))
+        return [f"{self.path}/v={v}/bucket={b}" for b, v in sorted(newest.items())]
+
+    def read(self, version: int | None = None, buckets: set[int] | None = None) -> DataFrame:
+        paths = self._bucket_paths(version, buckets)
+        if not paths:
             return self.spark.createDataFrame([], _EMPTY_SCHEMA)
-        return self.spark.read.parquet(f"{self.path}/v={v}")
+        return self.spark.read.schema(_EMPTY_SCHEMA).parquet(*paths)
+
+    def touched(self, updates: DataFrame) -> set[int]:
+        """Buckets holding keys of ``updates`` (at most ``n_buckets`` small integers)."""
+        return {r[0] for r in updates.select(bucket_of(self.n_buckets)).distinct().collect()}
 
     def write(self, df: DataFrame, version: int, label: str = "") -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        (df.withColumn("bucket", bucket_of(self.n_buckets)).repartition("bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/v={version}"))
         _touch(self.spark, f"{self.path}/_commit_{version}__{label}")
 
 
@@ -115,11 +145,15 @@ def stream_current_attributes(spark: SparkSession, source_dir: str, table_path:
     table = VersionedTable(spark, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = [v for v in table.committed() if v < batch_id]
-        stored = table.read(previous[-1]) if previous else table.read(None).limit(0)
         if batch_id in table.committed():
             return
-        table.write(merge_latest(stored, batch, add_counts=False), batch_id, f"stream_batch_{batch_id}")
+        # The micro-batch is staged as files first: the merge reads it twice, and a replay finds it again.
+        staged = f"{table.path}/_incoming/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(staged)
+        updates = spark.read.parquet(staged)
+        previous = [v for v in table.committed() if v < batch_id]
+        stored = table.read(previous[-1], table.touched(updates)) if previous else table.read(None).limit(0)
+        table.write(merge_latest(stored, updates, add_counts=False), batch_id, f"stream_batch_{batch_id}")
 
     query = (summarize_writes(reader.parquet(source_dir)).writeStream.outputMode("update")
              .foreachBatch(merge).option("checkpointLocation", checkpoint_path)
@@ -148,8 +182,12 @@ def apply_batch(spark: SparkSession, table_path: str, batch_name: str, writes: D
         return False
     table = VersionedTable(spark, table_path)
     current = table.latest()
-    merged = merge_latest(table.read(), summarize_writes(writes), add_counts=True)
-    table.write(merged, 0 if current is None else current + 1, batch_name)
+    updates = summarize_writes(writes).persist()
+    try:
+        merged = merge_latest(table.read(current, table.touched(updates)), updates, add_counts=True)
+        table.write(merged, 0 if current is None else current + 1, batch_name)
+    finally:
+        updates.unpersist()
     return True
 
 
