@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bidforge.operators import attributes as A
 from bidforge.operators import audit as U
+from bidforge.operators import bidding as B
 from bidforge.operators import drawings as D
 from bidforge.operators import enrich as N
 from bidforge.operators import entities as E
@@ -124,6 +125,27 @@ def projects_with_many_quotes(spark, root):
     return N.projects_with_many_quotes(_mp(spark, root).quotes)
 
 
+# Bids ----------------------------------------------------------------------
+
+def bid_lines(spark, root):
+    mp = _mp(spark, root)
+    return B.bid_lines(mp.src.postmeta, mp.bids)
+
+
+def bid_price_spread(spark, root):
+    return B.bid_price_spread(bid_lines(spark, root))
+
+
+def bid_response_time(spark, root):
+    mp = _mp(spark, root)
+    return B.bid_response_time(mp.quotes, mp.bids)
+
+
+def quote_outcome_by_agency(spark, root):
+    mp = _mp(spark, root)
+    return B.quote_outcome_by_agency(mp.quotes, mp.quotes_enriched)
+
+
 # Statistics ----------------------------------------------------------------
 
 def monthly_win_rate(spark, root):

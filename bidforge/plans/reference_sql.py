@@ -514,6 +514,38 @@ FIND_ENTITY = _with("target AS (SELECT min(post_id) AS tid FROM quote_sheets)")
        for c in ["bids", "chosen_bids"]]
 )
 
+BID_LINES_CTE = [
+    LATEST, *BIDS,
+    f"""bid_lines AS (SELECT x.post_id AS bid_id, b.manufacturer, x.line, {_int_text('x.part')} AS part_id,
+      {_num_text('x.qty')} AS quantity, {_num_text('x.unit_price')} AS unit_price,
+      (CASE WHEN x.won = '1' THEN 1 ELSE 0 END)::INTEGER AS won
+      FROM (SELECT post_id, regexp_extract(meta_key, '^bid_parts_([0-9]+)_', 1)::INTEGER AS line,
+          max(meta_value) FILTER (WHERE regexp_full_match(meta_key, 'bid_parts_[0-9]+_part')) AS part,
+          max(meta_value) FILTER (WHERE regexp_full_match(meta_key, 'bid_parts_[0-9]+_qty')) AS qty,
+          max(meta_value) FILTER (WHERE regexp_full_match(meta_key, 'bid_parts_[0-9]+_unit_price')) AS unit_price,
+          max(meta_value) FILTER (WHERE regexp_full_match(meta_key, 'bid_parts_[0-9]+_won')) AS won
+        FROM latest WHERE regexp_full_match(meta_key, 'bid_parts_[0-9]+_(part|qty|unit_price|won)') GROUP BY 1, 2) x
+      JOIN bids b ON b.post_id = x.post_id)""",
+]
+
+BID_LINES = _with(*BID_LINES_CTE) + "SELECT * FROM bid_lines"
+
+BID_PRICE_SPREAD = _with(*BID_LINES_CTE) + """SELECT part_id, count(*) AS num_bid_lines, count(DISTINCT bid_id) AS num_bids,
+    count(DISTINCT manufacturer) AS num_manufacturers, min(unit_price) AS unit_price_min, max(unit_price) AS unit_price_max,
+    avg(unit_price) AS unit_price_mean,
+    CASE WHEN min(unit_price) > 0 THEN max(unit_price) / min(unit_price) END AS price_spread_ratio
+  FROM bid_lines WHERE part_id IS NOT NULL GROUP BY part_id"""
+
+BID_RESPONSE_TIME = _with(*QUOTES, *BIDS) + f"""SELECT r.post_id_quote, r.bid_id, b.manufacturer, r.quote_date, b.post_date AS bid_date,
+    {LEAD_DAYS.format(a='b.post_date', c='r.quote_date')} AS response_days
+  FROM (SELECT DISTINCT post_id AS post_id_quote, post_date AS quote_date, unnest(bids) AS bid_id FROM quotes) r
+  JOIN bids b ON b.post_id = r.bid_id"""
+
+QUOTE_OUTCOME_BY_AGENCY = _with(*ENRICHED_QUOTES) + """SELECT e.agency, coalesce(strftime(q.post_date, '%Y-%m'), '0-0') AS quote_Ym,
+    count(*) AS num_quotes, count(*) FILTER (WHERE e.is_bid_chosen) AS num_quotes_with_chosen_bid,
+    avg(e.num_candidates) AS mean_num_candidates
+  FROM enriched_quotes e JOIN quotes q ON q.post_id = e.post_id GROUP BY 1, 2"""
+
 # The jobs whose result these statements state, by job name.
 REFERENCE_SQL = {
     "current_attributes": CURRENT_ATTRIBUTES,
@@ -575,4 +607,8 @@ REFERENCE_SQL = {
     "find_entity": FIND_ENTITY,
     "stream_current_attributes": CURRENT_ATTRIBUTES,
     "upsert_current_attributes": CURRENT_ATTRIBUTES,
+    "bid_lines": BID_LINES,
+    "bid_price_spread": BID_PRICE_SPREAD,
+    "bid_response_time": BID_RESPONSE_TIME,
+    "quote_outcome_by_agency": QUOTE_OUTCOME_BY_AGENCY,
 }
