@@ -12,11 +12,15 @@ BROADCAST_MAX_ROWS = 200_000
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint ``df`` for broadcast only when it is proven to hold at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows.  Beyond the bound the frame
-    is returned unhinted and Spark plans a shuffle-based join instead.
+    The check counts at most ``max_rows + 1`` rows of the persisted frame, so
+    the small side is computed once for the check and the broadcast.  Beyond
+    the bound the frame is released and returned unhinted, and Spark plans a
+    shuffle-based join instead.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+    kept = df.persist()
+    if kept.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
     return df
 
 

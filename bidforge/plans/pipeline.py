@@ -37,24 +37,24 @@ def _typed(df: DataFrame, schema: T.StructType) -> list[F.Column]:
 def load_source_tables(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Ingest the nine raw sources with declared schemas; store typed copies and quarantine rejected rows.
 
-    Each source is scanned once: rows are marked, persisted, and written to
-    ``<out_dir>/tables/<name>`` or ``<out_dir>/quarantine/<name>`` (with the
-    table name, the reason and the row as JSON).
+    Each source is written in two filtered passes rather than cached whole:
+    accepted rows, typed, to ``<out_dir>/tables/<name>``; rejected rows, with
+    the table name, the reason and the raw row as JSON (rendered for these
+    rows only), to ``<out_dir>/quarantine/<name>``.  The counts come from the
+    Parquet footers of the source and of the written folders.
     """
     summary = []
     for name, schema in SOURCES.items():
-        raw = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-        marked = raw.select(*_typed(raw, schema), _reject_reason(raw, name, schema).alias("_reason"),
-                            F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("_row")).persist()
-        try:
-            stored = marked.filter(F.col("_reason").isNull()).select(*[f.name for f in schema.fields])
-            rejected = marked.filter(F.col("_reason").isNotNull()).select(
-                F.lit(name).alias("table_name"), F.col("_reason").alias("reason"), F.col("_row").alias("row"))
-            stored.write.mode("overwrite").parquet(f"{out_dir}/tables/{name}")
-            rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{name}")
-            n_read = marked.count()
-        finally:
-            marked.unpersist()
+        src = f"{root.rstrip('/')}/{name}.parquet"
+        raw = spark.read.parquet(src)
+        reason = _reject_reason(raw, name, schema)
+        raw.filter(reason.isNull()).select(*_typed(raw, schema)).write.mode("overwrite").parquet(
+            f"{out_dir}/tables/{name}")
+        raw.filter(reason.isNotNull()).select(
+            F.lit(name).alias("table_name"), reason.alias("reason"),
+            F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("row"),
+        ).write.mode("overwrite").parquet(f"{out_dir}/quarantine/{name}")
+        n_read = spark.read.parquet(src).count()
         n_stored = spark.read.parquet(f"{out_dir}/tables/{name}").count()
         n_rejected = spark.read.parquet(f"{out_dir}/quarantine/{name}").count()
         summary.append((name, n_read, n_stored, n_rejected))
