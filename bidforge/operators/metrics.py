@@ -157,7 +157,8 @@ def equal_width_histogram(df: DataFrame, value_col: str, n_bins: int, group_cols
         return F.col("lo") + b * F.col("width")
 
     guess = F.least(F.greatest(F.floor((F.col("v") - F.col("lo")) / F.col("width")).cast("int"), F.lit(0)), F.lit(last))
-    binned = vals.join(stats, group_cols) if group_cols else vals.crossJoin(stats)
+    # Without groups the statistics are one row (a global aggregate), safe to broadcast.
+    binned = vals.join(stats, group_cols) if group_cols else vals.crossJoin(F.broadcast(stats))
     binned = binned.withColumn("b", guess)
     binned = binned.withColumn("b", F.when((F.col("v") < lower_of(F.col("b"))) & (F.col("b") > 0), F.col("b") - 1)
                                .when((F.col("b") < last) & (F.col("v") >= lower_of(F.col("b") + 1)), F.col("b") + 1)

@@ -21,6 +21,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidforge.operators.common import bounded_broadcast
 from bidforge.operators.pairs import BID_CROSSES
 from bidforge.operators.ranking import SCENARIO_COLUMNS, rank_within
 
@@ -155,7 +156,7 @@ def price_grid(model: PipelineModel, training: DataFrame, features=PRICE_FEATURE
     combos = None
     for f in features:
         values = training.select(f).distinct()
-        combos = values if combos is None else combos.crossJoin(values)
+        combos = values if combos is None else combos.crossJoin(bounded_broadcast(values))
     return predict_price(model, combos, list(features))
 
 
@@ -164,7 +165,7 @@ def rank_for_scenario(model: PipelineModel, scenarios: DataFrame, manufacturers:
     """Score every (scenario, manufacturer) with the bid model and rank manufacturers per scenario."""
     s = scenarios.select(*SCENARIO_COLUMNS).dropDuplicates()
     m = manufacturers.select("post_id_manuf", *MANUFACTURER_FEATURES, *extra)
-    rows = s.crossJoin(m)
+    rows = s.crossJoin(bounded_broadcast(m))
     scored = score_with(model, rows, [*SCENARIO_COLUMNS, "post_id_manuf", *extra])
     return rank_within(scored, SCENARIO_COLUMNS, "score")
 

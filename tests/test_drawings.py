@@ -144,3 +144,41 @@ def test_drawing_summary_worked_case(spark):
     assert (r.tolerance_01, r.tolerance_001, r.tolerance_0001) == (1, 1, 1)
     bad = D.quarantined_files(files).collect()
     assert [b.file_path.endswith("Sectional2/Measure.json") for b in bad] == [True]
+
+
+def _volume_label(v: float) -> str:
+    edges = [0] + [2 ** i for i in range(25)]
+    if v < edges[0]:
+        return "<0"
+    for lo, hi in zip(edges, edges[1:]):
+        if v < hi:
+            return f"[{lo}-{hi})"
+    return f">={edges[-1]}"
+
+
+@pytest.mark.parametrize("which", ["small_root", "odd_root"])
+def test_part_features_and_price_training_set(spark, request, which):
+    from bidforge.plans.reference_sql import ITEM_PRICE_SUMMARY, PART_TABLE
+    from rows import duck
+
+    root = request.getfixturevalue(which)
+    con = duck(root)
+    parts = con.sql(f"SELECT post_id, name FROM ({PART_TABLE})").fetchall()
+    means = {name: mean for name, mean in con.sql(f"SELECT item_name, rate_mean FROM ({ITEM_PRICE_SUMMARY})").fetchall()}
+    volumes: dict[str, set] = {}
+    for r in python_rows(f"{root}/drawing_files.parquet"):
+        volumes.setdefault(r[0], set())
+        if r[11] is not None:
+            volumes[r[0]].add(r[11])
+    want_features, want_training = {}, set()
+    for post_id, name in parts:
+        matched = [d for d in volumes if name and d.startswith(name)]
+        top = max((max(volumes[d]) for d in matched if volumes[d]), default=0.0)
+        want_features[post_id] = (len(matched), 1 if matched else 0, _norm(top), _volume_label(top))
+        if means.get(name) is not None and matched and top > 0:
+            want_training.add((post_id, name, _norm(means[name]), len(matched), _norm(top), _volume_label(top)))
+    got = {r.post_id: (r.num_werk_results, r.found_werk, _norm(r.max_enclosing_cuboid_volume), r.max_enclosing_cuboid_volume_bucketed)
+           for r in jobs.part_drawing_features(spark, root).collect()}
+    assert got == want_features
+    training = {tuple(_norm(v) for v in r) for r in jobs.price_training_set(spark, root).collect()}
+    assert training == want_training
