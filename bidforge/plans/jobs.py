@@ -40,108 +40,132 @@ def _mp(spark: SparkSession, root: str) -> Marketplace:
 # Entities ------------------------------------------------------------------
 
 def current_attributes(spark, root):
+    """Latest visible value of every (post, key) attribute, its write id and how many writes it had."""
     return _mp(spark, root).current_attributes.select("post_id", "meta_key", "meta_value", "meta_id", "n_versions")
 
 
 def quote_table(spark, root):
+    """Typed quotes: project and agency ids, parsed bid and chosen-bid lists; test agencies removed."""
     return _mp(spark, root).quotes
 
 
 def bid_table(spark, root):
+    """Typed bids: manufacturer, project, currency, won flag of the first line and calendar columns."""
     return _mp(spark, root).bids
 
 
 def part_table(spark, root):
+    """Typed parts with -1 for a missing price or quantity, 'None' for a missing certificate, and a price bucket."""
     return _mp(spark, root).parts
 
 
 def agency_table(spark, root):
+    """Typed agencies: country and currency as text ('' when missing) and the engineer ids."""
     return _mp(spark, root).agencies
 
 
 def clean_manufacturers(spark, root):
+    """Manufacturer export without test accounts, unanswered capability flags 0 and missing notes ''."""
     return _mp(spark, root).manufacturers
 
 
 def clean_part_specs(spark, root):
+    """Part export with integer quantities and one indicator row per machining-process value."""
     return E.clean_part_specs(_mp(spark, root).src.part_specs)
 
 
 def id_links(spark, root):
+    """Every id named by an id-list attribute, as (post, key, position, id) link rows."""
     return E.id_links(_mp(spark, root).src.postmeta)
 
 
 def user_entity_links(spark, root):
+    """Each user's manufacturer and agency posts, with the manufacturer's vendor status."""
     return E.user_entity_links(_mp(spark, root).src.usermeta)
 
 
 def vendor_status(spark, root):
+    """Best vendor status per manufacturer among its users, and how many users it has."""
     return _mp(spark, root).vendor_status
 
 
 # Enrichment ----------------------------------------------------------------
 
 def enrich_quotes(spark, root):
+    """Each quote's competing and winning manufacturers, candidate count and whether a bid was chosen."""
     return _mp(spark, root).quotes_enriched
 
 
 def participation_counts(spark, root):
+    """How often each manufacturer appears among quotes' competitors, repeats included."""
     return _mp(spark, root).participation
 
 
 def enrich_manufacturers(spark, root):
+    """Manufacturer profile with participation, post name and creation date, calendar parts and vendor status."""
     return _mp(spark, root).manufacturers_enriched
 
 
 def project_part_totals(spark, root):
+    """Per project: listed parts and their total quantity, each also binned."""
     src = _mp(spark, root).src
     return N.project_part_totals(src.project_sheets, src.part_specs)
 
 
 def project_quote_counts(spark, root):
+    """Per project: how many quotes name it."""
     mp = _mp(spark, root)
     return N.project_quote_counts(mp.src.project_sheets, mp.quotes)
 
 
 def approval_lead_time(spark, root):
+    """Whole days from a project's creation to its approval date."""
     src = _mp(spark, root).src
     return N.approval_lead_time(src.project_sheets, src.posts)
 
 
 def enrich_projects(spark, root):
+    """Projects with defaulted requirement flags, creation month, part totals, quote count and lead time."""
     return _mp(spark, root).projects_enriched
 
 
 def standardize_countries(spark, root):
+    """Manufacturers' country texts mapped to ISO codes; unknown texts give NULL."""
     return N.standardize_countries(_mp(spark, root).src.manufacturer_profiles)
 
 
 def referenced_bid_ids(spark, root):
+    """Bid ids named by quotes, how many quotes name each, and whether a bid post exists."""
     mp = _mp(spark, root)
     return N.referenced_bid_ids(mp.quotes, mp.src.posts)
 
 
 def projects_with_many_quotes(spark, root):
+    """Data check: projects named by more than one quote, with the quote ids."""
     return N.projects_with_many_quotes(_mp(spark, root).quotes)
 
 
 # Bids ----------------------------------------------------------------------
 
 def bid_lines(spark, root):
+    """One row per line of each bid: part id, quantity, unit price and won flag, with the bid's manufacturer."""
     mp = _mp(spark, root)
     return B.bid_lines(mp.src.postmeta, mp.bids)
 
 
 def bid_price_spread(spark, root):
+    """Per part named by bid lines: lines, bids, manufacturers and the range and mean of quoted unit prices."""
     return B.bid_price_spread(bid_lines(spark, root))
 
 
 def bid_response_time(spark, root):
+    """Whole days from each quote's creation to each bid it lists; negative where a bid predates its quote."""
     mp = _mp(spark, root)
     return B.bid_response_time(mp.quotes, mp.bids)
 
 
 def quote_outcome_by_agency(spark, root):
+    """Per agency and quote month: quotes, quotes with a chosen bid and the mean number of competitors."""
     mp = _mp(spark, root)
     return B.quote_outcome_by_agency(mp.quotes, mp.quotes_enriched)
 
@@ -149,62 +173,76 @@ def quote_outcome_by_agency(spark, root):
 # Statistics ----------------------------------------------------------------
 
 def monthly_win_rate(spark, root):
+    """Per month and manufacturer: bids lost, won, total and the percentage won."""
     return M.monthly_win_rate(_mp(spark, root).bids)
 
 
 def monthly_project_funnel(spark, root):
+    """Per creation month: projects, quoted and approved projects and the conversion percentages."""
     return M.monthly_project_funnel(_mp(spark, root).projects_enriched)
 
 
 def monthly_new_manufacturers(spark, root):
+    """Manufacturers created per month."""
     return M.monthly_new_manufacturers(_mp(spark, root).manufacturers_enriched)
 
 
 def success_by_competition(spark, root):
+    """Per number of competitors: quotes with and without a chosen bid and the share with one."""
     return M.success_by_competition(_mp(spark, root).quotes_enriched)
 
 
 def monthly_bid_volume(spark, root, manufacturer_id=None):
+    """Bids and chosen bids per month, for all bids or one manufacturer."""
     return M.monthly_bid_volume(_mp(spark, root).bids, manufacturer_id)
 
 
 def pooled_win_rate(spark, root):
+    """Monthly win percentage pooled over all bids."""
     return M.pooled_win_rate(_mp(spark, root).bids)
 
 
 def win_rate_percentiles(spark, root):
+    """Per month, exact interpolated percentiles of the manufacturers' win rates."""
     return M.win_rate_percentiles(M.monthly_win_rate(_mp(spark, root).bids))
 
 
 def win_rate_percentiles_approx(spark, root):
+    """Per month, approximate percentiles of the win rates, each an observed rate, for very large inputs."""
     return M.win_rate_percentiles_approx(M.monthly_win_rate(_mp(spark, root).bids))
 
 
 def manufacturer_scorecard(spark, root, manufacturer_id=None):
+    """Per manufacturer and month with bids: profile, participation, bids, wins and win rate."""
     mp = _mp(spark, root)
     return M.manufacturer_scorecard(mp.manufacturers_enriched, M.monthly_win_rate(mp.bids), manufacturer_id)
 
 
 def agency_scorecard(spark, root, agency_id=None):
+    """Per agency: projects, quoted projects and distinct manufacturers that bid on them."""
     mp = _mp(spark, root)
     return M.agency_scorecard(mp.projects_enriched, mp.quotes_enriched, agency_id)
 
 
 def participation_histogram(spark, root):
+    """Manufacturers' participation counts in 60 equal-width bins."""
     return M.participation_histogram(_mp(spark, root).participation)
 
 
 # Prices and drawings -------------------------------------------------------
 
 def item_price_summary(spark, root):
+    """Per purchased item: rate range, count and mean, quantity range and currency list."""
     return _mp(spark, root).price_summary
 
 
 def price_line_stats(spark, root):
+    """Every purchase line with its item's rate statistics and currency list."""
     return PR.price_line_stats(_mp(spark, root).src.purchase_lines)
 
 
 def attach_prices(spark, root):
+    """Parts with their item's purchase-price summary, matched on the exact name."""
     return _mp(spark, root).priced_parts
 
 
@@ -217,60 +255,73 @@ def drawing_rows(spark, root):
 
 
 def drawing_summary(spark, root):
+    """Per drawing name: pages, material and volume sets, size count, mean tolerance and tolerance bands."""
     return _mp(spark, root).drawing_summary
 
 
 def match_drawings(spark, root):
+    """Each part paired with every drawing whose name starts with the part's name."""
     return _mp(spark, root).drawing_matches
 
 
 def part_drawing_features(spark, root):
+    """Each part's matched drawings reduced to counts, materials, sizes, tolerances and volume features."""
     return _mp(spark, root).part_features
 
 
 def price_training_set(spark, root):
+    """Parts usable for price learning: a mean purchase rate, a matched drawing and a positive volume."""
     return _mp(spark, root).price_training_set
 
 
 # Pairs ---------------------------------------------------------------------
 
 def candidate_pairs(spark, root):
+    """Every quoted project crossed with every manufacturer, labelled 1 where the manufacturer bid."""
     return _mp(spark, root).candidate_pairs
 
 
 def active_pairs(spark, root, threshold=P.DEFAULT_THRESHOLD):
+    """Candidate pairs of manufacturers that bid on at least ``threshold`` quotes."""
     return _mp(spark, root).active_pairs(threshold)
 
 
 def filter_capable_pairs(spark, root):
+    """Active pairs whose manufacturer meets the project's milling and turning requirements."""
     return P.filter_capable_pairs(_mp(spark, root).active_pairs())
 
 
 def relabel_incapable_pairs(spark, root):
+    """Active pairs with the label forced to 0 where a required capability is missing."""
     return P.relabel_incapable_pairs(_mp(spark, root).active_pairs())
 
 
 def agency_manufacturer_bids(spark, root):
+    """Bids per agency and manufacturer, zero combinations included."""
     mp = _mp(spark, root)
     return P.agency_manufacturer_bids(mp.quoted_projects, mp.pair_manufacturers)
 
 
 def top_manufacturers_per_agency(spark, root, k=2):
+    """The ``k`` manufacturers that bid most often on each agency's quotes."""
     return P.top_manufacturers_per_agency(agency_manufacturer_bids(spark, root), k)
 
 
 def project_part_details(spark, root):
+    """Candidate pairs expanded to one row per listed part of the project, with part details."""
     mp = _mp(spark, root)
     return P.project_part_details(mp.candidate_pairs, mp.src.project_sheets, mp.src.part_specs)
 
 
 def cross_features(spark, root):
+    """Crossed categorical features of the active pairs (manufacturer with project features, sheet-metal flags)."""
     return P.cross_features(_mp(spark, root).active_pairs_full())
 
 
 # Rankings with the stand-in score ------------------------------------------
 
 def label_score_matrix(spark, root):
+    """Label and stand-in bid score for every project and active manufacturer, in long form."""
     return R.label_score_matrix(_mp(spark, root).fixed_scored_pairs()).select(
         "post_id_project", "post_id_manuf", "is_manuf_bid", "score")
 
@@ -290,6 +341,7 @@ def _first_project(scored: DataFrame) -> int | None:
 
 
 def rank_for_project(spark, root, project_id=None):
+    """All active manufacturers of one project ranked by the stand-in score, with competitors and label."""
     scored = _mp(spark, root).fixed_scored_pairs()
     if project_id is None:
         project_id = _first_project(scored)
@@ -309,14 +361,17 @@ def ranking_quality(spark, root, k=5):
 
 
 def roc_pr_curves(spark, root, manufacturer_id=None):
+    """Per manufacturer, ROC and precision-recall points at every distinct score threshold."""
     return V.roc_pr_curves(label_score_matrix(spark, root), manufacturer_id)
 
 
 def score_distribution(spark, root):
+    """Density histograms of each manufacturer's scores, positives and negatives apart."""
     return V.score_distribution(label_score_matrix(spark, root))
 
 
 def prediction_summary(spark, root):
+    """Per predicted class: mean score, number of pairs and actual bids."""
     return V.prediction_summary(label_score_matrix(spark, root))
 
 
@@ -327,6 +382,7 @@ def _training_pairs(spark, root, out):
 
 
 def encode_features(spark, root):
+    """One-hot encoding of the bid features of the active pairs; the fitted layout is saved."""
     out = work_dir(spark, "encode_features")
     model, encoded = ML.encode_features(_training_pairs(spark, root, out))
     model.write().overwrite().save(f"{out}/layout")
@@ -356,6 +412,7 @@ def score_pairs(spark, root, project_ids=None):
 
 
 def train_bid_forest(spark, root):
+    """Random-forest bid classifier (100 trees, depth 10, seed 42), saved, with every training pair scored."""
     out = work_dir(spark, "train_bid_forest")
     training = _training_pairs(spark, root, out)
     model = ML.fit_bid_forest(training)
@@ -365,6 +422,7 @@ def train_bid_forest(spark, root):
 
 
 def train_price_model(spark, root):
+    """Price regression on the volume bucket, saved, with predictions for the training parts."""
     out = work_dir(spark, "train_price_model")
     training = materialize(_mp(spark, root).price_training_set, f"{out}/training")
     model = ML.fit_price_model(training)
@@ -407,6 +465,7 @@ def rank_for_scenario(spark, root):
 # Recommendation tables -----------------------------------------------------
 
 def recommendation_grid(spark, root, k=10, should_filter_out_pending_vendors=False):
+    """Top-``k`` manufacturers for every combination of observed project feature values."""
     mp = _mp(spark, root)
     return R.recommendation_grid(mp.scenarios, mp.active_manufacturers(), R.grid_score_a, k,
                                  should_filter_out_pending_vendors)
@@ -418,18 +477,21 @@ def _grid_b(spark, root, k=10):
 
 
 def recommendations_export(spark, root):
+    """The recommendation grid written as a CSV export and read back with its types."""
     path = work_dir(spark, "recommendations_export")
     X.write_recommendations(recommendation_grid(spark, root), path)
     return X.read_recommendations_typed(spark, path)
 
 
 def read_recommendations(spark, root):
+    """A recommendation export read back, scenario columns as text and ranking columns typed."""
     path = work_dir(spark, "read_recommendations")
     X.write_recommendations(recommendation_grid(spark, root), path)
     return X.read_recommendations(spark, path)
 
 
 def lookup_recommendations(spark, root, requests=None, countries=None, k=20):
+    """Stored rankings of requested scenarios, optionally only manufacturers of given countries."""
     grid = recommendation_grid(spark, root)
     if requests is None:
         requests = _mp(spark, root).project_scenarios
@@ -437,28 +499,34 @@ def lookup_recommendations(spark, root, requests=None, countries=None, k=20):
 
 
 def compare_rankings(spark, root):
+    """A second model's ranking beside the first for each scenario and rank."""
     return R.compare_rankings(recommendation_grid(spark, root), _grid_b(spark, root))
 
 
 def scenario_domains(spark, root):
+    """Distinct values of each scenario column, and the countries of both rankings."""
     return R.scenario_domains(recommendation_grid(spark, root), _grid_b(spark, root))
 
 
 def check_comparable_rankings(spark, root):
+    """Differences of columns, values and scenarios between two rankings; none means comparable."""
     return R.check_comparable_rankings(recommendation_grid(spark, root), _grid_b(spark, root))
 
 
 # Whole runs, snapshots and bundles -----------------------------------------
 
 def load_source_tables(spark, root):
+    """Ingest every source with its declared schema, store typed copies and quarantine rejected rows."""
     return PL.load_source_tables(spark, root, work_dir(spark, "load_source_tables"))
 
 
 def build_marketplace(spark, root):
+    """Whole batch run writing every entity, enrichment, pair table, training set, statistic and check."""
     return PL.build_marketplace(spark, root, work_dir(spark, "build_marketplace"))
 
 
 def serving_snapshot(spark, root):
+    """Write the five serving tables, reload them, and report whether each came back equal."""
     return PL.serving_snapshot(spark, root, work_dir(spark, "serving_snapshot"))
 
 
@@ -487,6 +555,7 @@ def recommend_for_new_project(spark, root):
 
 
 def train_and_evaluate_bid_model(spark, root):
+    """Train the bid model, rank every project with it and report ranking quality."""
     quality, _ = PL.train_and_evaluate_bid_model(spark, root, work_dir(spark, "train_and_evaluate_bid_model"))
     return quality
 
@@ -499,6 +568,7 @@ def _audit_tables(spark, root, names=AUDIT_TABLES) -> dict[str, DataFrame]:
 
 
 def find_entity(spark, root, entity_id=None):
+    """Every place an id occurs: id columns by equality, text ids by trimmed text, id lists by membership."""
     tables = _audit_tables(spark, root, ("posts", "postmeta", "project_sheets", "part_specs",
                                          "manufacturer_profiles", "quote_sheets"))
     if entity_id is None:
@@ -507,6 +577,7 @@ def find_entity(spark, root, entity_id=None):
 
 
 def find_text(spark, root, needle=None):
+    """Case-sensitive literal substring search over every column of the source tables."""
     tables = _audit_tables(spark, root)
     if needle is None:
         needle = tables["part_specs"].filter(F.length("name") > 0).orderBy("post_id").select("name").first()[0]
@@ -514,6 +585,7 @@ def find_text(spark, root, needle=None):
 
 
 def reconcile_projects(spark, root):
+    """Project attributes of the key/value store compared with the project export, row by row."""
     src = _mp(spark, root).src
     return U.reconcile_projects(src.posts, src.postmeta, src.project_sheets)
 
@@ -521,6 +593,7 @@ def reconcile_projects(spark, root):
 # Incremental maintenance ---------------------------------------------------
 
 def stream_current_attributes(spark, root):
+    """Latest attribute values kept by a restartable stream over the attribute files."""
     out = work_dir(spark, "stream_current_attributes")
     return S.stream_current_attributes(spark, root, f"{out}/table", f"{out}/checkpoint", file_glob="postmeta.parquet")
 
