@@ -76,3 +76,21 @@ def quote_outcome_by_agency(quotes: DataFrame, quotes_enriched: DataFrame) -> Da
         F.count_if(F.col("is_bid_chosen")).alias("num_quotes_with_chosen_bid"),
         F.avg("num_candidates").alias("mean_num_candidates"),
     )
+
+
+def manufacturer_response_summary(responses: DataFrame) -> DataFrame:
+    """Per manufacturer and bid month: bids with a known response time, its median and 90th percentile, early bids.
+
+    Percentiles are exact and interpolated.  Spark's exact percentile keeps a
+    count per distinct value, and response times are whole days, so a hot
+    manufacturer's group stays small however many bids it holds.
+    """
+    r = responses.filter(F.col("manufacturer").isNotNull())
+    g = r.groupBy("manufacturer", year_month_padded("bid_date").alias("bid_Ym")).agg(
+        F.count("response_days").alias("num_timed_bids"),
+        F.percentile("response_days", F.array(F.lit(0.5), F.lit(0.9))).alias("p"),
+        F.count_if(F.col("response_days") < 0).alias("num_bids_before_quote"),
+    )
+    return g.select("manufacturer", "bid_Ym", "num_timed_bids",
+                    F.col("p")[0].alias("median_response_days"), F.col("p")[1].alias("p90_response_days"),
+                    "num_bids_before_quote")

@@ -164,6 +164,11 @@ def bid_response_time(spark, root):
     return B.bid_response_time(mp.quotes, mp.bids)
 
 
+def manufacturer_response_summary(spark, root):
+    """Per manufacturer and bid month: timed bids, median and 90th-percentile response days, bids before their quote."""
+    return B.manufacturer_response_summary(bid_response_time(spark, root))
+
+
 def quote_outcome_by_agency(spark, root):
     """Per agency and quote month: quotes, quotes with a chosen bid and the mean number of competitors."""
     mp = _mp(spark, root)

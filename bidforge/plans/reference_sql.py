@@ -541,6 +541,13 @@ BID_RESPONSE_TIME = _with(*QUOTES, *BIDS) + f"""SELECT r.post_id_quote, r.bid_id
   FROM (SELECT DISTINCT post_id AS post_id_quote, post_date AS quote_date, unnest(bids) AS bid_id FROM quotes) r
   JOIN bids b ON b.post_id = r.bid_id"""
 
+MANUFACTURER_RESPONSE_SUMMARY = _with(*QUOTES, *BIDS) + f"""SELECT manufacturer, coalesce(strftime(bid_date, '%Y-%m'), '0-0') AS bid_Ym,
+    count(response_days) AS num_timed_bids, quantile_cont(response_days, 0.5) AS median_response_days,
+    quantile_cont(response_days, 0.9) AS p90_response_days, count(*) FILTER (WHERE response_days < 0) AS num_bids_before_quote
+  FROM (SELECT b.manufacturer, b.post_date AS bid_date, {LEAD_DAYS.format(a='b.post_date', c='r.quote_date')} AS response_days
+    FROM (SELECT DISTINCT post_id AS post_id_quote, post_date AS quote_date, unnest(bids) AS bid_id FROM quotes) r
+    JOIN bids b ON b.post_id = r.bid_id WHERE b.manufacturer IS NOT NULL) GROUP BY 1, 2"""
+
 QUOTE_OUTCOME_BY_AGENCY = _with(*ENRICHED_QUOTES) + """SELECT e.agency, coalesce(strftime(q.post_date, '%Y-%m'), '0-0') AS quote_Ym,
     count(*) AS num_quotes, count(*) FILTER (WHERE e.is_bid_chosen) AS num_quotes_with_chosen_bid,
     avg(e.num_candidates) AS mean_num_candidates
@@ -611,4 +618,5 @@ REFERENCE_SQL = {
     "bid_price_spread": BID_PRICE_SPREAD,
     "bid_response_time": BID_RESPONSE_TIME,
     "quote_outcome_by_agency": QUOTE_OUTCOME_BY_AGENCY,
+    "manufacturer_response_summary": MANUFACTURER_RESPONSE_SUMMARY,
 }
