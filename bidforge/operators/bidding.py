@@ -94,3 +94,23 @@ def manufacturer_response_summary(responses: DataFrame) -> DataFrame:
     return g.select("manufacturer", "bid_Ym", "num_timed_bids",
                     F.col("p")[0].alias("median_response_days"), F.col("p")[1].alias("p90_response_days"),
                     "num_bids_before_quote")
+
+
+def bid_vs_purchase_price(lines: DataFrame, parts: DataFrame, price_summary: DataFrame) -> DataFrame:
+    """Per part with priced bid lines: the quoted unit prices beside the purchase export's mean rate.
+
+    Bid lines are reduced per part before any join, and the purchase summary
+    is matched on the part's exact name, as prices are attached elsewhere.
+    """
+    per_part = lines.filter(F.col("part_id").isNotNull() & F.col("unit_price").isNotNull()).groupBy(
+        F.col("part_id").alias("post_id")).agg(
+        F.count(F.lit(1)).alias("num_priced_bid_lines"),
+        F.avg("unit_price").alias("bid_unit_price_mean"),
+        F.min("unit_price").alias("bid_unit_price_min"),
+        F.max("unit_price").alias("bid_unit_price_max"),
+    )
+    summary = price_summary.select(F.col("item_name").alias("name"), F.col("rate_mean").alias("purchase_rate_mean"))
+    out = parts.select("post_id", "name").join(per_part, "post_id").join(summary, "name", "left")
+    ratio = F.when(F.col("purchase_rate_mean") > 0, F.col("bid_unit_price_mean") / F.col("purchase_rate_mean"))
+    return out.select("post_id", "name", "num_priced_bid_lines", "bid_unit_price_mean", "bid_unit_price_min",
+                      "bid_unit_price_max", "purchase_rate_mean", ratio.alias("bid_to_purchase_ratio"))

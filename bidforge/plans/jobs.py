@@ -169,6 +169,12 @@ def manufacturer_response_summary(spark, root):
     return B.manufacturer_response_summary(bid_response_time(spark, root))
 
 
+def bid_vs_purchase_price(spark, root):
+    """Per part with priced bid lines: quoted unit prices beside the purchase export's mean rate, and their ratio."""
+    mp = _mp(spark, root)
+    return B.bid_vs_purchase_price(bid_lines(spark, root), mp.parts, mp.price_summary)
+
+
 def quote_outcome_by_agency(spark, root):
     """Per agency and quote month: quotes, quotes with a chosen bid and the mean number of competitors."""
     mp = _mp(spark, root)

@@ -548,6 +548,14 @@ MANUFACTURER_RESPONSE_SUMMARY = _with(*QUOTES, *BIDS) + f"""SELECT manufacturer,
     FROM (SELECT DISTINCT post_id AS post_id_quote, post_date AS quote_date, unnest(bids) AS bid_id FROM quotes) r
     JOIN bids b ON b.post_id = r.bid_id WHERE b.manufacturer IS NOT NULL) GROUP BY 1, 2"""
 
+BID_VS_PURCHASE_PRICE = _with(*BID_LINES_CTE, ITEM_SUMMARY) + f"""SELECT p.post_id, p.name, b.n AS num_priced_bid_lines,
+    b.mean AS bid_unit_price_mean, b.lo AS bid_unit_price_min, b.hi AS bid_unit_price_max, s.rate_mean AS purchase_rate_mean,
+    CASE WHEN s.rate_mean > 0 THEN b.mean / s.rate_mean END AS bid_to_purchase_ratio
+  FROM ({PART_TABLE}) p
+  JOIN (SELECT part_id, count(*) AS n, avg(unit_price) AS mean, min(unit_price) AS lo, max(unit_price) AS hi
+        FROM bid_lines WHERE part_id IS NOT NULL AND unit_price IS NOT NULL GROUP BY part_id) b ON b.part_id = p.post_id
+  LEFT JOIN item_summary s ON s.item_name = p.name"""
+
 QUOTE_OUTCOME_BY_AGENCY = _with(*ENRICHED_QUOTES) + """SELECT e.agency, coalesce(strftime(q.post_date, '%Y-%m'), '0-0') AS quote_Ym,
     count(*) AS num_quotes, count(*) FILTER (WHERE e.is_bid_chosen) AS num_quotes_with_chosen_bid,
     avg(e.num_candidates) AS mean_num_candidates
@@ -619,4 +627,5 @@ REFERENCE_SQL = {
     "bid_response_time": BID_RESPONSE_TIME,
     "quote_outcome_by_agency": QUOTE_OUTCOME_BY_AGENCY,
     "manufacturer_response_summary": MANUFACTURER_RESPONSE_SUMMARY,
+    "bid_vs_purchase_price": BID_VS_PURCHASE_PRICE,
 }
