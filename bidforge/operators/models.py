@@ -33,6 +33,13 @@ PRICE_FEATURES = ["max_enclosing_cuboid_volume_bucketed"]
 PRICE_LABEL = "rate_mean"
 
 
+def training_columns(singles=BID_SINGLES, crosses=BID_CROSSES, label=BID_LABEL) -> list[str]:
+    """Columns a bid training table needs: pair keys, the label and every single or crossed feature input."""
+    keys = ["post_id_quote", "post_id_project", "post_id_manuf", label]
+    inputs = [*singles, *[c for pair in crosses for c in pair]]
+    return keys + [c for c in dict.fromkeys(inputs) if c not in keys]
+
+
 def feature_spec(singles=BID_SINGLES, crosses=BID_CROSSES, label=BID_LABEL) -> dict:
     """The feature layout of a bid model as plain data (stored with the model bundle)."""
     return {"singles": list(singles), "crosses": [list(c) for c in crosses], "label": label,

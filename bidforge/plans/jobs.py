@@ -389,7 +389,8 @@ def prediction_summary(spark, root):
 # Models --------------------------------------------------------------------
 
 def _training_pairs(spark, root, out):
-    return materialize(_mp(spark, root).active_pairs_full(), f"{out}/training_pairs")
+    """Active pairs with only the keys, label and feature inputs, written to cut the lineage before fitting."""
+    return materialize(_mp(spark, root).active_pairs_full().select(*ML.training_columns()), f"{out}/training_pairs")
 
 
 def encode_features(spark, root):

@@ -181,7 +181,7 @@ def train_and_evaluate_bid_model(spark: SparkSession, root: str, out_dir: str, k
     Returns (per-project quality, mean report); the model is saved as a bundle in ``out_dir``.
     """
     mp = Marketplace(spark, root)
-    training = materialize(mp.active_pairs_full(), f"{out_dir}/training_pairs")
+    training = materialize(mp.active_pairs_full().select(*models.training_columns()), f"{out_dir}/training_pairs")
     model = models.fit_bid_model(training)
     models.save_bundle(model, bundle_manufacturers(mp), f"{out_dir}/bundle")
     scored = models.score_with(model, training, ["post_id_quote", "post_id_project", "post_id_manuf", "is_manuf_bid"])
