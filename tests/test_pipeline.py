@@ -73,6 +73,17 @@ def test_top_k_export_read_back(spark, small_root):
     assert top.groupBy("post_id_project", "rank").count().filter(F.col("count") > 1).count() == 0
 
 
+def test_approximate_percentiles_use_the_sketch_for_large_months(spark):
+    """Made-up rates: one month of 1000 manufacturers (0.0 to 99.9) and one of three."""
+    from bidforge.operators.metrics import win_rate_percentiles_approx
+    rows = [("2024-01", i, i / 10.0) for i in range(1000)] + [("2024-02", i, float(r)) for i, r in enumerate((0, 50, 100))]
+    rates = spark.createDataFrame(rows, "bid_Ym string, manufacturer bigint, success_rate double")
+    got = {r.bid_Ym: r for r in win_rate_percentiles_approx(rates).collect()}
+    assert abs(got["2024-01"].success_rate_p50 * 10 - 0.5 * 999) <= 10
+    assert abs(got["2024-01"].success_rate_p99 * 10 - 0.99 * 999) <= 10
+    assert (got["2024-02"].success_rate_p05, got["2024-02"].success_rate_p50, got["2024-02"].success_rate_p95) == (0.0, 50.0, 100.0)
+
+
 def test_approximate_percentiles_are_observed_and_close(spark, small_root):
     rates = {}
     for r in jobs.monthly_win_rate(spark, small_root).collect():
@@ -86,5 +97,5 @@ def test_approximate_percentiles_are_observed_and_close(spark, small_root):
             v = r[f"success_rate_{name}"]
             positions = [i for i, x in enumerate(values) if math.isclose(x, v)]
             assert positions, (r.bid_Ym, name)
-            # Within 0.01 n of the exact position, and never more than one position off for small months.
-            assert min(abs(i - q * (n - 1)) for i in positions) <= max(0.01 * n, 1.0)
+            # Within 0.01 n of the exact position; in small months, where that is below one position, the nearest rank.
+            assert min(abs(i - q * (n - 1)) for i in positions) <= max(0.01 * n, 0.5)
