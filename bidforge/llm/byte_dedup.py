@@ -173,7 +173,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Null texts are empty.  Rows that share a doc_id and text are one document, so a repeated row
     is no repeat; a null doc_id is an id like any other.  An empty table gives an empty one.
-    ``length`` must be over twice ``PHRASE``; the new names must be free.
+    ``length`` must be over twice ``PHRASE``.  New columns replace those of their names.
     """
     found = phrase_spans(docs, length)
     folder = rp.work_dir(docs.sparkSession, "remove_repeated_bytes")
@@ -181,7 +181,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     compared = compare_strings(docs, found.where("name is not null"), length)
     spans = found.where("name is null").drop("name").unionByName(compared)
     joined = rp.with_spans(docs, spans)
-    text_at, spans_at = joined.columns.index("text"), joined.columns.index("spans")
+    text_at, spans_at = joined.columns.index("text"), joined.columns.index("__spans")
 
     def cut(batch: pa.RecordBatch) -> list[pa.Array]:
         total, removed, runs, kept = [], [], [], []

@@ -101,10 +101,8 @@ def search_slice(block: QueryBlock, text: np.ndarray, bounds: np.ndarray) -> tup
     return first, at[place], query
 
 
-def _search(docs: DataFrame, block: QueryBlock) -> DataFrame:
-    """Add the matches of one block to those that ``docs`` has."""
-    names = [c for c in docs.columns if c not in ("match_words", "match_spans", "match_items")]
-    later = "match_spans" in docs.columns
+def _search(docs: DataFrame, block: QueryBlock, later: bool) -> DataFrame:
+    """Add the matches of one block, to those that ``docs`` has from earlier ones if it comes ``later``."""
     text, spans_at, items_at = (docs.columns.index(c) if c in docs.columns else -1 for c in ("text", "match_spans", "match_items"))
 
     def matches(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -133,7 +131,7 @@ def _search(docs: DataFrame, block: QueryBlock) -> DataFrame:
         return [pa.array(np.concatenate([*n_words, np.zeros(0, np.int64)])), pa.array(spans, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string()))]
 
     fields = [StructField("match_words", LongType()), StructField("match_spans", ArrayType(IntegerType())), StructField("match_items", ArrayType(StringType()))]
-    return tx.add_columns(docs, fields, matches, names)
+    return tx.add_columns(docs, fields, matches)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -147,7 +145,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, block_chars: int =
 
     Null or empty texts have no words on either side and never match.  Benchmark rows that
     share an id are one item; a null id counts as an empty one.  Repeated documents are judged
-    alike, and an empty table stays empty.  The names of the new columns must be free.
+    alike, and an empty table stays empty.  New columns replace those of their names.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text").where("text is not null")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -156,11 +154,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, block_chars: int =
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == i).distinct()
         if i:
             docs = materialize(docs, f"{work_dir(docs.sparkSession, 'find_contamination')}/{i}")
-        docs = _search(docs, index_queries([tuple(r) for r in own.collect()]))
+        docs = _search(docs, index_queries([tuple(r) for r in own.collect()]), i > 0)
     hits = F.aggregate(F.transform("match_spans", lambda x, i: F.when(i % 2 == 0, -x).otherwise(x)), F.lit(0).cast("long"), lambda a, x: a + x)
     return docs.withColumn("n_hit", hits).withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * ONE_IN >= F.col("match_words")))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, with their own columns, that are not contaminated."""
-    return find_contamination(docs, benchmark).where(~F.col("contaminated")).select(docs.columns)
+    # The documents travel as one column, so that no name of theirs can clash.
+    found = find_contamination(docs.select("text", F.struct("*").alias("document")), benchmark)
+    return found.where(~F.col("contaminated")).select("document.*")

@@ -21,6 +21,8 @@ SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 TOTAL_SHARE = 1.5
 MAX_EPOCHS = 2
 ROWS_PER_RANGE = 5_000
+BROADCAST_SOURCES = 50_000
+SALTS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -40,6 +42,24 @@ def selection_key(doc_id: Column, quality: Column, seed: int) -> Column:
     return -F.log(u) / quality
 
 
+def key_range(key: Column, n_rows: Column) -> Column:
+    """Number of the range that a key falls in; exp(-key) is near uniform, so ranges hold similar numbers of rows."""
+    return F.floor((1 - F.exp(-key)) * F.ceil(n_rows / ROWS_PER_RANGE))
+
+
+def join_sources(rows: DataFrame, sources: DataFrame, name: str) -> DataFrame:
+    """Join ``rows`` to their source's row in a written table, where ``name`` holds the source.
+
+    One source may own most rows.  Few sources are broadcast; more are repeated over
+    ``SALTS`` keys, so that no task gets all rows of one.
+    """
+    if sources.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
+        return rows.join(F.broadcast(sources), rows["source"].eqNullSafe(sources[name]))
+    salted = sources.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    rows = rows.withColumn("__row_salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
+    return rows.join(salted, rows["source"].eqNullSafe(salted[name]) & (rows["__row_salt"] == salted["__salt"])).drop("__salt", "__row_salt")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], total_share: float, max_epochs: int) -> DataFrame:
     """Add ``target`` to one row per (source, source_size).
 
@@ -80,30 +100,27 @@ def mix_sources(
 
     Null or empty texts have size 0 and take nothing; null sources are one source, the
     last.  Rows that repeat a doc_id with one quality tie, and are taken or left together.
-    An empty table gives an empty one.  Input columns are kept; the four names must be free.
+    An empty table gives an empty one.  New columns replace those of their names.
     """
-    spark = docs.sparkSession
+    folder = work_dir(docs.sparkSession, "mix_sources")
 
     def key(size: Column) -> Column:
         return selection_key(F.col("doc_id"), text_quality(F.col("text"), size), seed)
 
     measured = materialize(
         docs.withColumn("size", word_count(F.col("text"))).select("source", "doc_id", "size", key(F.col("size")).alias("key")),
-        work_dir(spark, "mix_sources") + "/measured",
+        f"{folder}/measured",
     )
     sizes = measured.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows"))
     targets = materialize(
         source_targets(sizes, weights, total_share, max_epochs)
         .withColumn("epochs", F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0)))
         .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")),
-        work_dir(spark, "mix_sources") + "/targets",
+        f"{folder}/targets",
     )
 
     t = targets.select(F.col("source").alias("t_source"), "n_rows", "rest")
-    # exp(-key) is near uniform, so ranges of equal width hold similar numbers of rows.
-    ranged = measured.join(t, measured["source"].eqNullSafe(t["t_source"])).withColumn(
-        "part", F.floor((1 - F.exp(-F.col("key"))) * F.ceil(F.col("n_rows") / ROWS_PER_RANGE))
-    )
+    ranged = join_sources(measured, t, "t_source").withColumn("part", key_range(F.col("key"), F.col("n_rows")))
     parts = ranged.groupBy("source", "part", "rest").agg(F.sum("size").alias("part_size"))
     through = F.sum("part_size").over(Window.partitionBy("source").orderBy("part"))
     met = (
@@ -120,14 +137,18 @@ def mix_sources(
         .agg(F.max(F.when(F.col("middle") <= F.col("rest"), F.col("key"))).alias("last_key"))
         .select(F.col("source").alias("l_source"), F.col("m_part").alias("last_part"), "last_key")
     )
-    cuts = targets.join(last, targets["source"].eqNullSafe(last["l_source"]), "left").select(
-        F.col("source").alias("c_source"), F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target"), "epochs", "n_rows", "last_part", "last_key"
-    )
-    sized = docs.withColumn("mix_size", word_count(F.col("text"))).withColumn("mix_key", key(F.col("mix_size")))
-    part = F.floor((1 - F.exp(-F.col("mix_key"))) * F.ceil(F.col("n_rows") / ROWS_PER_RANGE))
-    once_more = F.coalesce((part < F.col("last_part")) | (part == F.col("last_part")) & (F.col("mix_key") <= F.col("last_key")), F.lit(False))
-    return (
-        sized.join(cuts, sized["source"].eqNullSafe(cuts["c_source"]))
-        .withColumn("mix_taken", F.col("mix_size") * (F.col("epochs") + once_more.cast("long")))
-        .select(*docs.columns, "mix_size", "mix_source_size", "mix_target", "mix_taken")
-    )
+    cut = F.struct("source_size", "target", "epochs", "n_rows", "last_part", "last_key").alias("__cut")
+    cuts = materialize(targets.join(last, targets["source"].eqNullSafe(last["l_source"]), "left").select(F.col("source").alias("__source"), cut), f"{folder}/cuts")
+
+    # Names with underscores, so that columns of the documents don't clash.
+    sized = docs.withColumn("__size", word_count(F.col("text"))).withColumn("__key", key(F.col("__size")))
+    mixed = join_sources(sized, cuts, "__source")
+    part = key_range(F.col("__key"), F.col("__cut.n_rows"))
+    once_more = (part < F.col("__cut.last_part")) | (part == F.col("__cut.last_part")) & (F.col("__key") <= F.col("__cut.last_key"))
+    new = {
+        "mix_size": F.col("__size"),
+        "mix_source_size": F.col("__cut.source_size"),
+        "mix_target": F.col("__cut.target"),
+        "mix_taken": F.col("__size") * (F.col("__cut.epochs") + F.coalesce(once_more, F.lit(False)).cast("long")),
+    }
+    return mixed.select(*(c for c in docs.columns if c.lower() not in new), *(x.alias(n) for n, x in new.items()))

@@ -144,13 +144,14 @@ def spans(records: np.ndarray, starts: np.ndarray, size: int) -> pa.RecordBatch:
 
 
 def with_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``docs`` with the list ``spans`` (start, end) found in each document, null where there is none.
+    """``docs`` with the list ``__spans`` (start, end) found in each document, null where there is none.
 
     ``docs`` is joined by its doc_id and text, so repeated rows get the same spans.
     """
-    listed = found.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    own = docs.withColumns({"doc": F.coalesce("doc_id", F.lit(-(2**63))), "version": F.hash("text")})
-    return own.join(listed.hint("shuffle_hash"), ["doc", "version"], "left").select(*docs.columns, "spans")
+    keys = [F.col("doc").alias("__doc"), F.col("version").alias("__version")]
+    listed = found.groupBy(*keys).agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
+    own = docs.withColumns({"__doc": F.coalesce("doc_id", F.lit(-(2**63))), "__version": F.hash("text")})
+    return own.join(listed.hint("shuffle_hash"), ["__doc", "__version"], "left").select(*docs.columns, "__spans")
 
 
 def merged(found: list[dict[str, int]] | None) -> list[tuple[int, int]]:

@@ -132,19 +132,21 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component) of every node in ``links`` (a, b); the component is its smallest node.
+    """(node, component) of every node in ``links`` (a, b); a component goes by one of its nodes.
 
-    Each round points every node to the smallest one beside it, then to where that one
-    points, and joins the nodes that now share a target.
+    Each round points every node to the first one beside it in the order of a hash, then to where
+    that one points, and joins the nodes that now share a target.  As the order is random, even
+    long chains shrink by a constant factor in each round.
     """
     folder = work_dir(links.sparkSession, "connected_components")
     links = materialize(links.select("a", "b").union(links.select("b", "a")).distinct(), f"{folder}/links-0")
     labels, step = None, 0
     while labels is None or not links.isEmpty():
         step += 1
-        near = links.groupBy("a").agg(F.least("a", F.min("b")).alias("to"))
+        ranked = links.groupBy("a").agg(F.min(F.struct(F.xxhash64("b"), "b")).alias("beside"))
+        near = ranked.select("a", F.when(F.xxhash64("a") <= F.col("beside")["col1"], F.col("a")).otherwise(F.col("beside")["b"]).alias("to"))
         beyond = near.select(F.col("a").alias("to"), F.col("to").alias("further"))
-        pointers = materialize(near.join(beyond, "to").select("a", F.least("to", "further").alias("to")), f"{folder}/pointers-{step}")
+        pointers = materialize(near.join(beyond, "to").select("a", F.col("further").alias("to")), f"{folder}/pointers-{step}")
         if labels is None:
             labels = pointers.select(F.col("a").alias("node"), F.col("to").alias("component"))
         else:

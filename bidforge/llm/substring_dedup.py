@@ -189,8 +189,8 @@ def repeated_spans(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     return rp.answer_buckets(messages, SYMBOL, answer, rp.SPANS)
 
 
-def remove_repeats(docs: DataFrame, size: int = WINDOW, single_blanks: bool = False) -> DataFrame:
-    """``docs`` with n_words, n_removed and kept_text.
+def remove_repeats(docs: DataFrame, size: int = WINDOW, single_blanks: bool = False, prefix: str = "") -> DataFrame:
+    """``docs`` with n_words, n_removed and kept_text, whose names ``prefix`` precedes.
 
     Every word is removed that a window of ``size`` words covers whose sequence also starts
     earlier: in a document with a smaller doc_id, or before it in the same one.  ``kept_text``
@@ -198,10 +198,11 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW, single_blanks: bool = Fa
 
     A null or empty text has no words and stays as it is.  A null doc_id comes before all
     others; rows that share a doc_id count as one document if their texts are equal, and
-    else come in a fixed order.  An empty table gives an empty one.  The new names must be free.
+    else come in a fixed order.  An empty table gives an empty one.  New columns replace those of
+    their names.
     """
     found = rp.with_spans(docs, repeated_spans(docs, size))
-    text_at, spans_at = found.columns.index("text"), found.columns.index("spans")
+    text_at, spans_at = found.columns.index("text"), found.columns.index("__spans")
 
     def cut(batch: pa.RecordBatch) -> list[pa.Array]:
         total, removed, kept = [], [], []
@@ -224,5 +225,5 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW, single_blanks: bool = Fa
             kept.append(text)
         return [pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
 
-    fields = [StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept_text", StringType())]
+    fields = [StructField(prefix + n, kind) for n, kind in (("n_words", LongType()), ("n_removed", LongType()), ("kept_text", StringType()))]
     return tx.add_columns(found, fields, cut, docs.columns)

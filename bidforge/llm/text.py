@@ -84,8 +84,12 @@ def hash_ranges(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 def add_columns(
     df: DataFrame, fields: list[StructField], compute: Callable[[pa.RecordBatch], list[pa.Array]], keep: list[str] | None = None
 ) -> DataFrame:
-    """``df`` (or its columns ``keep``) with columns that ``compute`` derives from each Arrow batch."""
-    names = df.columns if keep is None else keep
+    """``df`` (or its columns ``keep``) with columns that ``compute`` derives from each Arrow batch.
+
+    A new column replaces one of its name, in upper or lower case.
+    """
+    new = {f.name.lower() for f in fields}
+    names = [c for c in (df.columns if keep is None else keep) if c.lower() not in new]
     schema = StructType([*(df.schema[c] for c in names), *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,14 +17,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField
 
 from bidforge.llm import text as tx
 
-MAX_TRAINING_ROWS = 12_000
+MAX_TRAINING_ROWS = 10_000
 N_TERMS = 1_024
+LEAST_TERMS = 8
 N_FACTORS = 8
 STEM_BYTES = (4, 5, 6)
+#: Least number of steps of the fit; a large sample is read 12 times.
+STEPS = 600
 
 
 @dataclass(frozen=True)
@@ -54,12 +57,12 @@ def text_terms(text: np.ndarray, bounds: np.ndarray, known: np.ndarray | None =
         longer = slice(None) if size is None else ends - starts > size
         at = starts[longer]
         # A stem's hash differs from that of the word of the same bytes.
-        terms = tx.hash_ranges(text, at, ends[longer] if size is None else at + size) ^ np.uint64(size or 0)
+        terms = ((tx.hash_ranges(text, at, ends[longer] if size is None else at + size) >> np.uint64(32)) ^ np.uint64(size or 0)).astype(np.uint32)
         own = rows[longer]
         if known is not None:
             likely = np.zeros(1 << 16, bool)
-            likely[(known >> np.uint64(48)).astype(np.int64)] = True
-            kept = likely[(terms >> np.uint64(48)).astype(np.int64)]
+            likely[known >> np.uint32(16)] = True
+            kept = likely[terms >> np.uint32(16)]
             terms, own = terms[kept], own[kept]
             index = np.minimum(np.searchsorted(known, terms), len(known) - 1)
             kept = known[index] == terms
@@ -77,12 +80,14 @@ def fit_machine(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, seed: i
     """Choose the terms that tell the labels apart best and fit the machine to them with Adam."""
     n, positive = len(labels), labels.sum()
     if not 0 < positive < n:
-        return ToxicityModel(np.zeros(1, np.uint64), 12.0 * (float(positive > 0) - 0.5), np.zeros(1), np.zeros((1, N_FACTORS)))
+        return ToxicityModel(np.zeros(1, np.uint32), 12.0 * (float(positive > 0) - 0.5), np.zeros(1), np.zeros((1, N_FACTORS)))
     names, index = np.unique(terms, return_inverse=True)
     seen, hit = np.bincount(index), np.bincount(index, labels[rows])
-    spread = (hit - seen * positive / n) ** 2 / (seen * (1 - seen / (n + 1)))
-    spread[seen < min(3, positive)] = 0
-    chosen = np.sort(np.argsort(-spread, kind="stable")[:N_TERMS])
+    rate = positive / n
+    spread = (hit - seen * rate) ** 2 / (seen * rate * (1 - rate) * (1 - seen / (n + 1)))
+    # Chi-squared values up to this turn up by chance among so many terms.
+    telling = min(N_TERMS, max(LEAST_TERMS, int((spread > 2 * np.log(len(names) + 1)).sum())))
+    chosen = np.sort(np.argsort(-spread, kind="stable")[:telling])
     place = np.full(len(names), -1)
     place[chosen] = np.arange(len(chosen))
     kept = place[index] >= 0
@@ -93,8 +98,9 @@ def fit_machine(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray, seed: i
     params = [np.array([np.log(positive / (n - positive))]), np.zeros(len(chosen)), rng.normal(0, 0.02, (len(chosen), N_FACTORS))]
     first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
     step = 0
-    for _ in range(12):
-        for part in np.array_split(rng.permutation(n), max(1, n // 256)):
+    n_parts = max(1, n // 256)
+    for _ in range(max(12, STEPS // n_parts)):
+        for part in np.array_split(rng.permutation(n), n_parts):
             b, w, v = params
             own = x[part].astype(np.float64)
             sums = own @ v
@@ -125,13 +131,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
         out = []
         for first, end, own, bounds in tx.text_slices(batch.column(1)):
             rows, found = text_terms(own, bounds)
-            out += np.split(found.view(np.int64), np.searchsorted(rows, np.arange(1, end - first)))
-        return [pa.array(out, pa.list_(pa.int64()))]
+            out += np.split(found.view(np.int32), np.searchsorted(rows, np.arange(1, end - first)))
+        return [pa.array(out, pa.list_(pa.int32()))]
 
-    sample = tx.add_columns(texts, [StructField("terms", ArrayType(LongType()))], terms, ["doc_id", "toxic"]).toArrow().sort_by("doc_id")
+    sample = tx.add_columns(texts, [StructField("terms", ArrayType(IntegerType()))], terms, ["doc_id", "toxic"]).toArrow().sort_by("doc_id")
     found = sample["terms"].combine_chunks()
     rows = np.repeat(np.arange(len(sample)), np.diff(found.offsets.to_numpy()))
-    return fit_machine(rows, found.values.to_numpy().view(np.uint64), sample["toxic"].to_numpy().astype(np.float64))
+    return fit_machine(rows, found.values.to_numpy().view(np.uint32), sample["toxic"].to_numpy().astype(np.float64))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None = None, name: str = "toxicity") -> DataFrame:
