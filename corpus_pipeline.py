@@ -20,7 +20,7 @@ TOXIC_FROM = 0.7
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity model, fitted to the labelled ones, scores below the threshold."""
     model = toxicity.train_toxicity(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return toxicity.score_toxicity(docs, model, name="toxicity_score").where(F.col("toxicity_score") < TOXIC_FROM).select(docs.columns)
+    return toxicity.score_toxicity(docs, model, name="__toxicity").where(F.col("__toxicity") < TOXIC_FROM).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -30,8 +30,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the word sequences that stand in earlier ones; those of which nothing stays go."""
-    kept = substring_dedup.remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
-    columns = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    kept = substring_dedup.remove_repeats(docs, prefix="__").where("__n_removed = 0 or __n_removed < __n_words")
+    columns = {"text": F.col("__kept_text"), "n_chars": F.length("__kept_text").cast("long")}
     return kept.withColumns({c: x for c, x in columns.items() if c in docs.columns}).select(docs.columns)
 
 
