@@ -36,6 +36,11 @@ def to_double(c) -> Column:
     return F.when(t.rlike(NUMBER_TEXT), t.try_cast("double"))
 
 
+def currency_code(c) -> Column:
+    """Currency text trimmed and in upper case; ``''`` where there is none."""
+    return F.upper(F.trim(F.coalesce(col_of(c), F.lit(""))))
+
+
 def truncated_int(c) -> Column:
     """Trimmed number text truncated toward zero to a 32-bit integer; NULL when not numeric or out of range."""
     return to_double(c).try_cast("int")

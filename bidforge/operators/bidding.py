@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidforge.functions.calendar import year_month_padded
-from bidforge.functions.values import to_bigint, to_double
+from bidforge.functions.values import currency_code, to_bigint, to_double
 from bidforge.operators.attributes import current_attributes
 
 BID_LINE_KEY = r"^bid_parts_([0-9]+)_(part|qty|unit_price|won)$"
@@ -20,7 +20,7 @@ LINE_FIELDS = ("part", "qty", "unit_price", "won")
 
 
 def bid_lines(postmeta: DataFrame, bids: DataFrame) -> DataFrame:
-    """One row per line of each bid post: bid, manufacturer, line number, part id, quantity, unit price, won."""
+    """One row per line of each bid post: bid, manufacturer, line number, part id, quantity, unit price, won, the bid's currency."""
     latest = current_attributes(postmeta.filter(F.col("meta_key").rlike(BID_LINE_KEY)))
     keyed = latest.select(
         "post_id",
@@ -30,18 +30,19 @@ def bid_lines(postmeta: DataFrame, bids: DataFrame) -> DataFrame:
     )
     lines = keyed.groupBy("post_id", "line").agg(
         *[F.max(F.when(F.col("field") == F.lit(f), F.col("meta_value"))).alias(f) for f in LINE_FIELDS])
-    return lines.join(bids.select("post_id", "manufacturer"), "post_id").select(
+    return lines.join(bids.select("post_id", "manufacturer", "currency"), "post_id").select(
         F.col("post_id").alias("bid_id"), "manufacturer", "line",
         to_bigint("part").alias("part_id"),
         to_double("qty").alias("quantity"),
         to_double("unit_price").alias("unit_price"),
         F.when(F.col("won") == F.lit("1"), 1).otherwise(0).alias("won"),
+        currency_code("currency").alias("currency"),
     )
 
 
 def bid_price_spread(lines: DataFrame) -> DataFrame:
-    """Per part named by bid lines: lines, bids, manufacturers and the range and mean of the quoted unit prices."""
-    per_part = lines.filter(F.col("part_id").isNotNull()).groupBy("part_id").agg(
+    """Per part and currency of the bids naming it: lines, bids, manufacturers and the range and mean of the unit prices."""
+    per_part = lines.filter(F.col("part_id").isNotNull()).groupBy("part_id", "currency").agg(
         F.count(F.lit(1)).alias("num_bid_lines"),
         F.count_distinct("bid_id").alias("num_bids"),
         F.count_distinct("manufacturer").alias("num_manufacturers"),
@@ -96,21 +97,22 @@ def manufacturer_response_summary(responses: DataFrame) -> DataFrame:
                     "num_bids_before_quote")
 
 
-def bid_vs_purchase_price(lines: DataFrame, parts: DataFrame, price_summary: DataFrame) -> DataFrame:
-    """Per part with priced bid lines: the quoted unit prices beside the purchase export's mean rate.
+def bid_vs_purchase_price(lines: DataFrame, parts: DataFrame, purchase_lines: DataFrame) -> DataFrame:
+    """Per part and currency with priced bid lines: the quoted unit prices beside the mean purchase rate in that currency.
 
-    Bid lines are reduced per part before any join, and the purchase summary
-    is matched on the part's exact name, as prices are attached elsewhere.
+    Both sides are reduced before they are joined, on the part's exact name and
+    the currency; prices without a currency are only compared with each other.
     """
     per_part = lines.filter(F.col("part_id").isNotNull() & F.col("unit_price").isNotNull()).groupBy(
-        F.col("part_id").alias("post_id")).agg(
+        F.col("part_id").alias("post_id"), "currency").agg(
         F.count(F.lit(1)).alias("num_priced_bid_lines"),
         F.avg("unit_price").alias("bid_unit_price_mean"),
         F.min("unit_price").alias("bid_unit_price_min"),
         F.max("unit_price").alias("bid_unit_price_max"),
     )
-    summary = price_summary.select(F.col("item_name").alias("name"), F.col("rate_mean").alias("purchase_rate_mean"))
-    out = parts.select("post_id", "name").join(per_part, "post_id").join(summary, "name", "left")
+    summary = purchase_lines.groupBy(F.col("memo").alias("name"), currency_code("currency").alias("currency")).agg(
+        F.avg("rate").alias("purchase_rate_mean"))
+    out = parts.select("post_id", "name").join(per_part, "post_id").join(summary.filter("name <> ''"), ["name", "currency"], "left")
     ratio = F.when(F.col("purchase_rate_mean") > 0, F.col("bid_unit_price_mean") / F.col("purchase_rate_mean"))
-    return out.select("post_id", "name", "num_priced_bid_lines", "bid_unit_price_mean", "bid_unit_price_min",
+    return out.select("post_id", "name", "currency", "num_priced_bid_lines", "bid_unit_price_mean", "bid_unit_price_min",
                       "bid_unit_price_max", "purchase_rate_mean", ratio.alias("bid_to_purchase_ratio"))

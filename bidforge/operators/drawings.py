@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidforge.functions.bins import SIZE_COUNT_EDGES, VOLUME_EDGES, bin_label
+from bidforge.functions.values import to_double
 
 _REL_TITLE = r"^(Page[^/]*)/TitleBlock\.json$"
 _REL_CANVAS = r"^(Page[^/]*)/(Sheet[^/]*)/(Canvas[^/]*)/External_Dimensions\.json$"
@@ -33,11 +34,6 @@ def _get(v, path: str, typ: str = "string") -> F.Column:
     return F.try_variant_get(v, path, typ)
 
 
-def _number(text) -> F.Column:
-    d = F.trim(text).try_cast("double")
-    return F.when(~F.isnan(d), d)
-
-
 def classify_files(files: DataFrame) -> DataFrame:
     """Parse each file's path and JSON: result_dir, name, kind, tree keys and the parsed document."""
     fp = F.col("file_path")
@@ -81,7 +77,7 @@ def drawing_rows(files: DataFrame) -> DataFrame:
         "name", "result_dir", "Page",
         *[_get(doc, f"$.material.material_category[{i}]").alias(f"material_categorization_level_{i + 1}")
           for i in range(3)])
-    sides = [_number(_get(doc, f"$.enclosing_cuboid.{s}")) for s in ("depth", "height", "width")]
+    sides = [to_double(_get(doc, f"$.enclosing_cuboid.{s}")) for s in ("depth", "height", "width")]
     canvases = c.filter(F.col("kind") == "canvas").select(
         "name", "result_dir", "Page", "Sheet", "Canvas", (sides[0] * sides[1] * sides[2]).alias("enclosing_cuboid_volume"))
     raw_measures = c.filter(F.col("kind") == "measure").select(
@@ -93,9 +89,9 @@ def drawing_rows(files: DataFrame) -> DataFrame:
     lo_exact, up_exact = F.trim(lower_txt).try_cast(_EXACT), F.trim(upper_txt).try_cast(_EXACT)
     measures = raw_measures.select(
         "name", "result_dir", "Page", "Sheet", "Canvas", "Sectional", "Item",
-        _number(_get(m, "$.label.size.nominal_size")).alias("nominal_size"),
-        _number(lower_txt).alias("size_tolerance_deviation_lower"),
-        _number(upper_txt).alias("size_tolerance_deviation_upper"),
+        to_double(_get(m, "$.label.size.nominal_size")).alias("nominal_size"),
+        to_double(lower_txt).alias("size_tolerance_deviation_lower"),
+        to_double(upper_txt).alias("size_tolerance_deviation_upper"),
         (up_exact - lo_exact).cast("double").alias("tolerance"),
     )
     page_keys = ["result_dir", "Page"]

@@ -9,6 +9,7 @@ from bidforge.functions.bins import PARTS_PER_PROJECT_EDGES, TOTAL_QUANTITY_EDGE
 from bidforge.functions.calendar import year_month_padded
 from bidforge.functions.countries import country_iso
 from bidforge.functions.idlists import parse_id_list
+from bidforge.functions.values import to_bigint
 from bidforge.operators.entities import part_quantities
 
 STRICT_DATE = r"^\d{8}$"
@@ -119,11 +120,30 @@ def lead_days(created, approval) -> F.Column:
     return F.floor(micros / F.lit(86_400_000_000.0)).cast("bigint")
 
 
+def _project_leads(projects: DataFrame, posts: DataFrame) -> DataFrame:
+    heads = posts.select(F.col("ID").alias("post_id"), F.col("post_date").alias("created"))
+    p = projects.select("post_id", "agency", approval_date("approval_date").alias("approval")).join(heads, "post_id")
+    return p.withColumn("approval_lead_days", lead_days("created", "approval"))
+
+
 def approval_lead_time(projects: DataFrame, posts: DataFrame) -> DataFrame:
     """Whole days from project creation to its approval date."""
-    heads = posts.select(F.col("ID").alias("post_id"), F.col("post_date").alias("created"))
-    p = projects.select("post_id", approval_date("approval_date").alias("approval")).join(heads, "post_id")
-    return p.select("post_id", "created", "approval", lead_days("created", "approval").alias("approval_lead_days"))
+    return _project_leads(projects, posts).select("post_id", "created", "approval", "approval_lead_days")
+
+
+def approval_lead_by_agency(projects: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per agency (NULL is a group) and creation month: median and 90th percentile of lead days, share never approved.
+
+    Lead times are whole days, of which Spark's exact percentile keeps a count
+    each, so a group stays small however many projects it holds.
+    """
+    groups = _project_leads(projects, posts).groupBy(to_bigint("agency").alias("agency"), year_month_padded("created").alias("created_Ym"))
+    g = groups.agg(
+        F.count(F.lit(1)).alias("num_projects"),
+        F.percentile("approval_lead_days", F.array(F.lit(0.5), F.lit(0.9))).alias("p"),
+        F.count_if(F.col("approval").isNull()).alias("never"))
+    return g.select("agency", "created_Ym", "num_projects", F.col("p")[0].alias("lead_days_p50"), F.col("p")[1].alias("lead_days_p90"),
+                    (F.col("never") * 100 / F.col("num_projects")).alias("pct_never_approved"))
 
 
 def enrich_projects(projects: DataFrame, part_specs: DataFrame, posts: DataFrame, quotes: DataFrame) -> DataFrame:

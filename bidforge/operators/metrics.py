@@ -91,31 +91,19 @@ def win_rate_percentiles(win_rates: DataFrame, quantiles=WIN_RATE_QUANTILES) ->
     return g.select("bid_Ym", *[F.col("p")[i].alias(_quantile_name(q)) for i, q in enumerate(quantiles)])
 
 
-# Months with fewer rates than this take the exact nearest rank; larger ones use the sketch.
-EXACT_RANK_BELOW = 200
+def win_rate_percentiles_approx(win_rates: DataFrame, quantiles=WIN_RATE_QUANTILES) -> DataFrame:
+    """Per month, the observed win rate at the position nearest each quantile, without interpolation.
 
-
-def win_rate_percentiles_approx(win_rates: DataFrame, quantiles=WIN_RATE_QUANTILES, accuracy: int = 10_000) -> DataFrame:
-    """Per month, approximate percentiles of win rates; each reported value is an observed rate.
-
-    Large months use ``percentile_approx``, a bounded-memory sketch whose rank
-    error is far below 1% of the month's size.  In a month with fewer than
-    ``EXACT_RANK_BELOW`` rates one position is more than 1% of the month, so
-    there the value at the nearest rank to q x (n - 1) is taken exactly, from
-    a sort of that small month alone.
+    Rates are counted per month first, so only a month's distinct rates are sorted,
+    however many manufacturers it has.
     """
-    sizes = win_rates.groupBy("bid_Ym").agg(F.count(F.lit(1)).alias("n"))
-    rates = win_rates.select("bid_Ym", "success_rate").join(sizes, "bid_Ym")
-    small = rates.filter(F.col("n") < EXACT_RANK_BELOW)
-    order = Window.partitionBy("bid_Ym").orderBy("success_rate")
-    ranked = small.withColumn("pos", F.row_number().over(order) - 1)
-    exact = ranked.groupBy("bid_Ym").agg(*[
-        F.max(F.when(F.col("pos") == F.round(F.lit(q) * (F.col("n") - 1)), F.col("success_rate"))).alias(_quantile_name(q))
+    counts = win_rates.groupBy("bid_Ym", "success_rate").agg(F.count(F.lit(1)).alias("n"))
+    month = Window.partitionBy("bid_Ym")
+    placed = counts.select("bid_Ym", "success_rate", F.sum("n").over(month.orderBy("success_rate")).alias("through"),
+                           F.sum("n").over(month).alias("total"))
+    return placed.groupBy("bid_Ym").agg(*[
+        F.min(F.when(F.col("through") > F.round(F.lit(q) * (F.col("total") - 1)), F.col("success_rate"))).alias(_quantile_name(q))
         for q in quantiles])
-    large = rates.filter(F.col("n") >= EXACT_RANK_BELOW).groupBy("bid_Ym").agg(
-        F.percentile_approx("success_rate", [float(q) for q in quantiles], accuracy).alias("p"))
-    sketched = large.select("bid_Ym", *[F.col("p")[i].cast("double").alias(_quantile_name(q)) for i, q in enumerate(quantiles)])
-    return exact.unionByName(sketched)
 
 
 def manufacturer_scorecard(manufacturers_enriched: DataFrame, win_rates: DataFrame,

@@ -69,7 +69,8 @@ def encoding_stages(singles, crosses=()) -> list:
     return [
         SQLTransformer(statement=statement),
         StringIndexer(inputCols=cats, outputCols=idx, handleInvalid="keep", stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True, handleInvalid="keep"),
+        # The slot of unseen values is the last, which is dropped, so they encode as all zeros.
+        OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True),
         VectorAssembler(inputCols=vec, outputCol="features"),
     ]
 

@@ -159,3 +159,34 @@ def cross_column(a: str, b: str) -> F.Column:
 def cross_features(pairs: DataFrame, crosses=BID_CROSSES) -> DataFrame:
     """Pairs with crossed categorical features ``a__b`` = text(a) + '_' + text(b)."""
     return pairs.select("post_id_quote", "post_id_manuf", *[cross_column(a, b) for a, b in crosses])
+
+
+def capability_match_rate(quoted: DataFrame, manufacturers: DataFrame) -> DataFrame:
+    """Per manufacturer: its bids on quotes whose milling and turning needs it meets, beside that share of all quotes.
+
+    Quotes are counted per combination of needs, and bids per manufacturer and
+    combination, so quotes and manufacturers are never paired.
+    """
+    needs = ["req_milling", "req_turning"]
+    able = ["cnc_milling", "cnc_turning"]
+    m = manufacturers.select("post_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in able])
+    q = quoted.select("competing_manufacturers", *[F.coalesce(c, F.lit(0)).alias(c) for c in needs])
+    meets = _capable(q)
+    bids = q.select(F.explode("competing_manufacturers").alias("post_id"), *needs).groupBy("post_id", *needs).agg(F.count(F.lit(1)).alias("n"))
+    own = m.join(bids, "post_id").groupBy("post_id").agg(
+        F.sum("n").alias("num_bids"), F.sum(F.when(meets, F.col("n")).otherwise(0)).alias("num_bids_met"))
+    demand = q.groupBy(*needs).agg(F.count(F.lit(1)).alias("n"))
+    # Both sides hold one row per combination of flags.
+    met = m.select(*able).distinct().join(demand, meets).groupBy(*able).agg(F.sum("n").alias("num_quotes_met"))
+    total = demand.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("num_quotes"))
+
+    def count(c: str) -> F.Column:
+        return F.coalesce(c, F.lit(0)).cast("bigint")
+
+    def percent(part: str, whole: str) -> F.Column:
+        return count(part) * 100 / F.nullif(count(whole), F.lit(0))
+
+    return m.join(own, "post_id", "left").join(met, able, "left").join(total).select(
+        "post_id", count("num_bids").alias("num_bids"), count("num_bids_met").alias("num_bids_met"),
+        percent("num_bids_met", "num_bids").alias("bid_match_pct"), count("num_quotes").alias("num_quotes"),
+        count("num_quotes_met").alias("num_quotes_met"), percent("num_quotes_met", "num_quotes").alias("quote_match_pct"))

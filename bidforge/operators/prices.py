@@ -7,9 +7,11 @@ counts, so no task ever collects a hot item's raw lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidforge.functions.values import currency_code
+
 
 def _named_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("memo").isNotNull() & (F.col("memo") != F.lit("")))
@@ -57,3 +59,20 @@ def attach_prices(parts: DataFrame, summary: DataFrame) -> DataFrame:
     s = summary.select(F.col("item_name").alias("name"), "rate_min", "rate_max", "rate_count", "rate_mean", "currencies")
     return parts.select("post_id", "name", "unit_price").join(s, "name", "left").select(
         "post_id", "name", "unit_price", "rate_min", "rate_max", "rate_count", "rate_mean", "currencies")
+
+
+def purchase_price_trend(orders: DataFrame, part_specs: DataFrame) -> DataFrame:
+    """Per part, currency and month of its order lines: mean rate, that of the latest earlier month, and their ratio.
+
+    Returns (negative quantities) and lines without a part, date or rate don't
+    count.  Lines are reduced to months first, so a part ordered very often is
+    followed through its few months only.
+    """
+    counted = orders.filter("part_id is not null and ordered_at is not null and rate is not null and coalesce(quantity, 0) >= 0")
+    months = counted.groupBy("part_id", currency_code("currency").alias("currency"), F.date_format("ordered_at", "yyyy-MM").alias("order_Ym")).agg(
+        F.count(F.lit(1)).alias("num_lines"), F.avg("rate").alias("mean_rate"))
+    earlier = Window.partitionBy("part_id", "currency").orderBy("order_Ym")
+    names = part_specs.groupBy(F.col("post_id").alias("part_id")).agg(F.min("name").alias("part_name"))
+    return months.withColumn("previous_rate", F.lag("mean_rate").over(earlier)).join(names, "part_id", "left").select(
+        "part_id", "currency", "order_Ym", "part_name", "num_lines", "mean_rate", "previous_rate",
+        (F.col("mean_rate") / F.nullif("previous_rate", F.lit(0.0))).alias("price_ratio"))

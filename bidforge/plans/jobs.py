@@ -28,6 +28,7 @@ from bidforge.plans import pipeline as PL
 from bidforge.plans.marketplace import Marketplace
 from bidforge.plans.workspace import materialize, work_dir
 from bidforge.sources import exports as X
+from bidforge.sources.schemas import PURCHASE_ORDERS
 from bidforge.streaming import attributes as S
 
 AUDIT_TABLES = ("posts", "postmeta", "usermeta", "manufacturer_profiles", "project_sheets", "part_specs", "quote_sheets")
@@ -124,6 +125,30 @@ def approval_lead_time(spark, root):
     return N.approval_lead_time(src.project_sheets, src.posts)
 
 
+def approval_lead_by_agency(spark, root):
+    """Per agency and creation month: median and 90th percentile of days to approval, share of projects never approved."""
+    src = _mp(spark, root).src
+    return N.approval_lead_by_agency(src.project_sheets, src.posts)
+
+
+def capability_match_rate(spark, root):
+    """Per manufacturer: the share of its bids, and of all quotes, whose milling and turning needs it meets."""
+    mp = _mp(spark, root)
+    return P.capability_match_rate(mp.quoted_projects, mp.manufacturers)
+
+
+def purchase_price_trend(spark, root):
+    """Every part's purchase price from month to month, per currency."""
+    orders = spark.read.schema(PURCHASE_ORDERS).parquet(f"{root}/purchase_orders.parquet")
+    return PR.purchase_price_trend(orders, _mp(spark, root).src.part_specs)
+
+
+def check_links(spark, root):
+    """References between entities whose target is missing or of the wrong type."""
+    src = _mp(spark, root).src
+    return U.check_links(src.posts, src.postmeta)
+
+
 def enrich_projects(spark, root):
     """Projects with defaulted requirement flags, creation month, part totals, quote count and lead time."""
     return _mp(spark, root).projects_enriched
@@ -154,7 +179,7 @@ def bid_lines(spark, root):
 
 
 def bid_price_spread(spark, root):
-    """Per part named by bid lines: lines, bids, manufacturers and the range and mean of quoted unit prices."""
+    """Per part named by bid lines and currency: lines, bids, manufacturers and the range and mean of quoted unit prices."""
     return B.bid_price_spread(bid_lines(spark, root))
 
 
@@ -170,9 +195,9 @@ def manufacturer_response_summary(spark, root):
 
 
 def bid_vs_purchase_price(spark, root):
-    """Per part with priced bid lines: quoted unit prices beside the purchase export's mean rate, and their ratio."""
+    """Per part and currency with priced bid lines: quoted unit prices beside the purchase export's mean rate, and their ratio."""
     mp = _mp(spark, root)
-    return B.bid_vs_purchase_price(bid_lines(spark, root), mp.parts, mp.price_summary)
+    return B.bid_vs_purchase_price(bid_lines(spark, root), mp.parts, mp.src.purchase_lines)
 
 
 def quote_outcome_by_agency(spark, root):
@@ -410,13 +435,19 @@ def train_bid_model(spark, root):
     return ML.score_with(model, training, ["post_id_quote", "post_id_manuf", "is_manuf_bid"])
 
 
-def score_pairs(spark, root, project_ids=None):
-    """Score requested (project, manufacturer) pairs with a freshly trained and reloaded bid model."""
+def score_pairs(spark, root, project_ids=None, pairs=None, model_path=None):
+    """Score (project, manufacturer) pairs with a saved bid model, trained first if no ``model_path`` is given.
+
+    ``pairs`` is a DataFrame of post_id_project and post_id_manuf; without it, all
+    active pairs are scored, or those of ``project_ids``.
+    """
     out = work_dir(spark, "score_pairs")
     training = _training_pairs(spark, root, out)
-    ML.fit_bid_model(training).write().overwrite().save(f"{out}/model")
-    model = ML.PipelineModel.load(f"{out}/model")
-    requests = training.select("post_id_project", "post_id_manuf").distinct()
+    if model_path is None:
+        model_path = f"{out}/model"
+        ML.fit_bid_model(training).write().save(model_path)
+    model = ML.PipelineModel.load(model_path)
+    requests = (training if pairs is None else pairs).select("post_id_project", "post_id_manuf").distinct()
     if project_ids is not None:
         requests = requests.filter(F.col("post_id_project").isin(list(project_ids)))
     rows = training.join(requests, ["post_id_project", "post_id_manuf"], "left_semi")
@@ -607,13 +638,14 @@ def reconcile_projects(spark, root):
 def stream_current_attributes(spark, root):
     """Latest attribute values kept by a restartable stream over the attribute files."""
     out = work_dir(spark, "stream_current_attributes")
-    return S.stream_current_attributes(spark, root, f"{out}/table", f"{out}/checkpoint", file_glob="postmeta.parquet")
+    # The pattern matches the table both as one file and as a folder of files.
+    return S.stream_current_attributes(spark, f"{root}/postmeta.parquet*", f"{out}/table", f"{out}/checkpoint")
 
 
 def upsert_current_attributes(spark, root, n_batches=10):
-    """Apply the writes in meta_id-range batches, newest range first, then re-apply one to show it is a no-op."""
+    """Apply the writes in meta_id-range batches, newest range first, then again, which finds nothing left to apply."""
     out = work_dir(spark, "upsert_current_attributes")
     postmeta = _mp(spark, root).src.postmeta
     order = list(reversed(range(n_batches)))
     S.upsert_current_attributes(spark, postmeta, f"{out}/table", n_batches, order)
-    return S.upsert_current_attributes(spark, postmeta, f"{out}/table", n_batches, order[:1])
+    return S.upsert_current_attributes(spark, postmeta, f"{out}/table", n_batches)

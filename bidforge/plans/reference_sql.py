@@ -518,7 +518,7 @@ BID_LINES_CTE = [
     LATEST, *BIDS,
     f"""bid_lines AS (SELECT x.post_id AS bid_id, b.manufacturer, x.line, {_int_text('x.part')} AS part_id,
       {_num_text('x.qty')} AS quantity, {_num_text('x.unit_price')} AS unit_price,
-      (CASE WHEN x.won = '1' THEN 1 ELSE 0 END)::INTEGER AS won
+      (CASE WHEN x.won = '1' THEN 1 ELSE 0 END)::INTEGER AS won, upper(trim(coalesce(b.currency, ''))) AS currency
       FROM (SELECT post_id, regexp_extract(meta_key, '^bid_parts_([0-9]+)_', 1)::INTEGER AS line,
           max(meta_value) FILTER (WHERE regexp_full_match(meta_key, 'bid_parts_[0-9]+_part')) AS part,
           max(meta_value) FILTER (WHERE regexp_full_match(meta_key, 'bid_parts_[0-9]+_qty')) AS qty,
@@ -530,11 +530,11 @@ BID_LINES_CTE = [
 
 BID_LINES = _with(*BID_LINES_CTE) + "SELECT * FROM bid_lines"
 
-BID_PRICE_SPREAD = _with(*BID_LINES_CTE) + """SELECT part_id, count(*) AS num_bid_lines, count(DISTINCT bid_id) AS num_bids,
+BID_PRICE_SPREAD = _with(*BID_LINES_CTE) + """SELECT part_id, currency, count(*) AS num_bid_lines, count(DISTINCT bid_id) AS num_bids,
     count(DISTINCT manufacturer) AS num_manufacturers, min(unit_price) AS unit_price_min, max(unit_price) AS unit_price_max,
     avg(unit_price) AS unit_price_mean,
     CASE WHEN min(unit_price) > 0 THEN max(unit_price) / min(unit_price) END AS price_spread_ratio
-  FROM bid_lines WHERE part_id IS NOT NULL GROUP BY part_id"""
+  FROM bid_lines WHERE part_id IS NOT NULL GROUP BY part_id, currency"""
 
 BID_RESPONSE_TIME = _with(*QUOTES, *BIDS) + f"""SELECT r.post_id_quote, r.bid_id, b.manufacturer, r.quote_date, b.post_date AS bid_date,
     {LEAD_DAYS.format(a='b.post_date', c='r.quote_date')} AS response_days
@@ -548,13 +548,14 @@ MANUFACTURER_RESPONSE_SUMMARY = _with(*QUOTES, *BIDS) + f"""SELECT manufacturer,
     FROM (SELECT DISTINCT post_id AS post_id_quote, post_date AS quote_date, unnest(bids) AS bid_id FROM quotes) r
     JOIN bids b ON b.post_id = r.bid_id WHERE b.manufacturer IS NOT NULL) GROUP BY 1, 2"""
 
-BID_VS_PURCHASE_PRICE = _with(*BID_LINES_CTE, ITEM_SUMMARY) + f"""SELECT p.post_id, p.name, b.n AS num_priced_bid_lines,
+BID_VS_PURCHASE_PRICE = _with(*BID_LINES_CTE) + f"""SELECT p.post_id, p.name, b.currency, b.n AS num_priced_bid_lines,
     b.mean AS bid_unit_price_mean, b.lo AS bid_unit_price_min, b.hi AS bid_unit_price_max, s.rate_mean AS purchase_rate_mean,
     CASE WHEN s.rate_mean > 0 THEN b.mean / s.rate_mean END AS bid_to_purchase_ratio
   FROM ({PART_TABLE}) p
-  JOIN (SELECT part_id, count(*) AS n, avg(unit_price) AS mean, min(unit_price) AS lo, max(unit_price) AS hi
-        FROM bid_lines WHERE part_id IS NOT NULL AND unit_price IS NOT NULL GROUP BY part_id) b ON b.part_id = p.post_id
-  LEFT JOIN item_summary s ON s.item_name = p.name"""
+  JOIN (SELECT part_id, currency, count(*) AS n, avg(unit_price) AS mean, min(unit_price) AS lo, max(unit_price) AS hi
+        FROM bid_lines WHERE part_id IS NOT NULL AND unit_price IS NOT NULL GROUP BY ALL) b ON b.part_id = p.post_id
+  LEFT JOIN (SELECT memo, upper(trim(coalesce(currency, ''))) AS currency, avg(rate) AS rate_mean
+        FROM purchase_lines WHERE memo <> '' GROUP BY ALL) s ON s.memo = p.name AND s.currency = b.currency"""
 
 QUOTE_OUTCOME_BY_AGENCY = _with(*ENRICHED_QUOTES) + """SELECT e.agency, coalesce(strftime(q.post_date, '%Y-%m'), '0-0') AS quote_Ym,
     count(*) AS num_quotes, count(*) FILTER (WHERE e.is_bid_chosen) AS num_quotes_with_chosen_bid,

@@ -7,27 +7,18 @@ that every executor and a restarted driver can reach.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder.
+    """The session's shared checkpoint folder, or one in its warehouse if it names none.
 
-    A session in local mode that names none gets a fresh folder of its own
-    machine, since there every task runs on that machine; on a cluster an
-    unset folder is an error, as a machine-local one would be lost with it.
+    Executors and a restarted driver reach both.
     """
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root and sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-        root = sc.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work").rstrip("/")
 
 
 def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:

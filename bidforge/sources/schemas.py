@@ -55,6 +55,9 @@ PURCHASE_LINES = _struct(("memo", _S), ("rate", _D), ("quantity", _D), ("currenc
 
 DRAWING_FILES = _struct(("file_path", _S), ("content", _S))
 
+PURCHASE_ORDERS = _struct(("order_line_id", _L), ("part_id", _L), ("manufacturer_id", _L), ("ordered_at", T.TimestampNTZType()),
+                          ("rate", _D), ("quantity", _D), ("currency", _S))
+
 SOURCES = {
     "posts": POSTS,
     "postmeta": POSTMETA,

@@ -13,6 +13,8 @@ the last committed version intact and a restart never counts a write twice.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,7 @@ def _touch(spark: SparkSession, path: str) -> None:
 
 
 DEFAULT_BUCKETS = 64
+WRITERS_PER_BUCKET = 4
 
 
 def bucket_of(n_buckets: int) -> F.Column:
@@ -71,8 +74,10 @@ class VersionedTable:
     def _markers(self) -> list[str]:
         return [n for n in _list_names(self.spark, self.path) if n.startswith("_commit_")]
 
-    def labels(self) -> set[str]:
-        return {n.split("__", 1)[1] for n in self._markers() if "__" in n}
+    def labels(self) -> list[str]:
+        """What the versions applied, oldest first."""
+        found = [n[len("_commit_"):].split("__", 1) for n in self._markers() if "__" in n]
+        return [label for _, label in sorted((int(v), label) for v, label in found)]
 
     def latest(self) -> int | None:
         c = self.committed()
@@ -102,7 +107,8 @@ class VersionedTable:
         return {r[0] for r in updates.select(bucket_of(self.n_buckets)).distinct().collect()}
 
     def write(self, df: DataFrame, version: int, label: str = "") -> None:
-        (df.withColumn("bucket", bucket_of(self.n_buckets)).repartition("bucket")
+        part = F.pmod(F.xxhash64("meta_key", "post_id"), F.lit(WRITERS_PER_BUCKET))
+        (df.withColumn("bucket", bucket_of(self.n_buckets)).repartition("bucket", part)
          .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/v={version}"))
         _touch(self.spark, f"{self.path}/_commit_{version}__{label}")
 
@@ -130,7 +136,7 @@ def merge_latest(stored: DataFrame, updates: DataFrame, add_counts: bool) -> Dat
 
 
 def stream_current_attributes(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
-                              file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the latest-attribute stream over the files available now and return the stored table.
 
     The aggregation state is cumulative, so each emitted row is a key's full
@@ -138,8 +144,6 @@ def stream_current_attributes(spark: SparkSession, source_dir: str, table_path:
     rewrites its own version folder, which keeps the sink idempotent.
     """
     reader = spark.readStream.schema(POSTMETA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     table = VersionedTable(spark, table_path)
@@ -163,17 +167,17 @@ def stream_current_attributes(spark: SparkSession, source_dir: str, table_path:
 
 
 def meta_id_batches(postmeta: DataFrame, n_batches: int = 10) -> list[tuple[int, int, int]]:
-    """Split the meta_id range into ``n_batches`` equal half-open ranges: (batch, low, high)."""
+    """Split the meta_id range into ``n_batches`` half-open ranges, the last ending at the highest id: (batch, low, high)."""
     lo, hi = postmeta.agg(F.min("meta_id"), F.max("meta_id")).first()
     if lo is None:
         return []
     step = max(1, -(-(hi - lo + 1) // n_batches))
-    return [(i, lo + i * step, lo + (i + 1) * step) for i in range(n_batches)]
+    return [(i, low, min(low + step, hi + 1)) for i, low in enumerate(range(lo, hi + 1, step))]
 
 
 def applied_batches(spark: SparkSession, table_path: str) -> set[str]:
     """Names of the batches already merged into the stored table."""
-    return VersionedTable(spark, table_path).labels()
+    return set(VersionedTable(spark, table_path).labels())
 
 
 def apply_batch(spark: SparkSession, table_path: str, batch_name: str, writes: DataFrame) -> bool:
@@ -191,13 +195,41 @@ def apply_batch(spark: SparkSession, table_path: str, batch_name: str, writes: D
     return True
 
 
+RANGE_LABEL = re.compile(r"(all|ids)_(-?\d+)_(-?\d+)_(\d+)")
+
+
+def covered_ranges(spark: SparkSession, table_path: str) -> list[tuple[int, int, int]]:
+    """(low, high, writes) of the id ranges that the stored table holds; a rebuild replaces those before it."""
+    covered: list[tuple[int, int, int]] = []
+    for label in VersionedTable(spark, table_path).labels():
+        if m := RANGE_LABEL.fullmatch(label):
+            covered = ([] if m[1] == "all" else covered) + [(int(m[2]), int(m[3]), int(m[4]))]
+    return covered
+
+
 def upsert_current_attributes(spark: SparkSession, postmeta: DataFrame, table_path: str, n_batches: int = 10,
                               order: list[int] | None = None) -> DataFrame:
-    """Apply postmeta in meta_id-range batches (in ``order``), resuming after the applied ones; return the table."""
-    batches = meta_id_batches(postmeta, n_batches)
-    by_id = {b[0]: b for b in batches}
-    for i in (order if order is not None else list(by_id)):
-        _, lo, hi = by_id[i]
-        part = postmeta.filter((F.col("meta_id") >= lo) & (F.col("meta_id") < hi))
-        apply_batch(spark, table_path, f"meta_id_{lo}_{hi}", part)
-    return VersionedTable(spark, table_path).read().select(*COLUMNS)
+    """Apply the writes that the stored table lacks, in meta_id-range batches (in ``order``); return the table.
+
+    Every batch records the range of ids it covered and its number of writes, so a
+    later run counts each write once, however the source grew and whatever its
+    number of batches.  If writes turned up late inside a covered range, they can no
+    longer be told from those counted, and the table is rebuilt from all writes.
+    """
+    table = VersionedTable(spark, table_path)
+    covered = covered_ranges(spark, table_path)
+    known = F.lit(False)
+    for lo, hi, _ in covered:
+        known = known | ((F.col("meta_id") >= lo) & (F.col("meta_id") < hi))
+    if covered and postmeta.filter(known).count() != sum(n for _, _, n in covered):
+        lo, hi, n = postmeta.agg(F.min("meta_id"), F.max("meta_id"), F.count("meta_id")).first()
+        table.write(summarize_writes(postmeta), table.latest() + 1, f"all_{lo}_{hi + 1}_{n}")
+        return table.read().select(*COLUMNS)
+    left = postmeta.filter(~known)
+    batches = meta_id_batches(left, n_batches)
+    for i in (order if order is not None else range(len(batches))):
+        if i < len(batches):
+            _, lo, hi = batches[i]
+            part = left.filter((F.col("meta_id") >= lo) & (F.col("meta_id") < hi))
+            apply_batch(spark, table_path, f"ids_{lo}_{hi}_{part.count()}", part)
+    return table.read().select(*COLUMNS)

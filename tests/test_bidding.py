@@ -17,12 +17,13 @@ def test_bid_lines_take_latest_values_and_skip_hidden_keys(spark):
         (9, 11, "bid_parts_0_unit_price", "4.0"), (7, 12, "bid_parts_0_part", "501"), (8, 12, "bid_parts_0_unit_price", "tbd"),
         (10, 99, "bid_parts_0_part", "501"),
     ], POSTMETA)
-    bids = spark.createDataFrame([(11, 7), (12, None)], "post_id bigint, manufacturer bigint")
+    bids = spark.createDataFrame([(11, 7, " usd"), (12, None, None)], "post_id bigint, manufacturer bigint, currency string")
     got = sorted(tuple(r) for r in B.bid_lines(writes, bids).collect())
-    assert got == [(11, 7, 0, 501, None, 4.0, 1), (11, 7, 1, 502, None, None, 0), (12, None, 0, 501, None, None, 0)]
+    assert got == [(11, 7, 0, 501, None, 4.0, 1, "USD"), (11, 7, 1, 502, None, None, 0, "USD"), (12, None, 0, 501, None, None, 0, "")]
     spread = B.bid_price_spread(B.bid_lines(writes, bids)).collect()
-    by_part = {r.part_id: r for r in spread}
-    assert (by_part[501].num_bid_lines, by_part[501].num_bids, by_part[501].num_manufacturers) == (2, 2, 1)
+    assert sorted((r.part_id, r.currency) for r in spread) == [(501, ""), (501, "USD"), (502, "USD")]
+    by_part = {r.part_id: r for r in spread if r.currency}
+    assert (by_part[501].num_bid_lines, by_part[501].num_bids, by_part[501].num_manufacturers) == (1, 1, 1)
     assert by_part[501].unit_price_min == by_part[501].unit_price_max == 4.0
     assert by_part[502].unit_price_mean is None and by_part[502].price_spread_ratio is None
 
@@ -41,11 +42,11 @@ def test_response_days_floor_and_go_negative(spark):
     assert summary[(5, "2022-01")].num_timed_bids == 1 and summary[(6, "2022-01")].num_bids_before_quote == 1
 
 
-def test_bid_and_purchase_prices_meet_on_exact_names(spark):
-    lines = spark.createDataFrame([(11, 7, 0, 501, 1.0, 10.0, 0), (12, 8, 0, 501, 1.0, 20.0, 1), (13, 8, 0, 502, 1.0, 5.0, 0)],
-                                  "bid_id bigint, manufacturer bigint, line int, part_id bigint, quantity double, unit_price double, won int")
-    parts = spark.createDataFrame([(501, "BRK-1"), (502, "BRK-2 ")], "post_id bigint, name string")
-    summary = spark.createDataFrame([("BRK-1", 12.0), ("BRK-2", 4.0)], "item_name string, rate_mean double")
-    got = {r.post_id: r for r in B.bid_vs_purchase_price(lines, parts, summary).collect()}
-    assert got[501].bid_unit_price_mean == 15.0 and got[501].bid_to_purchase_ratio == 1.25
-    assert got[502].purchase_rate_mean is None and got[502].bid_to_purchase_ratio is None
+def test_prices_are_compared_within_one_currency(spark):
+    lines = spark.createDataFrame(
+        [(501, 10.0, "USD"), (501, 20.0, "USD"), (501, 70.0, "ILS"), (502, 5.0, "USD"), (503, 4.0, "")], "part_id bigint, unit_price double, currency string")
+    parts = spark.createDataFrame([(501, "BRK-1"), (502, "BRK-2 "), (503, "BRK-3")], "post_id bigint, name string")
+    bought = spark.createDataFrame([("BRK-1", 11.0, "usd "), ("BRK-1", 13.0, "USD"), ("BRK-1", 99.0, None), ("BRK-2", 4.0, "USD"), ("BRK-3", 2.0, None)],
+                                   "memo string, rate double, currency string")
+    got = {(r.post_id, r.currency): (r.bid_unit_price_mean, r.purchase_rate_mean, r.bid_to_purchase_ratio) for r in B.bid_vs_purchase_price(lines, parts, bought).collect()}
+    assert got == {(501, "USD"): (15.0, 12.0, 1.25), (501, "ILS"): (70.0, None, None), (502, "USD"): (5.0, None, None), (503, ""): (4.0, 2.0, 2.0)}

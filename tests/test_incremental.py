@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidforge.operators.attributes import current_attributes
+from bidforge.plans import jobs
 from bidforge.streaming import attributes as S
 from rows import _norm
 
@@ -57,11 +58,34 @@ def test_upsert_any_order_and_reapply(spark, request, which, tmp_path):
     postmeta = spark.read.parquet(f"{root}/postmeta.parquet")
     table = str(tmp_path / "table")
     S.upsert_current_attributes(spark, postmeta, table, 5, [3, 0])
-    first = S.upsert_current_attributes(spark, postmeta, table, 5, [4, 1, 2, 0])
-    again = S.upsert_current_attributes(spark, postmeta, table, 5, [2])
+    first = S.upsert_current_attributes(spark, postmeta, table, 3)
+    n = len(S.applied_batches(spark, table))
+    again = S.upsert_current_attributes(spark, postmeta, table, 5)
     want = _bag(current_attributes(postmeta))
     assert _bag(first) == want and _bag(again) == want
-    assert len(S.applied_batches(spark, table)) == 5
+    assert len(S.applied_batches(spark, table)) == n
+
+
+def test_upsert_counts_writes_once_while_the_source_grows(spark, small_root, tmp_path):
+    postmeta = spark.read.parquet(f"{small_root}/postmeta.parquet")
+    table = str(tmp_path / "table")
+    middle = postmeta.agg(F.percentile_approx("meta_id", 0.5)).first()[0]
+    early = postmeta.filter((F.col("meta_id") < middle) & (F.col("meta_id") % 50 != 0))
+    assert _bag(S.upsert_current_attributes(spark, early, table, 4)) == _bag(current_attributes(early))
+    grown = early.unionByName(postmeta.filter(F.col("meta_id") >= middle))
+    assert _bag(S.upsert_current_attributes(spark, grown, table, 7)) == _bag(current_attributes(grown))
+    # Writes that arrive late, with ids between those already counted, are not lost.
+    assert _bag(S.upsert_current_attributes(spark, postmeta, table, 2)) == _bag(current_attributes(postmeta))
+    assert _bag(S.upsert_current_attributes(spark, postmeta, table, 2)) == _bag(current_attributes(postmeta))
+    assert S.upsert_current_attributes(spark, postmeta.limit(0), str(tmp_path / "none")).isEmpty()
+
+
+def test_stream_job_reads_a_table_of_one_file_or_many(spark, small_root, tmp_path):
+    (tmp_path / "postmeta.parquet").mkdir()
+    _split_files(small_root, tmp_path / "postmeta.parquet", 3)
+    want = _bag(current_attributes(spark.read.parquet(f"{small_root}/postmeta.parquet")))
+    assert _bag(jobs.stream_current_attributes(spark, small_root)) == want
+    assert _bag(jobs.stream_current_attributes(spark, str(tmp_path))) == want
 
 
 def test_late_write_never_replaces_newer(spark, tmp_path):

@@ -73,7 +73,7 @@ def test_top_k_export_read_back(spark, small_root):
     assert top.groupBy("post_id_project", "rank").count().filter(F.col("count") > 1).count() == 0
 
 
-def test_approximate_percentiles_use_the_sketch_for_large_months(spark):
+def test_approximate_percentiles_stand_at_the_nearest_position(spark):
     """Made-up rates: one month of 1000 manufacturers (0.0 to 99.9) and one of three."""
     from bidforge.operators.metrics import win_rate_percentiles_approx
     rows = [("2024-01", i, i / 10.0) for i in range(1000)] + [("2024-02", i, float(r)) for i, r in enumerate((0, 50, 100))]
