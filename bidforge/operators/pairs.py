@@ -74,15 +74,29 @@ def manufacturer_bid_counts(quoted: DataFrame, manufacturers: DataFrame) -> Data
         F.count(F.lit(1)).alias("manuf_num_bids"))
 
 
+def _active(quoted: DataFrame, manufacturers: DataFrame, threshold: int) -> DataFrame:
+    counts = manufacturer_bid_counts(quoted, manufacturers)
+    return manufacturers.join(counts, "post_id_manuf").filter(F.col("manuf_num_bids") >= F.lit(threshold))
+
+
+def project_labels(quoted: DataFrame, manufacturers: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """One row per quoted project and active manufacturer: 1 if it bid on any of the project's quotes.
+
+    The quotes of a project are merged before the product, whose rows then
+    need no further grouping.
+    """
+    merged = quoted.groupBy("post_id_project").agg(
+        F.array_distinct(F.flatten(F.collect_list("competing_manufacturers"))).alias("competing_manufacturers"))
+    return _cross(merged, _active(quoted, manufacturers, threshold)).select("post_id_project", "post_id_manuf", "is_manuf_bid")
+
+
 def active_pairs_full(quoted: DataFrame, manufacturers: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Candidate pairs of manufacturers with at least ``threshold`` bids, with every pair column.
 
     The threshold is applied to the manufacturer side before the product, so
     inactive manufacturers never enter it.
     """
-    active = manufacturers.join(manufacturer_bid_counts(quoted, manufacturers), "post_id_manuf").filter(
-        F.col("manuf_num_bids") >= F.lit(threshold))
-    return _cross(quoted, active).select(*CANDIDATE_COLUMNS, "manuf_num_bids", "competing_manufacturers",
+    return _cross(quoted, _active(quoted, manufacturers, threshold)).select(*CANDIDATE_COLUMNS, "manuf_num_bids", "competing_manufacturers",
                                          "manufacturer_name", "manufacture_country", "vendor_status")
 
 

@@ -55,7 +55,7 @@ def rank_within(df: DataFrame, partition_cols: list[str], score_col: str, k: int
 
 
 def label_score_matrix(scored_pairs: DataFrame) -> DataFrame:
-    """One row per (project, manufacturer): label is the maximum over the project's quotes, with its score."""
+    """One row per (project, manufacturer) of a model's scored pairs: the maximum label and score over the project's quotes."""
     return scored_pairs.groupBy("post_id_project", "post_id_manuf").agg(
         F.max("is_manuf_bid").alias("is_manuf_bid"), F.max("score").alias("score"))
 
@@ -82,8 +82,10 @@ def scenario_product(projects_enriched: DataFrame, columns=SCENARIO_COLUMNS) ->
     per column.
     """
     domains = projects_enriched.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in columns])
-    for c in columns:
+    for i, c in enumerate(columns):
         domains = domains.withColumn(c, F.explode(c))
+        if i == 3:  # from here on, several tasks generate the product
+            domains = domains.repartition(*columns[:4])
     return domains
 
 

@@ -358,8 +358,7 @@ def cross_features(spark, root):
 
 def label_score_matrix(spark, root):
     """Label and stand-in bid score for every project and active manufacturer, in long form."""
-    return R.label_score_matrix(_mp(spark, root).fixed_scored_pairs()).select(
-        "post_id_project", "post_id_manuf", "is_manuf_bid", "score")
+    return _mp(spark, root).label_scores()
 
 
 def top_k_per_project(spark, root, k=5):
@@ -378,16 +377,16 @@ def _first_project(scored: DataFrame) -> int | None:
 
 def rank_for_project(spark, root, project_id=None):
     """All active manufacturers of one project ranked by the stand-in score, with competitors and label."""
-    scored = _mp(spark, root).fixed_scored_pairs()
+    mp = _mp(spark, root)
     if project_id is None:
-        project_id = _first_project(scored)
-    return R.rank_for_project(scored, project_id)
+        project_id = _first_project(mp.quoted_projects)
+    return R.rank_for_project(mp.fixed_scored_pairs(), project_id)
 
 
 def ranking_quality(spark, root, k=5):
     """Per-project ranking quality; the means and 10-bin histograms are written beside it."""
     mp = _mp(spark, root)
-    top = R.top_k_per_project(R.label_score_matrix(mp.fixed_scored_pairs()), k)
+    top = R.top_k_per_project(mp.label_scores(), k)
     out = work_dir(spark, "ranking_quality")
     quality = materialize(V.ranking_quality(top, mp.quotes_enriched, k), f"{out}/per_project")
     means, hist = V.ranking_quality_report(quality)

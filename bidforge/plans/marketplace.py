@@ -129,6 +129,11 @@ class Marketplace:
         """Active pairs with the deterministic stand-in score."""
         return self.active_pairs_full(threshold).withColumn("score", ranking.fixed_pair_score())
 
+    def label_scores(self, threshold: int = pairs.DEFAULT_THRESHOLD) -> DataFrame:
+        """Label and stand-in score of every quoted project and active manufacturer."""
+        labels = pairs.project_labels(self.quoted_projects, self.pair_manufacturers, threshold)
+        return labels.withColumn("score", ranking.fixed_pair_score())
+
     # Scenarios
     @cached_property
     def scenarios(self) -> DataFrame:
