@@ -54,6 +54,14 @@ def quote_table(posts: DataFrame, postmeta: DataFrame, test_agencies=TEST_AGENCI
     return q.filter(_not_in("agency", test_agencies))
 
 
+def quote_export(quote_sheets: DataFrame) -> DataFrame:
+    """The quote export with typed ids and parsed bid lists."""
+    return quote_sheets.select(
+        "id", "post_id", "status", to_bigint("project").alias("project"), to_bigint("agency").alias("agency"),
+        parse_id_list("bids").alias("bids"), parse_id_list("chosen_bids").alias("chosen_bids"),
+        to_bigint("chosen_quote").alias("chosen_quote"))
+
+
 def bid_table(posts: DataFrame, postmeta: DataFrame) -> DataFrame:
     """Bid entities with manufacturer, project, won flag of the first bid line and calendar columns."""
     b = pivot_entities(posts, postmeta, "bid", BID_KEYS).select(

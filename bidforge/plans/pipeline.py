@@ -86,6 +86,7 @@ def build_marketplace(spark: SparkSession, root: str, out_dir: str) -> DataFrame
     keep("user_entity_links", entities.user_entity_links(mp.src.usermeta))
     keep("clean_part_specs", entities.clean_part_specs(mp.src.part_specs))
     keep("id_links", entities.id_links(mp.src.postmeta))
+    keep("quote_export", entities.quote_export(mp.src.quote_sheets))
     mp.price_summary = keep("item_price_summary", mp.price_summary)
     keep("price_line_stats", prices.price_line_stats(mp.src.purchase_lines))
     mp.drawing_rows = keep("drawing_rows", mp.drawing_rows)
