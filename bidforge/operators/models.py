@@ -1,11 +1,16 @@
 """Bid-likelihood and part-price models on Spark MLlib.
 
 Features are categorical.  The fitted ``PipelineModel`` carries the whole
-feature layout: a SQL step renders every single and crossed feature as
-prefixed text (NULL becomes its own 'None' category and no category is an
-empty string), ``StringIndexer`` learns the vocabulary in alphabetical
-order and keeps unseen values, and ``OneHotEncoder`` drops that unseen slot,
-so an unseen or new category encodes as all zeros.
+feature layout: a SQL step renders every column as prefixed text (NULL
+becomes its own 'None' category and no category is an empty string),
+``StringIndexer`` learns each column's vocabulary in alphabetical order and
+keeps unseen values, and ``OneHotEncoder`` drops that unseen slot, so an
+unseen or new category encodes as all zeros.  ``Interaction`` crosses the
+encoded columns, so a column in several crosses is indexed once.
+
+No feature tells two quotes with equal project features apart.  Models are
+therefore fitted on one row per combination of project features, manufacturer
+and label, weighted by the number of pairs it stands for.
 """
 
 from __future__ import annotations
@@ -15,14 +20,14 @@ import json
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Interaction, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidforge.operators.common import bounded_broadcast
-from bidforge.operators.pairs import BID_CROSSES
+from bidforge.operators.pairs import BID_CROSSES, PAIR_COUNT
 from bidforge.operators.ranking import SCENARIO_COLUMNS, rank_within
 
 BID_SINGLES = ["employees_num", "sheet_metal_inserts", "country", "req_turning", "req_milling", "plan",
@@ -33,11 +38,14 @@ PRICE_FEATURES = ["max_enclosing_cuboid_volume_bucketed"]
 PRICE_LABEL = "rate_mean"
 
 
-def training_columns(singles=BID_SINGLES, crosses=BID_CROSSES, label=BID_LABEL) -> list[str]:
-    """Columns a bid training table needs: pair keys, the label and every single or crossed feature input."""
+def pair_columns(singles=BID_SINGLES, crosses=BID_CROSSES, label=BID_LABEL) -> list[str]:
+    """Columns of a pair table that scoring needs: pair keys, the label and every single or crossed feature input."""
     keys = ["post_id_quote", "post_id_project", "post_id_manuf", label]
-    inputs = [*singles, *[c for pair in crosses for c in pair]]
-    return keys + [c for c in dict.fromkeys(inputs) if c not in keys]
+    return keys + [c for c in _inputs(singles, crosses) if c not in keys]
+
+
+def _inputs(singles, crosses) -> list[str]:
+    return list(dict.fromkeys([*singles, *[c for pair in crosses for c in pair]]))
 
 
 def feature_spec(singles=BID_SINGLES, crosses=BID_CROSSES, label=BID_LABEL) -> dict:
@@ -46,39 +54,25 @@ def feature_spec(singles=BID_SINGLES, crosses=BID_CROSSES, label=BID_LABEL) -> d
             "scenario_columns": list(SCENARIO_COLUMNS), "manufacturer_features": list(MANUFACTURER_FEATURES)}
 
 
-def _text(c: str) -> str:
-    return f"coalesce(cast(`{c}` as string), 'None')"
-
-
-def _category_sql(singles, crosses) -> tuple[str, list[str]]:
-    exprs, names = [], []
-    for c in singles:
-        names.append(f"{c}__cat")
-        exprs.append(f"concat('{c}=', {_text(c)}) AS `{c}__cat`")
-    for a, b in crosses:
-        names.append(f"{a}__{b}__cat")
-        exprs.append(f"concat('{a}__{b}=', {_text(a)}, '_', {_text(b)}) AS `{a}__{b}__cat`")
-    return "SELECT *, " + ", ".join(exprs) + " FROM __THIS__", names
-
-
 def encoding_stages(singles, crosses=()) -> list:
     """Pipeline stages turning categorical columns (and crosses) into one sparse ``features`` vector."""
-    statement, cats = _category_sql(singles, crosses)
-    idx = [f"{c}__idx" for c in cats]
-    vec = [f"{c}__vec" for c in cats]
+    columns = _inputs(singles, crosses)
+    texts = ", ".join(f"concat('{c}=', coalesce(cast(`{c}` as string), 'None')) AS `{c}__cat`" for c in columns)
+    crossed = {f"{a}__{b}__vec": [f"{a}__vec", f"{b}__vec"] for a, b in crosses}
     return [
-        SQLTransformer(statement=statement),
-        StringIndexer(inputCols=cats, outputCols=idx, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        SQLTransformer(statement=f"SELECT *, {texts} FROM __THIS__"),
+        StringIndexer(inputCols=[f"{c}__cat" for c in columns], outputCols=[f"{c}__idx" for c in columns],
+                      handleInvalid="keep", stringOrderType="alphabetAsc"),
         # The slot of unseen values is the last, which is dropped, so they encode as all zeros.
-        OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True),
-        VectorAssembler(inputCols=vec, outputCol="features"),
+        OneHotEncoder(inputCols=[f"{c}__idx" for c in columns], outputCols=[f"{c}__vec" for c in columns], dropLast=True),
+        *[Interaction(inputCols=pair, outputCol=name) for name, pair in crossed.items()],
+        VectorAssembler(inputCols=[*[f"{c}__vec" for c in singles], *crossed], outputCol="features"),
     ]
 
 
-def encode_features(pairs: DataFrame, singles=BID_SINGLES, crosses=BID_CROSSES) -> tuple[PipelineModel, DataFrame]:
-    """Fit the one-hot layout on ``pairs`` and return it with the encoded rows."""
-    model = Pipeline(stages=encoding_stages(singles, crosses)).fit(pairs)
-    return model, model.transform(pairs)
+def fit_encoding(rows: DataFrame, singles=BID_SINGLES, crosses=BID_CROSSES) -> PipelineModel:
+    """The one-hot layout of the categories in ``rows``."""
+    return Pipeline(stages=encoding_stages(singles, crosses)).fit(rows)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -97,8 +91,12 @@ def _probability() -> F.Column:
 
 
 def _fit_persisted(stages: list, pairs: DataFrame) -> PipelineModel:
-    """Fit ``stages`` on the labelled pairs, spread and persisted once for the vocabulary pass and the solver."""
-    data = spread(pairs.withColumn(BID_LABEL, F.col(BID_LABEL).cast("double"))).persist()
+    """Fit ``stages`` on the labelled pairs, spread and persisted once for the vocabulary pass and the solver.
+
+    A pair table without weights counts each row once.
+    """
+    weight = F.col(PAIR_COUNT).cast("double") if PAIR_COUNT in pairs.columns else F.lit(1.0)
+    data = spread(pairs.withColumns({BID_LABEL: F.col(BID_LABEL).cast("double"), PAIR_COUNT: weight})).persist()
     try:
         return Pipeline(stages=stages).fit(data)
     finally:
@@ -112,16 +110,16 @@ def fit_bid_model(pairs: DataFrame, singles=BID_SINGLES, crosses=BID_CROSSES, re
     Thirty L-BFGS iterations: on held-out projects more iterations fit the
     training quotes closer and rank new ones worse.
     """
-    lr = LogisticRegression(featuresCol="features", labelCol=BID_LABEL, regParam=reg_param, maxIter=max_iter,
-                            standardization=False)
+    lr = LogisticRegression(featuresCol="features", labelCol=BID_LABEL, weightCol=PAIR_COUNT, regParam=reg_param,
+                            maxIter=max_iter, standardization=False)
     return _fit_persisted([*encoding_stages(singles, crosses), lr], pairs)
 
 
 def fit_bid_forest(pairs: DataFrame, singles=BID_SINGLES, crosses=BID_CROSSES, num_trees: int = 100,
                    max_depth: int = 10, seed: int = 42) -> PipelineModel:
     """Random-forest alternative of the bid classifier."""
-    rf = RandomForestClassifier(featuresCol="features", labelCol=BID_LABEL, numTrees=num_trees, maxDepth=max_depth,
-                                seed=seed)
+    rf = RandomForestClassifier(featuresCol="features", labelCol=BID_LABEL, weightCol=PAIR_COUNT,
+                                numTrees=num_trees, maxDepth=max_depth, seed=seed)
     return _fit_persisted([*encoding_stages(singles, crosses), rf], pairs)
 
 

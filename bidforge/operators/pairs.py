@@ -30,6 +30,8 @@ CANDIDATE_COLUMNS = ["post_id_quote", "post_id_project", "post_id_manuf", "agenc
 ACTIVE_COLUMNS = ["post_id_quote", "post_id_project", "post_id_manuf", "is_manuf_bid", "manuf_num_bids",
                   "req_milling", "req_turning", "cnc_milling", "cnc_turning"]
 DEFAULT_THRESHOLD = 4
+#: Number of pairs that a row of ``labelled_scenarios`` stands for.
+PAIR_COUNT = "num_pairs"
 
 
 def quoted_projects(quotes_enriched: DataFrame, projects_enriched: DataFrame) -> DataFrame:
@@ -90,6 +92,28 @@ def project_labels(quoted: DataFrame, manufacturers: DataFrame, threshold: int =
     return _cross(merged, _active(quoted, manufacturers, threshold)).select("post_id_project", "post_id_manuf", "is_manuf_bid")
 
 
+def labelled_scenarios(quoted: DataFrame, manufacturers: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """The active pairs counted per combination of project features, manufacturer and label (``num_pairs``).
+
+    Counts come from the quotes per combination and from the positive pairs;
+    quotes and manufacturers are never paired, so the table stops growing once
+    every combination of features has occurred.
+    """
+    active = _active(quoted, manufacturers, threshold)
+    keys = [*PROJECT_PAIR_COLUMNS, "post_id_manuf"]
+    none = F.lit(0).cast("bigint")
+    demand = quoted.groupBy(*PROJECT_PAIR_COLUMNS).agg(F.count(F.lit(1)).alias("quotes"))
+    every = demand.crossJoin(bounded_broadcast(active.select("post_id_manuf"))).select(*keys, "quotes", none.alias("bids"))
+    bids = quoted.select(*PROJECT_PAIR_COLUMNS, F.explode(F.array_distinct("competing_manufacturers")).alias("post_id_manuf"))
+    bids = bids.groupBy(*keys).agg(F.count(F.lit(1)).alias("bids")).select(*keys, none.alias("quotes"), "bids")
+    counts = every.unionByName(bids).groupBy(*keys).agg(F.sum("quotes").alias("quotes"), F.sum("bids").alias("bids"))
+    labels = F.array(F.struct(F.lit(1).alias("is_manuf_bid"), F.col("bids").alias(PAIR_COUNT)),
+                     F.struct(F.lit(0).alias("is_manuf_bid"), (F.col("quotes") - F.col("bids")).alias(PAIR_COUNT)))
+    # The join drops the bids of manufacturers that are not active.
+    return counts.select(*keys, F.inline(labels)).filter(F.col(PAIR_COUNT) > 0).join(
+        active.select("post_id_manuf", *MANUFACTURER_PAIR_COLUMNS), "post_id_manuf")
+
+
 def active_pairs_full(quoted: DataFrame, manufacturers: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Candidate pairs of manufacturers with at least ``threshold`` bids, with every pair column.
 

@@ -412,26 +412,29 @@ def prediction_summary(spark, root):
 
 # Models --------------------------------------------------------------------
 
-def _training_pairs(spark, root, out):
-    """Active pairs with only the keys, label and feature inputs, written to cut the lineage before fitting."""
-    return materialize(_mp(spark, root).active_pairs_full().select(*ML.training_columns()), f"{out}/training_pairs")
+def _training_rows(spark, root, out):
+    """The weighted training rows, written to cut the lineage before fitting."""
+    return materialize(_mp(spark, root).labelled_scenarios(), f"{out}/training_rows")
+
+
+def _pairs_to_score(spark, root):
+    return _mp(spark, root).active_pairs_full().select(*ML.pair_columns())
 
 
 def encode_features(spark, root):
     """One-hot encoding of the bid features of the active pairs; the fitted layout is saved."""
     out = work_dir(spark, "encode_features")
-    model, encoded = ML.encode_features(_training_pairs(spark, root, out))
-    model.write().overwrite().save(f"{out}/layout")
-    return encoded.select("post_id_quote", "post_id_manuf", "is_manuf_bid", "features")
+    model = ML.fit_encoding(_training_rows(spark, root, out))
+    model.write().save(f"{out}/layout")
+    return model.transform(_pairs_to_score(spark, root)).select("post_id_quote", "post_id_manuf", "is_manuf_bid", "features")
 
 
 def train_bid_model(spark, root):
     """Fit the bid classifier on the active pairs, save it, and score every training pair."""
     out = work_dir(spark, "train_bid_model")
-    training = _training_pairs(spark, root, out)
-    model = ML.fit_bid_model(training)
-    model.write().overwrite().save(f"{out}/model")
-    return ML.score_with(model, training, ["post_id_quote", "post_id_manuf", "is_manuf_bid"])
+    model = ML.fit_bid_model(_training_rows(spark, root, out))
+    model.write().save(f"{out}/model")
+    return ML.score_with(model, _pairs_to_score(spark, root), ["post_id_quote", "post_id_manuf", "is_manuf_bid"])
 
 
 def score_pairs(spark, root, project_ids=None, pairs=None, model_path=None):
@@ -440,26 +443,24 @@ def score_pairs(spark, root, project_ids=None, pairs=None, model_path=None):
     ``pairs`` is a DataFrame of post_id_project and post_id_manuf; without it, all
     active pairs are scored, or those of ``project_ids``.
     """
-    out = work_dir(spark, "score_pairs")
-    training = _training_pairs(spark, root, out)
     if model_path is None:
+        out = work_dir(spark, "score_pairs")
         model_path = f"{out}/model"
-        ML.fit_bid_model(training).write().save(model_path)
-    model = ML.PipelineModel.load(model_path)
-    requests = (training if pairs is None else pairs).select("post_id_project", "post_id_manuf").distinct()
+        ML.fit_bid_model(_training_rows(spark, root, out)).write().save(model_path)
+    rows = _pairs_to_score(spark, root)
     if project_ids is not None:
-        requests = requests.filter(F.col("post_id_project").isin(list(project_ids)))
-    rows = training.join(requests, ["post_id_project", "post_id_manuf"], "left_semi")
-    return ML.score_with(model, rows, ["post_id_quote", "post_id_project", "post_id_manuf"])
+        rows = rows.filter(F.col("post_id_project").isin(list(project_ids)))
+    if pairs is not None:
+        rows = rows.join(pairs, ["post_id_project", "post_id_manuf"], "left_semi")
+    return ML.score_with(ML.PipelineModel.load(model_path), rows, ["post_id_quote", "post_id_project", "post_id_manuf"])
 
 
 def train_bid_forest(spark, root):
     """Random-forest bid classifier (100 trees, depth 10, seed 42), saved, with every training pair scored."""
     out = work_dir(spark, "train_bid_forest")
-    training = _training_pairs(spark, root, out)
-    model = ML.fit_bid_forest(training)
-    model.write().overwrite().save(f"{out}/model")
-    scored = ML.score_with(model, training, ["post_id_quote", "post_id_manuf", "is_manuf_bid"])
+    model = ML.fit_bid_forest(_training_rows(spark, root, out))
+    model.write().save(f"{out}/model")
+    scored = ML.score_with(model, _pairs_to_score(spark, root), ["post_id_quote", "post_id_manuf", "is_manuf_bid"])
     return scored.withColumn("prediction", F.when(F.col("score") >= 0.5, 1).otherwise(0))
 
 
@@ -499,7 +500,7 @@ def rank_for_scenario(spark, root):
     """Rank the trained manufacturers for every distinct scenario observed among projects."""
     mp = _mp(spark, root)
     out = work_dir(spark, "rank_for_scenario")
-    model = ML.fit_bid_model(_training_pairs(spark, root, out))
+    model = ML.fit_bid_model(_training_rows(spark, root, out))
     return ML.rank_for_scenario(model, mp.project_scenarios, mp.active_manufacturers()).select(
         *R.SCENARIO_COLUMNS, "post_id_manuf", "score", "rank")
 
@@ -576,13 +577,13 @@ def model_bundle(spark, root):
     """Save a bundle, reload it, and score the active pairs with both models."""
     mp = _mp(spark, root)
     out = work_dir(spark, "model_bundle")
-    training = _training_pairs(spark, root, out)
-    model = ML.fit_bid_model(training)
+    model = ML.fit_bid_model(_training_rows(spark, root, out))
+    pairs = _pairs_to_score(spark, root)
     keys = ["post_id_quote", "post_id_manuf"]
-    saved = materialize(ML.score_with(model, training, keys), f"{out}/scores_saved")
+    saved = materialize(ML.score_with(model, pairs, keys), f"{out}/scores_saved")
     ML.save_bundle(model, PL.bundle_manufacturers(mp), f"{out}/bundle")
     reloaded_model, _, _ = ML.load_bundle(spark, f"{out}/bundle")
-    again = ML.score_with(reloaded_model, training, keys).withColumnRenamed("score", "score_reloaded")
+    again = ML.score_with(reloaded_model, pairs, keys).withColumnRenamed("score", "score_reloaded")
     return saved.withColumnRenamed("score", "score_saved").join(again, keys)
 
 
@@ -590,7 +591,7 @@ def recommend_for_new_project(spark, root):
     """Build a bundle, then serve rankings for the projects' scenarios from the bundle alone."""
     mp = _mp(spark, root)
     out = work_dir(spark, "recommend_for_new_project")
-    model = ML.fit_bid_model(_training_pairs(spark, root, out))
+    model = ML.fit_bid_model(_training_rows(spark, root, out))
     ML.save_bundle(model, PL.bundle_manufacturers(mp), f"{out}/bundle")
     scenarios = materialize(mp.project_scenarios, f"{out}/scenarios")
     return ML.recommend_for_new_project(spark, f"{out}/bundle", scenarios)

@@ -120,6 +120,10 @@ class Marketplace:
     def active_pairs(self, threshold: int = pairs.DEFAULT_THRESHOLD) -> DataFrame:
         return self.active_pairs_full(threshold).select(*pairs.ACTIVE_COLUMNS)
 
+    def labelled_scenarios(self, threshold: int = pairs.DEFAULT_THRESHOLD) -> DataFrame:
+        """The training rows of the bid models: active pairs counted per project features, manufacturer and label."""
+        return pairs.labelled_scenarios(self.quoted_projects, self.pair_manufacturers, threshold)
+
     def active_manufacturers(self, threshold: int = pairs.DEFAULT_THRESHOLD) -> DataFrame:
         """Distinct manufacturers of the active pairs with their model features and serving columns."""
         counts = pairs.manufacturer_bid_counts(self.quoted_projects, self.pair_manufacturers)

@@ -182,10 +182,9 @@ def train_and_evaluate_bid_model(spark: SparkSession, root: str, out_dir: str, k
     Returns (per-project quality, mean report); the model is saved as a bundle in ``out_dir``.
     """
     mp = Marketplace(spark, root)
-    training = materialize(mp.active_pairs_full().select(*models.training_columns()), f"{out_dir}/training_pairs")
-    model = models.fit_bid_model(training)
+    model = models.fit_bid_model(materialize(mp.labelled_scenarios(), f"{out_dir}/training_rows"))
     models.save_bundle(model, bundle_manufacturers(mp), f"{out_dir}/bundle")
-    scored = models.score_with(model, training, ["post_id_quote", "post_id_project", "post_id_manuf", "is_manuf_bid"])
+    scored = models.score_with(model, mp.active_pairs_full().select(*models.pair_columns()), ["post_id_quote", "post_id_project", "post_id_manuf", "is_manuf_bid"])
     top = ranking.top_k_per_project(ranking.label_score_matrix(scored), k)
     quality = materialize(evaluation.ranking_quality(top, mp.quotes_enriched, k), f"{out_dir}/ranking_quality")
     means, hist = evaluation.ranking_quality_report(quality)

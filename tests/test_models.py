@@ -34,6 +34,23 @@ def test_bid_forest_held_out_auc(pairs):
     assert ML.holdout_auc(pairs, ML.fit_bid_forest) >= 0.70
 
 
+def test_weighted_rows_stand_for_all_pairs(spark, root, pairs):
+    weighted = Marketplace(spark, root).labelled_scenarios().cache()
+    counts = {r.is_manuf_bid: r.n for r in weighted.groupBy("is_manuf_bid").agg(F.sum("num_pairs").alias("n")).collect()}
+    assert counts == {r.is_manuf_bid: r["count"] for r in pairs.groupBy("is_manuf_bid").count().collect()}
+    keys = ["post_id_quote", "post_id_manuf"]
+    full, short = (ML.score_with(ML.fit_bid_model(rows), pairs, keys) for rows in (pairs, weighted))
+    both = full.join(short.withColumnRenamed("score", "again"), keys)
+    assert both.agg(F.max(F.abs(F.col("score") - F.col("again")))).first()[0] < 0.002
+
+
+def test_an_unseen_category_encodes_as_zeros(spark):
+    seen = spark.createDataFrame([("a", "x"), ("b", "y"), (None, "x")], "f string, g string")
+    new = spark.createDataFrame([("c", "x"), (None, "y")], "f string, g string")
+    encoded = ML.fit_encoding(seen, ["f"], [("f", "g")]).transform(new)
+    assert [v.features.numNonzeros() for v in encoded.select("f", "features").orderBy(F.col("f").desc()).collect()] == [0, 2]
+
+
 def test_bid_model_scores_are_probabilities_and_repeatable(spark, root):
     a = jobs.train_bid_model(spark, root)
     b = jobs.train_bid_model(spark, root)
