@@ -116,3 +116,27 @@ def bid_vs_purchase_price(lines: DataFrame, parts: DataFrame, purchase_lines: Da
     ratio = F.when(F.col("purchase_rate_mean") > 0, F.col("bid_unit_price_mean") / F.col("purchase_rate_mean"))
     return out.select("post_id", "name", "currency", "num_priced_bid_lines", "bid_unit_price_mean", "bid_unit_price_min",
                       "bid_unit_price_max", "purchase_rate_mean", ratio.alias("bid_to_purchase_ratio"))
+
+
+def award_options(quotes: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per quote and currency: the cheapest single bid that prices every part, beside the cheapest bid for each part.
+
+    Only lines with a part and a positive finite quantity and price count.  A
+    bid's price for a part sums its lines for it.  ``single_cost`` is NULL
+    where no bid prices all parts; on ties the bid with the lowest id is named.
+    """
+    def counts(c: str) -> F.Column:
+        return (F.col(c) > 0) & (F.col(c) < F.lit(float("inf")))
+
+    priced = lines.filter(F.col("part_id").isNotNull() & counts("quantity") & counts("unit_price")).groupBy(
+        "bid_id", "currency", "part_id").agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("price"))
+    listed = quotes.select(F.col("post_id").alias("post_id_quote"), F.explode(F.array_distinct("bids")).alias("bid_id"))
+    offers = listed.join(priced, "bid_id")
+    group = ["post_id_quote", "currency"]
+    split = offers.groupBy(*group, "part_id").agg(F.min("price").alias("price")).groupBy(*group).agg(
+        F.count(F.lit(1)).alias("num_parts"), F.sum("price").alias("split_cost"))
+    bids = offers.groupBy(*group, "bid_id").agg(F.count(F.lit(1)).alias("parts"), F.sum("price").alias("cost"))
+    whole = F.when(F.col("parts") == F.col("num_parts"), F.struct("cost", "bid_id"))
+    return bids.join(split, group).groupBy(*group, "num_parts", "split_cost").agg(
+        F.count(F.lit(1)).alias("num_bids"), F.min(whole).alias("best")).select(
+        *group, "num_bids", "num_parts", "split_cost", F.col("best.cost").alias("single_cost"), F.col("best.bid_id").alias("single_bid"))

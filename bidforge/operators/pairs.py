@@ -76,7 +76,8 @@ def manufacturer_bid_counts(quoted: DataFrame, manufacturers: DataFrame) -> Data
         F.count(F.lit(1)).alias("manuf_num_bids"))
 
 
-def _active(quoted: DataFrame, manufacturers: DataFrame, threshold: int) -> DataFrame:
+def active_manufacturers(quoted: DataFrame, manufacturers: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """The manufacturers with at least ``threshold`` bids on these quotes, and their number (``manuf_num_bids``)."""
     counts = manufacturer_bid_counts(quoted, manufacturers)
     return manufacturers.join(counts, "post_id_manuf").filter(F.col("manuf_num_bids") >= F.lit(threshold))
 
@@ -89,7 +90,7 @@ def project_labels(quoted: DataFrame, manufacturers: DataFrame, threshold: int =
     """
     merged = quoted.groupBy("post_id_project").agg(
         F.array_distinct(F.flatten(F.collect_list("competing_manufacturers"))).alias("competing_manufacturers"))
-    return _cross(merged, _active(quoted, manufacturers, threshold)).select("post_id_project", "post_id_manuf", "is_manuf_bid")
+    return _cross(merged, active_manufacturers(quoted, manufacturers, threshold)).select("post_id_project", "post_id_manuf", "is_manuf_bid")
 
 
 def labelled_scenarios(quoted: DataFrame, manufacturers: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
@@ -99,7 +100,7 @@ def labelled_scenarios(quoted: DataFrame, manufacturers: DataFrame, threshold: i
     quotes and manufacturers are never paired, so the table stops growing once
     every combination of features has occurred.
     """
-    active = _active(quoted, manufacturers, threshold)
+    active = active_manufacturers(quoted, manufacturers, threshold)
     keys = [*PROJECT_PAIR_COLUMNS, "post_id_manuf"]
     none = F.lit(0).cast("bigint")
     demand = quoted.groupBy(*PROJECT_PAIR_COLUMNS).agg(F.count(F.lit(1)).alias("quotes"))
@@ -120,7 +121,7 @@ def active_pairs_full(quoted: DataFrame, manufacturers: DataFrame, threshold: in
     The threshold is applied to the manufacturer side before the product, so
     inactive manufacturers never enter it.
     """
-    return _cross(quoted, _active(quoted, manufacturers, threshold)).select(*CANDIDATE_COLUMNS, "manuf_num_bids", "competing_manufacturers",
+    return _cross(quoted, active_manufacturers(quoted, manufacturers, threshold)).select(*CANDIDATE_COLUMNS, "manuf_num_bids", "competing_manufacturers",
                                          "manufacturer_name", "manufacture_country", "vendor_status")
 
 

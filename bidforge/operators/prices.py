@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidforge.functions.idlists import parse_id_list
 from bidforge.functions.values import currency_code
+from bidforge.operators.entities import part_quantities
 
 
 def _named_lines(lines: DataFrame) -> DataFrame:
@@ -76,3 +78,33 @@ def purchase_price_trend(orders: DataFrame, part_specs: DataFrame) -> DataFrame:
     return months.withColumn("previous_rate", F.lag("mean_rate").over(earlier)).join(names, "part_id", "left").select(
         "part_id", "currency", "order_Ym", "part_name", "num_lines", "mean_rate", "previous_rate",
         (F.col("mean_rate") / F.nullif("previous_rate", F.lit(0.0))).alias("price_ratio"))
+
+
+def estimate_project_cost(projects: DataFrame, part_specs: DataFrame, parts: DataFrame, features: DataFrame, lines: DataFrame,
+                          currency: str = "USD") -> DataFrame:
+    """Per project: what its listed parts cost in ``currency``, known from purchases or estimated from parts of similar volume.
+
+    A part's known price is the mean rate of the purchase lines that bear its
+    name.  A part without one takes the mean known price of the parts in its
+    volume bucket, if its drawings give a volume.  A part listed twice counts
+    twice; a missing quantity counts as 0.
+    """
+    known = lines.filter((currency_code("currency") == currency.strip().upper()) & (F.trim("memo") != "")).groupBy(
+        F.col("memo").alias("name")).agg(F.avg("rate").alias("known"))
+    buckets = features.filter((F.col("num_werk_results") > 0) & (F.col("max_enclosing_cuboid_volume") > 0)).select(
+        "post_id", F.col("max_enclosing_cuboid_volume_bucketed").alias("bucket"))
+    priced = parts.select("post_id", "name").join(known, "name", "left").join(buckets, "post_id", "left")
+    estimates = priced.filter(F.col("bucket").isNotNull()).groupBy("bucket").agg(F.avg("known").alias("estimated"))
+    prices = priced.join(estimates, "bucket", "left").select(
+        F.col("post_id").alias("part_id"), "known", F.when(F.col("known").isNull(), F.col("estimated")).alias("estimated"))
+    quantities = part_quantities(part_specs).select(F.col("post_id").alias("part_id"), "quantity")
+    listed = projects.select("post_id", F.explode(parse_id_list("parts")).alias("part_id"))
+
+    def cost(price: str) -> F.Column:
+        return F.sum(F.col(price) * F.coalesce("quantity", F.lit(0)))
+
+    totals = listed.join(prices, "part_id", "left").join(quantities, "part_id", "left").groupBy("post_id").agg(
+        F.count(F.lit(1)).alias("num_parts"), F.count("known").alias("num_known"), F.count("estimated").alias("num_estimated"),
+        F.count_if(F.coalesce("known", "estimated").isNull()).alias("num_unpriced"),
+        cost("known").alias("known_cost"), cost("estimated").alias("estimated_cost"))
+    return projects.select("post_id").join(totals, "post_id", "left").na.fill(0, totals.columns[1:])

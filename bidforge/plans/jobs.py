@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bidforge.operators import attributes as A
 from bidforge.operators import audit as U
+from bidforge.operators import backtest as BT
 from bidforge.operators import bidding as B
 from bidforge.operators import drawings as D
 from bidforge.operators import enrich as N
@@ -178,6 +179,12 @@ def bid_lines(spark, root):
     return B.bid_lines(mp.src.postmeta, mp.bids)
 
 
+def award_options(spark, root):
+    """Per quote and currency, the cheapest bid for the whole order beside the cheapest bid for each part."""
+    mp = _mp(spark, root)
+    return B.award_options(mp.quotes, B.bid_lines(mp.src.postmeta, mp.bids))
+
+
 def bid_price_spread(spark, root):
     """Per part named by bid lines and currency: lines, bids, manufacturers and the range and mean of quoted unit prices."""
     return B.bid_price_spread(bid_lines(spark, root))
@@ -282,6 +289,12 @@ def attach_prices(spark, root):
     return _mp(spark, root).priced_parts
 
 
+def estimate_project_cost(spark, root, currency="USD"):
+    """What each project's parts cost in one currency, from purchases or else from parts of similar volume."""
+    mp = _mp(spark, root)
+    return PR.estimate_project_cost(mp.src.project_sheets, mp.src.part_specs, mp.parts, mp.part_features, mp.src.purchase_lines, currency)
+
+
 def drawing_rows(spark, root):
     """Flatten the drawing files; the typed rows and the quarantined files are written, the rows returned."""
     mp = _mp(spark, root)
@@ -464,6 +477,30 @@ def train_bid_forest(spark, root):
     return scored.withColumn("prediction", F.when(F.col("score") >= 0.5, 1).otherwise(0))
 
 
+def backtest_bid_model(spark, root, share=0.8, cutoff=None, k=5):
+    """Hits of the bid model fitted on earlier quotes, per later quote, beside those of a ranking by earlier bids.
+
+    ``cutoff`` is the timestamp that parts them; by default, the date at ``share``
+    of all dated quotes.  The total hits are written beside the result.
+    """
+    mp = _mp(spark, root)
+    out = work_dir(spark, "backtest_bid_model")
+    dates = mp.quotes.select(F.col("post_id").alias("post_id_quote"), "post_date").filter("post_date is not null")
+    quoted = materialize(mp.quoted_projects.join(dates, "post_id_quote"), f"{out}/quotes")
+    at = BT.microseconds("post_date")
+    start = F.lit(BT.value_at_share(quoted.select(at), share)) if cutoff is None else BT.microseconds(F.lit(cutoff).cast("timestamp_ntz"))
+    earlier, later = quoted.filter(at < start), quoted.filter(at >= start)
+    manufacturers = materialize(mp.pair_manufacturers, f"{out}/manufacturers")
+    training = materialize(P.labelled_scenarios(earlier, manufacturers), f"{out}/training_rows")
+    if training.isEmpty():  # no manufacturer has enough earlier bids to be ranked
+        return spark.createDataFrame([], "post_id_quote bigint, num_bidders bigint, hits bigint, popular_hits bigint")
+    model = ML.fit_bid_model(training)
+    model.write().save(f"{out}/model")
+    hits = materialize(BT.backtest(model, later, P.active_manufacturers(earlier, manufacturers), k), f"{out}/hits")
+    hits.agg(F.sum("hits").alias("hits"), F.sum("popular_hits").alias("popular_hits")).write.parquet(f"{out}/total_hits")
+    return hits
+
+
 def train_price_model(spark, root):
     """Price regression on the volume bucket, saved, with predictions for the training parts."""
     out = work_dir(spark, "train_price_model")

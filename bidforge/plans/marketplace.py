@@ -11,7 +11,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bidforge.operators import attributes, drawings, enrich, entities, pairs, prices, ranking
 from bidforge.sources.tables import Sources
@@ -126,8 +125,7 @@ class Marketplace:
 
     def active_manufacturers(self, threshold: int = pairs.DEFAULT_THRESHOLD) -> DataFrame:
         """Distinct manufacturers of the active pairs with their model features and serving columns."""
-        counts = pairs.manufacturer_bid_counts(self.quoted_projects, self.pair_manufacturers)
-        return self.pair_manufacturers.join(counts.filter(F.col("manuf_num_bids") >= threshold), "post_id_manuf")
+        return pairs.active_manufacturers(self.quoted_projects, self.pair_manufacturers, threshold)
 
     def fixed_scored_pairs(self, threshold: int = pairs.DEFAULT_THRESHOLD) -> DataFrame:
         """Active pairs with the deterministic stand-in score."""

@@ -563,6 +563,18 @@ QUOTE_OUTCOME_BY_AGENCY = _with(*ENRICHED_QUOTES) + """SELECT e.agency, coalesce
   FROM enriched_quotes e JOIN quotes q ON q.post_id = e.post_id GROUP BY 1, 2"""
 
 # The jobs whose result these statements state, by job name.
+AWARD_OPTIONS = _with(*QUOTES, *BID_LINES_CTE[1:], """offers AS (SELECT q.post_id AS post_id_quote, l.currency, l.bid_id, l.part_id,
+        sum(l.quantity * l.unit_price) AS price
+    FROM (SELECT post_id, unnest(list_distinct(bids)) AS bid_id FROM quotes) q JOIN bid_lines l USING (bid_id)
+    WHERE l.part_id IS NOT NULL AND l.quantity > 0 AND l.unit_price > 0 AND isfinite(l.quantity) AND isfinite(l.unit_price)
+    GROUP BY ALL)""", """cheapest AS (SELECT post_id_quote, currency, count(*) AS num_parts, sum(price) AS split_cost
+    FROM (SELECT post_id_quote, currency, part_id, min(price) AS price FROM offers GROUP BY ALL) GROUP BY ALL)""",
+    """totals AS (SELECT post_id_quote, currency, bid_id, count(*) AS parts, sum(price) AS cost FROM offers GROUP BY ALL)""") + \
+    """SELECT post_id_quote, currency, count(*) AS num_bids, any_value(num_parts) AS num_parts, any_value(split_cost) AS split_cost,
+    min(cost) FILTER (parts = num_parts) AS single_cost,
+    (arg_min(bid_id, (cost, bid_id)) FILTER (parts = num_parts)) AS single_bid
+    FROM totals JOIN cheapest USING (post_id_quote, currency) GROUP BY post_id_quote, currency"""
+
 REFERENCE_SQL = {
     "current_attributes": CURRENT_ATTRIBUTES,
     "quote_table": QUOTE_TABLE,
@@ -629,4 +641,5 @@ REFERENCE_SQL = {
     "quote_outcome_by_agency": QUOTE_OUTCOME_BY_AGENCY,
     "manufacturer_response_summary": MANUFACTURER_RESPONSE_SUMMARY,
     "bid_vs_purchase_price": BID_VS_PURCHASE_PRICE,
+    "award_options": AWARD_OPTIONS,
 }
