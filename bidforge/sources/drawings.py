@@ -1,30 +1,76 @@
 """Reading drawing-analysis result trees from storage.
 
-A result tree holds small JSON files under ``<name>.pdf-Results/PageP/...``.
-``read_drawing_tree`` turns every JSON file below a root into one
-``(file_path, content)`` row, the same shape as a compacted drawing table.
+A result tree holds small JSON files under ``<name>.pdf-Results/PageP/...``, at
+any depth.  Spark's own file readers pass over names that start with ``_`` or
+``.``, which result folders may have, so the tree is listed and read here, one
+level of folders per Spark job.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Path of each kind of result file, from its result folder on.
+RESULT_FILES = {
+    "page": r"Page[^/]*/TitleBlock\.json",
+    "canvas": r"Page[^/]*/Sheet[^/]*/Canvas[^/]*/External_Dimensions\.json",
+    "measure": r"Page[^/]*/Sheet[^/]*/Canvas[^/]*/Sectional[^/]*/Measure\.json",
+}
+
+
+def open_storage(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder's URI or absolute path, and the folder's path in it."""
+    if uri.startswith("file:"):
+        uri = "/" + uri.removeprefix("file:").lstrip("/")
+    system, path = (fs.LocalFileSystem(), uri) if uri.startswith("/") else fs.FileSystem.from_uri(uri)
+    return system, path.rstrip("/")
+
+
+def list_tree(spark: SparkSession, start: str, work: str) -> DataFrame:
+    """Paths of all files below ``start``, each relative to it with a leading ``/``; levels are written below ``work``."""
+
+    def children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        system, base = open_storage(start)
+        for batch in batches:
+            for folder in batch["path"]:
+                found = system.get_file_info(fs.FileSelector(base + folder))
+                if found:
+                    yield pd.DataFrame({"path": [f"{folder}/{f.base_name}" for f in found],
+                                        "is_folder": [f.type == fs.FileType.Directory for f in found]})
+
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folders, depth = spark.createDataFrame([("",)], "path string"), 0
+    while not folders.isEmpty():
+        level = f"{work}/depth={depth}"
+        folders.repartition(tasks, "path").mapInPandas(children, "path string, is_folder boolean").write.parquet(level)
+        folders, depth = spark.read.parquet(level).filter("is_folder").select("path"), depth + 1
+    return spark.read.parquet(work).filter("not is_folder").select("path")
+
 
-def read_drawing_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every ``*.json`` file at any depth below ``root`` as ``(file_path, content)``.
+def read_drawing_tree(spark: SparkSession, start: str, work: str) -> DataFrame:
+    """Every result file below ``start``: file_path (relative to it), name of its result folder, kind and whole text.
 
-    Storage paths encode a space as ``%20`` but keep ``+``; ``+`` is protected
-    before decoding so names with either survive.
+    Files elsewhere in the tree are not opened.  Listings are written below ``work``.
     """
-    raw = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-           .option("pathGlobFilter", "*.json").text(root))
-    path = F.col("_metadata.file_path")
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    plain = F.regexp_replace(decoded, r"^file:", "")
-    return raw.select(plain.alias("file_path"), F.col("value").alias("content"))
 
+    def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        system, base = open_storage(start)
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                with system.open_input_stream(base + row.file_path, compression=None) as file:
+                    text = file.read().decode("utf-8", "replace")
+                yield pd.DataFrame({"file_path": [row.file_path], "name": [row.name], "kind": [row.kind], "content": [text]})
 
-def write_compacted(df: DataFrame, path: str) -> None:
-    """Compact many small drawing files into Parquet once, for repeated analysis."""
-    df.write.mode("overwrite").parquet(path)
+    path, kind = F.col("path"), F.lit(None).cast("string")
+    for name, pattern in RESULT_FILES.items():
+        kind = F.when(path.rlike(rf"/[^/]*\.pdf-Results/{pattern}\z"), F.lit(name)).otherwise(kind)
+    found = list_tree(spark, start, work).select(path.alias("file_path"), kind.alias("kind")).filter("kind is not null")
+    folder = F.regexp_extract("file_path", rf"/([^/]*)\.pdf-Results/(?:{'|'.join(RESULT_FILES.values())})\z", 1)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return found.select("file_path", folder.alias("name"), "kind").repartition(tasks, "file_path").mapInPandas(
+        contents, "file_path string, name string, kind string, content string")

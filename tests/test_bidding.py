@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from bidforge.operators import bidding as B
+from bidforge.operators.prices import estimate_project_cost
 
 POSTMETA = "meta_id bigint, post_id bigint, meta_key string, meta_value string"
 
@@ -50,3 +51,27 @@ def test_prices_are_compared_within_one_currency(spark):
                                    "memo string, rate double, currency string")
     got = {(r.post_id, r.currency): (r.bid_unit_price_mean, r.purchase_rate_mean, r.bid_to_purchase_ratio) for r in B.bid_vs_purchase_price(lines, parts, bought).collect()}
     assert got == {(501, "USD"): (15.0, 12.0, 1.25), (501, "ILS"): (70.0, None, None), (502, "USD"): (5.0, None, None), (503, ""): (4.0, 2.0, 2.0)}
+
+
+def test_award_options_compare_whole_and_split_orders(spark):
+    quotes = spark.createDataFrame([(1, [11, 12, 12, 13, 99]), (2, [13])], "post_id bigint, bids array<bigint>")
+    lines = spark.createDataFrame([
+        (11, "USD", 501, 2.0, 10.0), (11, "USD", 501, 1.0, 5.0), (11, "USD", 502, 1.0, 30.0),
+        (12, "USD", 501, 2.0, 20.0), (12, "USD", 502, 1.0, 10.0), (12, "USD", 503, 0.0, 10.0), (12, "USD", None, 1.0, 1.0),
+        (13, "EUR", 501, 1.0, 1.0), (13, "EUR", 502, 1.0, float("inf")), (13, "USD", 501, 1.0, 7.0),
+    ], "bid_id bigint, currency string, part_id bigint, quantity double, unit_price double")
+    got = {tuple(r) for r in B.award_options(quotes, lines).collect()}
+    assert got == {(1, "USD", 3, 2, 17.0, 50.0, 12), (1, "EUR", 1, 1, 1.0, 1.0, 13), (2, "EUR", 1, 1, 1.0, 1.0, 13), (2, "USD", 1, 1, 7.0, 7.0, 13)}
+
+
+def test_project_cost_takes_known_then_similar_prices(spark):
+    projects = spark.createDataFrame([(1, "[501,501,502,503,999]"), (2, None)], "post_id bigint, parts string")
+    specs = spark.createDataFrame([(501, "A", "2", None), (502, "B", "3", None), (503, "C", "tbd", None)],
+                                  "post_id bigint, name string, quantity string, machining_process string")
+    parts = spark.createDataFrame([(501, "A"), (502, "B"), (503, " ")], "post_id bigint, name string")
+    features = spark.createDataFrame([(501, 1, 5.0, "4-8"), (502, 2, 6.0, "4-8"), (503, 0, 0.0, "0-1")],
+                                     "post_id bigint, num_werk_results bigint, max_enclosing_cuboid_volume double, max_enclosing_cuboid_volume_bucketed string")
+    bought = spark.createDataFrame([("A", 10.0, " usd"), ("A", 20.0, "USD"), ("A", None, "USD"), ("B", 9.0, "EUR"), (" ", 1.0, "USD")],
+                                   "memo string, rate double, currency string")
+    got = sorted(tuple(r) for r in estimate_project_cost(projects, specs, parts, features, bought).collect())
+    assert got == [(1, 5, 2, 1, 2, 60.0, 45.0), (2, 0, 0, 0, 0, 0.0, 0.0)]
