@@ -9,7 +9,7 @@ of a result tree ``<name>.pdf-Results/PageP/TitleBlock.json``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidforge.functions.bins import SIZE_COUNT_EDGES, VOLUME_EDGES, bin_label
@@ -69,40 +69,45 @@ def quarantined_files(files: DataFrame) -> DataFrame:
     return c.select("file_path", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
+def _measures(doc: F.Column) -> F.Column:
+    """The entries of a measure file as typed structs; NULL if it is not an array."""
+
+    def entry(m: F.Column, position: F.Column) -> F.Column:
+        lower = _get(m, "$.label.size_tolerance.deviation_lower")
+        upper = _get(m, "$.label.size_tolerance.deviation_upper")
+        return F.struct(
+            position.cast("int").alias("Item"),
+            to_double(_get(m, "$.label.size.nominal_size")).alias("nominal_size"),
+            to_double(lower).alias("size_tolerance_deviation_lower"),
+            to_double(upper).alias("size_tolerance_deviation_upper"),
+            (F.trim(upper).try_cast(_EXACT) - F.trim(lower).try_cast(_EXACT)).cast("double").alias("tolerance"))
+
+    return F.transform(_get(doc, "$", "array<variant>"), entry)
+
+
 def drawing_rows(files: DataFrame) -> DataFrame:
-    """Flatten result files into page, canvas and measure rows; children carry their parents' fields."""
-    c = classify_files(files).filter(F.col("result_dir").isNotNull() & F.col("doc").isNotNull())
-    doc = F.col("doc")
-    pages = c.filter(F.col("kind") == "page").select(
-        "name", "result_dir", "Page",
-        *[_get(doc, f"$.material.material_category[{i}]").alias(f"material_categorization_level_{i + 1}")
-          for i in range(3)])
-    sides = [to_double(_get(doc, f"$.enclosing_cuboid.{s}")) for s in ("depth", "height", "width")]
-    canvases = c.filter(F.col("kind") == "canvas").select(
-        "name", "result_dir", "Page", "Sheet", "Canvas", (sides[0] * sides[1] * sides[2]).alias("enclosing_cuboid_volume"))
-    raw_measures = c.filter(F.col("kind") == "measure").select(
-        "name", "result_dir", "Page", "Sheet", "Canvas", "Sectional",
-        F.posexplode(_get(doc, "$", "array<variant>")).alias("Item", "m"))
-    m = F.col("m")
-    lower_txt = _get(m, "$.label.size_tolerance.deviation_lower")
-    upper_txt = _get(m, "$.label.size_tolerance.deviation_upper")
-    lo_exact, up_exact = F.trim(lower_txt).try_cast(_EXACT), F.trim(upper_txt).try_cast(_EXACT)
-    measures = raw_measures.select(
-        "name", "result_dir", "Page", "Sheet", "Canvas", "Sectional", "Item",
-        to_double(_get(m, "$.label.size.nominal_size")).alias("nominal_size"),
-        to_double(lower_txt).alias("size_tolerance_deviation_lower"),
-        to_double(upper_txt).alias("size_tolerance_deviation_upper"),
-        (up_exact - lo_exact).cast("double").alias("tolerance"),
-    )
-    page_keys = ["result_dir", "Page"]
-    canvas_keys = ["result_dir", "Page", "Sheet", "Canvas"]
-    page_fields = pages.drop("name")
-    canvas_rows = canvases.join(page_fields, page_keys, "left").withColumn("row_kind", F.lit("canvas"))
-    measure_rows = (measures.join(canvases.drop("name"), canvas_keys, "left")
-                    .join(page_fields, page_keys, "left").withColumn("row_kind", F.lit("measure")))
-    page_rows = pages.withColumn("row_kind", F.lit("page"))
-    out = page_rows.unionByName(canvas_rows, allowMissingColumns=True).unionByName(measure_rows, allowMissingColumns=True)
-    return out.select(*[F.col(c).cast("int") if c == "Item" else F.col(c) for c in ROW_COLUMNS])
+    """Flatten result files into page, canvas and measure rows; children carry their parents' fields.
+
+    Files are read and parsed once.  Parents' fields reach their children by
+    windows over the few files of a page, before measure files unfold.
+    """
+    c = classify_files(files).filter(F.col("result_dir").isNotNull() & F.col("doc").isNotNull() & F.col("kind").isNotNull())
+    doc, kind = F.col("doc"), F.col("kind")
+    levels = F.struct(*[_get(doc, f"$.material.material_category[{i}]").alias(f"material_categorization_level_{i + 1}")
+                        for i in range(3)])
+    depth, height, width = [to_double(_get(doc, f"$.enclosing_cuboid.{s}")) for s in ("depth", "height", "width")]
+    typed = c.select(
+        "name", "result_dir", kind.alias("row_kind"), "Page", "Sheet", "Canvas", "Sectional",
+        F.when(kind == "page", levels).alias("levels"),
+        F.when(kind == "canvas", depth * height * width).alias("volume"),
+        F.when(kind == "measure", _measures(doc)).alias("measures"))
+    page = Window.partitionBy("result_dir", "Page")
+    canvas = Window.partitionBy("result_dir", "Page", "Sheet", "Canvas")
+    placed = typed.withColumns({"levels": F.max("levels").over(page), "enclosing_cuboid_volume": F.max("volume").over(canvas)})
+    # Page and canvas rows have no entries, but stay as one row each.
+    unfolded = placed.withColumn("m", F.explode(F.when(F.col("row_kind") == "measure", F.col("measures")).otherwise(
+        F.array(F.lit(None)))))
+    return unfolded.select("*", "levels.*", "m.*").select(*ROW_COLUMNS)
 
 
 def drawing_summary(rows: DataFrame) -> DataFrame:
