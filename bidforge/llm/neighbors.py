@@ -6,7 +6,8 @@ until the leaves seen hold ``SEARCH_SHARE`` times the sample, rows in several tr
 counted each time.  Every vector is filed under a
 leaf of each tree; those in a query's leaves are ranked by their exact distance.
 
-Queries pass over the vectors in blocks of bounded size, so neither side is held whole.
+Queries pass over the vectors in blocks of bounded size, each written before the next is
+read, so neither side is held whole, not even by the driver.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ SEARCH_SHARE = 0.8
 #: Leaves with at least this many rows are read, counted likewise, so that small tables are searched well too.
 LEAST_ROWS = 5_000
 QUERY_BLOCK = 2_000
+RESULT = "query_id long, rank int, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -115,9 +117,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, search_share: floa
     folder = work_dir(spark, "nearest")
     clean = materialize(clean, f"{folder}/vectors")
     sizes = clean.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    schema = "query_id long, vec_id long, score double"
     if sizes is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        return spark.createDataFrame([], RESULT)
     clean = clean.where(F.size("embedding") == sizes["n"])
     sample = np.array([r[0] for r in clean.orderBy(F.xxhash64("vec_id"), "vec_id").select("embedding").limit(SAMPLE_ROWS).collect()])
     forest = [grow_tree(sample, i) for i in range(N_TREES)]
@@ -140,17 +141,17 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, search_share: floa
 
     asked = materialize(clean.where(queries).mapInArrow(search, "vec_id long, embedding array<double>, wanted binary"), f"{folder}/queries")
     shape = (-1, len(forest), max(len(t.leaf_rows) for t in forest))
-    n_blocks = max(1, -(-asked.count() // QUERY_BLOCK))
-    found = None
+    n_blocks = -(-asked.count() // QUERY_BLOCK)
+    if not n_blocks:
+        return spark.createDataFrame([], RESULT)
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     for i in range(n_blocks):
         block = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)) == i).toArrow()
         ids = block["vec_id"].to_numpy()
         points = block["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, dims)
-        packed = np.frombuffer(b"".join(block["wanted"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        packed = np.frombuffer(b"".join(block["wanted"].to_pylist()), np.uint8).reshape(len(ids), -(-shape[1] * shape[2] // 8))
 
-        def rank(
-            batches: Iterator[pa.RecordBatch], ids: np.ndarray = ids, points: np.ndarray = points, packed: np.ndarray = packed
-        ) -> Iterator[pa.RecordBatch]:
+        def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             wanted = np.unpackbits(packed, axis=1, count=shape[1] * shape[2]).astype(bool).reshape(shape)
             best = [(np.zeros(0), np.zeros(0, np.int64)) for _ in ids]
             for batch in batches:
@@ -175,7 +176,6 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, search_share: floa
             score, names = (np.concatenate([*(b[i] for b in best), np.zeros(0, kind)]) for i, kind in ((0, float), (1, np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, counts)), pa.array(names), pa.array(score)], ["query_id", "vec_id", "score"])
 
-        part = index.mapInArrow(rank, schema)
-        found = part if found is None else found.unionByName(part)
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        found = index.mapInArrow(rank, "query_id long, vec_id long, score double").withColumn("rank", place)
+        found.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").write.parquet(f"{folder}/nearest/{i}")
+    return spark.read.schema(RESULT).parquet(f"{folder}/nearest/*")

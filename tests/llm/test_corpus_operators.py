@@ -206,7 +206,8 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
-def test_nearest_vectors(spark):
+def test_nearest_vectors(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "QUERY_BLOCK", 4)
     rng = np.random.default_rng(11)
     x = rng.normal(size=(900, 16)).astype(np.float32).astype(float)
     x[100:130] = x[5]  # many copies tie
@@ -226,6 +227,12 @@ def test_nearest_vectors(spark):
     assert [v for v, _ in own[100]] == [5, *range(101, 110)]
 
 
+def test_nearest_vectors_of_few_rows(spark):
+    vectors = spark.createDataFrame([(1, [1.0, 0.0], "x"), (2, [1.0, 3.0], "y"), (2, [1.0, 3.0], "y"), (3, [2.0], None)], "vec_id long, embedding array<double>, rank string")
+    assert neighbors.nearest(vectors, F.col("vec_id") == 100).isEmpty()
+    assert [tuple(r) for r in neighbors.nearest(vectors, F.col("vec_id") == 1).collect()] == [(1, 1, 2, 3.0)]
+
+
 def test_toxicity_learns_pairs_of_terms(spark):
     # Made-up texts: "gronk" is an insult only beside "folk".
     rng = random.Random(12)
