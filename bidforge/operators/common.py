@@ -5,23 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that a job broadcasts to every executor.
-BROADCAST_MAX_ROWS = 200_000
+from bidforge.plans.workspace import materialize, work_dir
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only when it is proven to hold at most ``max_rows`` rows.
+def measured(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared work folder, so that Spark plans its join by the size of the files.
 
-    The check counts at most ``max_rows + 1`` rows of the persisted frame, so
-    the small side is computed once for the check and the broadcast.  Beyond
-    the bound the frame is released and returned unhinted, and Spark plans a
-    shuffle-based join instead.
+    Up to ``spark.sql.autoBroadcastJoinThreshold`` bytes Spark broadcasts the
+    table, beyond it the join stays distributed.  The table is computed once,
+    however many tasks of the join read it.
     """
-    kept = df.persist()
-    if kept.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(kept)
-    kept.unpersist()
-    return df
+    return materialize(df, work_dir(df.sparkSession, "join_side"))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

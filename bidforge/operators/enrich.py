@@ -84,7 +84,7 @@ def project_part_totals(projects: DataFrame, part_specs: DataFrame) -> DataFrame
               .groupBy("project_id").agg(F.sum(F.coalesce("quantity", F.lit(0))).cast("bigint").alias("total")))
     out = projects.join(totals, projects["post_id"] == totals["project_id"], "left").select(
         "post_id",
-        F.coalesce(F.size(F.split("parts", ",")), F.lit(0)).alias("num_distinct_parts"),
+        F.when(F.col("parts").isNull(), 0).otherwise(F.size(F.split("parts", ","))).alias("num_distinct_parts"),
         F.coalesce("total", F.lit(0).cast("bigint")).alias("total_quantity_of_parts"),
     )
     return out.select(

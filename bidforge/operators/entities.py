@@ -15,7 +15,7 @@ from bidforge.functions.calendar import add_calendar_columns
 from bidforge.functions.idlists import parse_id_list
 from bidforge.functions.values import blank_to, to_bigint, to_double, to_int, truncated_int
 from bidforge.operators.attributes import current_attributes, pivot_entities
-from bidforge.operators.common import bounded_broadcast
+from bidforge.operators.common import measured
 
 # Test accounts excluded from the business tables.
 TEST_AGENCIES = (2901, 2902)
@@ -131,7 +131,7 @@ def clean_part_specs(part_specs: DataFrame) -> DataFrame:
     """
     parts = part_quantities(part_specs)
     vocab = part_specs.select(F.col("machining_process").alias("process")).filter(F.col("process").isNotNull()).distinct()
-    return parts.crossJoin(bounded_broadcast(vocab)).select(
+    return parts.crossJoin(measured(vocab)).select(
         "post_id", "name", "quantity", "process",
         F.when(F.col("machining_process") == F.col("process"), 1).otherwise(0).alias("is_process"),
     )

@@ -26,7 +26,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidforge.operators.common import bounded_broadcast
+from bidforge.operators.common import measured
 from bidforge.operators.pairs import BID_CROSSES, PAIR_COUNT
 from bidforge.operators.ranking import SCENARIO_COLUMNS, rank_within
 
@@ -162,7 +162,7 @@ def price_grid(model: PipelineModel, training: DataFrame, features=PRICE_FEATURE
     combos = None
     for f in features:
         values = training.select(f).distinct()
-        combos = values if combos is None else combos.crossJoin(bounded_broadcast(values))
+        combos = values if combos is None else combos.crossJoin(measured(values))
     return predict_price(model, combos, list(features))
 
 
@@ -171,7 +171,7 @@ def rank_for_scenario(model: PipelineModel, scenarios: DataFrame, manufacturers:
     """Score every (scenario, manufacturer) with the bid model and rank manufacturers per scenario."""
     s = scenarios.select(*SCENARIO_COLUMNS).dropDuplicates()
     m = manufacturers.select("post_id_manuf", *MANUFACTURER_FEATURES, *extra)
-    rows = s.crossJoin(bounded_broadcast(m))
+    rows = s.crossJoin(measured(m))
     scored = score_with(model, rows, [*SCENARIO_COLUMNS, "post_id_manuf", *extra])
     return rank_within(scored, SCENARIO_COLUMNS, "score")
 
@@ -199,6 +199,18 @@ def load_bundle(spark: SparkSession, path: str) -> tuple[PipelineModel, DataFram
     return model, manufacturers, spec
 
 
+def score_requests(spark: SparkSession, bundle_path: str, requests: DataFrame) -> DataFrame:
+    """Serving entry: the bid score of each requested project scenario and manufacturer, from the bundle alone.
+
+    ``requests`` holds the scenario columns and post_id_manuf; those of
+    manufacturers that the bundle lacks give no row.
+    """
+    model, manufacturers, _ = load_bundle(spark, bundle_path)
+    asked = requests.select(*SCENARIO_COLUMNS, "post_id_manuf")
+    rows = asked.join(manufacturers.select("post_id_manuf", *MANUFACTURER_FEATURES), "post_id_manuf")
+    return score_with(model, rows, asked.columns)
+
+
 def recommend_for_new_project(spark: SparkSession, bundle_path: str, scenarios: DataFrame) -> DataFrame:
     """Serving entry: rank the bundled manufacturers for new project scenarios, without the source tables."""
     model, manufacturers, _ = load_bundle(spark, bundle_path)

@@ -533,12 +533,18 @@ def price_error(spark, root):
     return errors
 
 
-def rank_for_scenario(spark, root):
-    """Rank the trained manufacturers for every distinct scenario observed among projects."""
+def rank_for_scenario(spark, root, scenarios=None, model_path=None):
+    """Rank the trained manufacturers for ``scenarios``, by default every one observed among projects.
+
+    A saved bid model is used where ``model_path`` names one; otherwise one is trained.
+    """
     mp = _mp(spark, root)
-    out = work_dir(spark, "rank_for_scenario")
-    model = ML.fit_bid_model(_training_rows(spark, root, out))
-    return ML.rank_for_scenario(model, mp.project_scenarios, mp.active_manufacturers()).select(
+    if model_path is None:
+        model = ML.fit_bid_model(_training_rows(spark, root, work_dir(spark, "rank_for_scenario")))
+    else:
+        model = ML.PipelineModel.load(model_path)
+    scenarios = mp.project_scenarios if scenarios is None else scenarios
+    return ML.rank_for_scenario(model, scenarios, mp.active_manufacturers()).select(
         *R.SCENARIO_COLUMNS, "post_id_manuf", "score", "rank")
 
 
@@ -624,14 +630,19 @@ def model_bundle(spark, root):
     return saved.withColumnRenamed("score", "score_saved").join(again, keys)
 
 
-def recommend_for_new_project(spark, root):
-    """Build a bundle, then serve rankings for the projects' scenarios from the bundle alone."""
+def recommend_for_new_project(spark, root, scenarios=None, bundle_path=None):
+    """Serve rankings for ``scenarios`` from a saved bundle alone.
+
+    Without ``bundle_path`` a bundle is built first; without ``scenarios``, those of the projects are ranked.
+    """
     mp = _mp(spark, root)
     out = work_dir(spark, "recommend_for_new_project")
-    model = ML.fit_bid_model(_training_rows(spark, root, out))
-    ML.save_bundle(model, PL.bundle_manufacturers(mp), f"{out}/bundle")
-    scenarios = materialize(mp.project_scenarios, f"{out}/scenarios")
-    return ML.recommend_for_new_project(spark, f"{out}/bundle", scenarios)
+    if bundle_path is None:
+        bundle_path = f"{out}/bundle"
+        ML.save_bundle(ML.fit_bid_model(_training_rows(spark, root, out)), PL.bundle_manufacturers(mp), bundle_path)
+    if scenarios is None:
+        scenarios = materialize(mp.project_scenarios, f"{out}/scenarios")
+    return ML.recommend_for_new_project(spark, bundle_path, scenarios)
 
 
 def train_and_evaluate_bid_model(spark, root):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,8 +65,11 @@ def build_marketplace(spark: SparkSession, root: str, out_dir: str) -> DataFrame
     """Whole batch run: every entity, enrichment, pair table, training set, statistic and check, written out.
 
     Stages read the previous stage's written tables, so lineage stays short
-    and a lost executor recomputes at most one stage.  Returns one row per
-    written table with its row count.
+    and a lost executor recomputes at most one stage.  The product of quotes and
+    manufacturers is written once, as ``candidate_pairs`` with each
+    manufacturer's number of bids; active, capable and relabelled pairs are
+    filters and projections of it.  Returns one row per written table with its
+    row count.
     """
     mp = Marketplace(spark, root)
     written: list[tuple[str, DataFrame]] = []
@@ -106,11 +109,7 @@ def build_marketplace(spark: SparkSession, root: str, out_dir: str) -> DataFrame
     # Pairs.
     mp.quoted_projects = keep("quoted_projects", mp.quoted_projects)
     mp.pair_manufacturers = keep("pair_manufacturers", mp.pair_manufacturers)
-    keep("candidate_pairs", mp.candidate_pairs)
-    for threshold in (1, pairs.DEFAULT_THRESHOLD):
-        active = keep(f"active_pairs_{threshold}", mp.active_pairs_full(threshold))
-        keep(f"filter_capable_pairs_{threshold}", pairs.filter_capable_pairs(active))
-        keep(f"relabel_incapable_pairs_{threshold}", pairs.relabel_incapable_pairs(active))
+    keep("candidate_pairs", pairs.counted_pairs(mp.quoted_projects, mp.pair_manufacturers))
     ac = keep("agency_manufacturer_bids", pairs.agency_manufacturer_bids(mp.quoted_projects, mp.pair_manufacturers))
     keep("top_manufacturers_per_agency", pairs.top_manufacturers_per_agency(ac, 2))
     # Statistics and checks.
@@ -137,10 +136,26 @@ def serving_tables(mp: Marketplace) -> dict[str, DataFrame]:
     }
 
 
-def save_serving_snapshot(tables: dict[str, DataFrame], path: str) -> None:
-    """Write the serving tables, one folder each, replacing earlier contents."""
+def _fingerprint(df: DataFrame) -> list[F.Column]:
+    """Aggregates that are equal for equal rows in any order: the row count and the sum of the row hashes.
+
+    Hashes skip NULLs, so which columns are NULL is hashed as well.
+    """
+    row = F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns])
+    return [F.count(F.lit(1)).alias("rows"), F.sum(row.cast("decimal(20,0)")).alias("hashes")]
+
+
+def save_serving_snapshot(tables: dict[str, DataFrame], path: str) -> dict[str, dict]:
+    """Write the serving tables, one folder each, replacing earlier contents.
+
+    Returns the fingerprint of each table's rows, taken while they were written.
+    """
+    written = {}
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{path}/{name}")
+        seen = Observation()
+        df.observe(seen, *_fingerprint(df)).write.mode("overwrite").parquet(f"{path}/{name}")
+        written[name] = seen.get
+    return written
 
 
 def load_serving_snapshot(spark: SparkSession, path: str, names=SERVING_TABLES) -> dict[str, DataFrame]:
@@ -155,18 +170,13 @@ def _types(df: DataFrame) -> list[tuple[str, str]]:
 
 def serving_snapshot(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Store the serving tables, reload them and check the reloaded rows equal the written ones."""
-    tables = {n: df.persist() for n, df in serving_tables(Marketplace(spark, root)).items()}
-    try:
-        save_serving_snapshot(tables, path)
-        reloaded = load_serving_snapshot(spark, path, list(tables))
-        rows = []
-        for name, df in tables.items():
-            back = reloaded[name]
-            same = (_types(df) == _types(back) and df.exceptAll(back).isEmpty() and back.exceptAll(df).isEmpty())
-            rows.append((name, df.count(), back.count(), bool(same)))
-    finally:
-        for df in tables.values():
-            df.unpersist()
+    tables = serving_tables(Marketplace(spark, root))
+    written = save_serving_snapshot(tables, path)
+    rows = []
+    for name, back in load_serving_snapshot(spark, path, list(tables)).items():
+        found = back.agg(*_fingerprint(back)).first().asDict()
+        same = _types(tables[name]) == _types(back) and found == written[name]
+        rows.append((name, written[name]["rows"], found["rows"], same))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_reloaded bigint, equal boolean")
 
 

@@ -133,6 +133,14 @@ def test_served_ranking_equals_model_ranking(spark, root, tmp_path):
     j = served.alias("s").join(direct.alias("d"), [F.col(f"s.{k}").eqNullSafe(F.col(f"d.{k}")) for k in keys])
     assert j.count() == served.count() == direct.count()
     assert j.filter((F.col("s.rank") != F.col("d.rank")) | (F.abs(F.col("s.score") - F.col("d.score")) > 1e-9)).count() == 0
+    again = jobs.recommend_for_new_project(spark, "no sources needed", scenarios, str(tmp_path / "bundle"))
+    served_rows = sorted(map(tuple, served.collect()), key=repr)
+    assert sorted(map(tuple, again.collect()), key=repr) == served_rows
+
+    # Two requests, one for a manufacturer that the bundle does not know.
+    *scenario, manufacturer, _, _, score, _ = served_rows[0]
+    requests = spark.createDataFrame([(*scenario, manufacturer), (*scenario, -1)], served.select(*SCENARIO, "post_id_manuf").schema)
+    assert [tuple(r) for r in ML.score_requests(spark, str(tmp_path / "bundle"), requests).collect()] == [(*scenario, manufacturer, pytest.approx(score))]
 
 
 def test_trained_ranking_beats_stand_in(spark, root):

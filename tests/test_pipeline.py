@@ -7,13 +7,13 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from bidforge.operators import pairs as P
 from bidforge.operators import ranking as R
 from bidforge.plans import jobs
-from bidforge.plans.marketplace import Marketplace
+from bidforge.plans import pipeline as PL
 from bidforge.sources import exports as X
-
-SOURCES = ("posts", "postmeta", "usermeta", "manufacturer_profiles", "project_sheets", "part_specs", "quote_sheets",
-           "purchase_lines", "drawing_files")
+from bidforge.sources.schemas import SOURCES as SCHEMAS
+from rows import SOURCES, spark_rows
 
 
 @pytest.mark.parametrize("which", ["small_root", "odd_root"])
@@ -26,15 +26,57 @@ def test_load_source_tables_accounts_for_every_row(spark, request, which):
         assert r.rows_read == r.rows_stored + r.rows_rejected
 
 
+def test_loader_quarantines_rows_with_their_reason(spark, tmp_path):
+    """Made-up sources: rows without a key, values that do not fit, broken JSON and a file outside a result folder."""
+    made_up = {
+        "postmeta": (["1", "x", None], "meta_id string, post_id string", lambda v: (v, "12")),
+        "usermeta": (["5", "6"], "umeta_id string, user_id string", lambda v: (v, "7" if v == "5" else "seven")),
+        "drawing_files": ([("/a.pdf-Results/p.json", "{}"), ("/a.pdf-Results/p.json", "{"), ("/a/p.json", "{}"), (None, "{}")],
+                          "file_path string, content string", tuple),
+    }
+    for name, schema in SCHEMAS.items():
+        values, columns, row = made_up.get(name, ([], schema, tuple))
+        spark.createDataFrame([row(v) for v in values], columns).write.parquet(str(tmp_path / f"{name}.parquet"))
+    out = str(tmp_path / "out")
+    counts = {r.table_name: tuple(r)[1:] for r in PL.load_source_tables(spark, str(tmp_path), out).collect()}
+    assert counts == {n: {"postmeta": (3, 1, 2), "usermeta": (2, 1, 1), "drawing_files": (4, 1, 3)}.get(n, (0, 0, 0)) for n in SOURCES}
+    reasons = sorted((r.table_name, r.reason) for r in spark.read.parquet(f"{out}/quarantine/*").collect())
+    assert reasons == [
+        ("drawing_files", "content is not valid JSON"), ("drawing_files", "file_path has no .pdf-Results directory"),
+        ("drawing_files", "file_path is NULL"), ("postmeta", "meta_id does not fit bigint"), ("postmeta", "meta_id is NULL"),
+        ("usermeta", "user_id does not fit bigint")]
+    assert [tuple(r)[:2] for r in spark.read.parquet(f"{out}/tables/postmeta").collect()] == [(1, 12)]
+
+
 def test_serving_snapshot_reloads_equal(spark, small_root):
     rows = jobs.serving_snapshot(spark, small_root).collect()
     assert len(rows) == 5 and all(r.equal and r.rows_written == r.rows_reloaded for r in rows)
 
 
-def test_build_marketplace_writes_tables(spark, small_root):
-    written = {r.table_name: r.rows for r in jobs.build_marketplace(spark, small_root).collect()}
-    for name in ("quote_table", "bid_table", "enrich_projects", "candidate_pairs", "monthly_win_rate"):
-        assert written.get(name, 0) > 0, name
+def test_a_snapshot_fingerprint_tells_rows_apart(spark):
+    """Made-up rows: the order does not count, but repeats and the column of a NULL do."""
+    prints = []
+    for rows in ([(1, None), (2, 3)], [(2, 3), (1, None)], [(None, 1), (2, 3)], [(2, 3), (2, 3)], [(2, 3), (2, 3), (1, None)]):
+        prints.append(tuple(spark.createDataFrame(rows, "a int, b int").transform(lambda d: d.agg(*PL._fingerprint(d))).first()))
+    assert prints[0] == prints[1] and len(set(prints)) == 4
+
+
+def test_build_marketplace_tables_equal_their_jobs(spark, small_root, tmp_path):
+    out = str(tmp_path / "run")
+    written = {r.table_name: r.rows for r in PL.build_marketplace(spark, small_root, out).collect()}
+    tables = {name: spark.read.parquet(f"{out}/{name}") for name in written}
+    assert all(df.count() == written[name] for name, df in tables.items())
+    active = tables["candidate_pairs"].filter("manuf_num_bids >= 4")
+    tables |= {
+        "candidate_pairs": tables["candidate_pairs"].drop("manuf_num_bids"),
+        "active_pairs": active.select(*P.ACTIVE_COLUMNS),
+        "filter_capable_pairs": P.filter_capable_pairs(active),
+        "relabel_incapable_pairs": P.relabel_incapable_pairs(active),
+    }
+    for name in ("quote_table", "enrich_projects", "match_drawings", "monthly_win_rate", "agency_manufacturer_bids",
+                 "candidate_pairs", "active_pairs", "filter_capable_pairs", "relabel_incapable_pairs"):
+        columns, expected = spark_rows(getattr(jobs, name)(spark, small_root))
+        assert expected and spark_rows(tables[name]) == (columns, expected), name
 
 
 def test_rankings_are_comparable_with_themselves_and_differences_show(spark, small_root):
