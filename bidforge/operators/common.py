@@ -18,6 +18,16 @@ def measured(df: DataFrame) -> DataFrame:
     return materialize(df, work_dir(df.sparkSession, "join_side"))
 
 
+def product(df: DataFrame, side: DataFrame) -> DataFrame:
+    """Every row of ``df`` with every row of ``side``.
+
+    Each row of ``df`` grows into as many as ``side`` has, so ``df`` is spread over
+    all shuffle partitions first, however few bytes it holds.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks).crossJoin(measured(side))
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` where NULL equals NULL, keeping one copy of each key column."""
     r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],

@@ -26,7 +26,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidforge.operators.common import measured
+from bidforge.operators.common import measured, product
 from bidforge.operators.pairs import BID_CROSSES, PAIR_COUNT
 from bidforge.operators.ranking import SCENARIO_COLUMNS, rank_within
 
@@ -171,7 +171,7 @@ def rank_for_scenario(model: PipelineModel, scenarios: DataFrame, manufacturers:
     """Score every (scenario, manufacturer) with the bid model and rank manufacturers per scenario."""
     s = scenarios.select(*SCENARIO_COLUMNS).dropDuplicates()
     m = manufacturers.select("post_id_manuf", *MANUFACTURER_FEATURES, *extra)
-    rows = s.crossJoin(measured(m))
+    rows = product(s, m)
     scored = score_with(model, rows, [*SCENARIO_COLUMNS, "post_id_manuf", *extra])
     return rank_within(scored, SCENARIO_COLUMNS, "score")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bidforge.functions.countries import country_iso
 from bidforge.functions.idlists import parse_id_list
-from bidforge.operators.common import measured, null_safe_join
+from bidforge.operators.common import null_safe_join, product
 from bidforge.operators.entities import part_quantities
 
 PROJECT_PAIR_COLUMNS = [
@@ -60,7 +60,7 @@ def positive_pairs(quoted: DataFrame, manufacturers: DataFrame) -> DataFrame:
 
 
 def _cross(quoted: DataFrame, manufacturers: DataFrame) -> DataFrame:
-    pairs = quoted.crossJoin(measured(manufacturers))
+    pairs = product(quoted, manufacturers)
     return pairs.withColumn(
         "is_manuf_bid", F.array_contains("competing_manufacturers", F.col("post_id_manuf")).cast("int"))
 
@@ -115,7 +115,7 @@ def labelled_scenarios(quoted: DataFrame, manufacturers: DataFrame, threshold: i
     keys = [*PROJECT_PAIR_COLUMNS, "post_id_manuf"]
     none = F.lit(0).cast("bigint")
     demand = quoted.groupBy(*PROJECT_PAIR_COLUMNS).agg(F.count(F.lit(1)).alias("quotes"))
-    every = demand.crossJoin(measured(active.select("post_id_manuf"))).select(*keys, "quotes", none.alias("bids"))
+    every = product(demand, active.select("post_id_manuf")).select(*keys, "quotes", none.alias("bids"))
     bids = quoted.select(*PROJECT_PAIR_COLUMNS, F.explode(F.array_distinct("competing_manufacturers")).alias("post_id_manuf"))
     bids = bids.groupBy(*keys).agg(F.count(F.lit(1)).alias("bids")).select(*keys, none.alias("quotes"), "bids")
     counts = every.unionByName(bids).groupBy(*keys).agg(F.sum("quotes").alias("quotes"), F.sum("bids").alias("bids"))
@@ -164,7 +164,7 @@ def agency_manufacturer_bids(quoted: DataFrame, manufacturers: DataFrame) -> Dat
     counts = positive_pairs(quoted, manufacturers).groupBy("agency", "post_id_manuf").agg(
         F.count(F.lit(1)).alias("num_bids"))
     agencies = quoted.select("agency").distinct()
-    grid = agencies.crossJoin(measured(manufacturers.select("post_id_manuf")))
+    grid = product(agencies, manufacturers.select("post_id_manuf"))
     out = null_safe_join(grid, counts, ["agency", "post_id_manuf"], "left")
     return out.select("agency", "post_id_manuf", F.coalesce("num_bids", F.lit(0).cast("bigint")).alias("num_bids"))
 

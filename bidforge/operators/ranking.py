@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidforge.operators.common import measured, null_safe_join
+from bidforge.operators.common import null_safe_join, product
 
 SCENARIO_COLUMNS = [
     "req_milling", "req_turning", "req_sheet_metal", "req_sheet_metal_inserts", "plan", "one_manufacturer",
@@ -102,7 +102,7 @@ def recommendation_grid(scenarios: DataFrame, manufacturers: DataFrame, score=gr
         m = m.filter(~F.col("vendor_status").eqNullSafe("pending_vendor"))
     keyed = scenarios.select(*SCENARIO_COLUMNS).withColumn("c", scenario_code())
     codes = keyed.select("c").distinct()
-    ranked = rank_within(codes.crossJoin(measured(m)).withColumn("predBidProb", score()), ["c"], "predBidProb", k)
+    ranked = rank_within(product(codes, m).withColumn("predBidProb", score()), ["c"], "predBidProb", k)
     return keyed.join(ranked, "c").select(*SCENARIO_COLUMNS, *GRID_RANK_COLUMNS)
 
 
