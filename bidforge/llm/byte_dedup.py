@@ -108,7 +108,7 @@ def phrase_spans(docs: DataFrame, length: int) -> DataFrame:
             doc, version = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             parts = [find_phrases(doc[a:b], version[a:b], own, bounds, length) for a, b, own, bounds in tx.text_slices(batch.column(2))]
             if parts:
-                yield rp.pack(settle_copies(np.concatenate(parts)), np.zeros(0, np.uint32), buckets)
+                yield rp.pack(settle_copies(np.concatenate(parts)), np.zeros(0, np.uint64), buckets)
 
     def answer(records: np.ndarray, _: np.ndarray) -> Iterator[pa.RecordBatch]:
         settled, live = records[records["done"] == 2], records[records["done"] < 2]
@@ -147,16 +147,15 @@ def compare_strings(docs: DataFrame, phrases: DataFrame, length: int) -> DataFra
                 records["doc"], records["version"] = batch.column(0).to_numpy()[a:b][row], batch.column(1).to_numpy()[a:b][row]
                 group, place = rp.expand(end - start)
                 at = (bounds[row] + start)[group] + place
-                out.append((records, (rp.Prefix(BYTE_VALUES[text[: -tx.PADDING]]).of(at, at + length) >> np.uint64(32)).astype(np.uint32)))
+                out.append((records, rp.Prefix(BYTE_VALUES[text[: -tx.PADDING]]).of(at, at + length)))
             if out:
                 yield rp.pack(*(np.concatenate(x) for x in zip(*out, strict=True)), buckets)
 
     def answer(records: np.ndarray, windows: np.ndarray) -> Iterator[pa.RecordBatch]:
         owner, place = rp.expand(records["n"].astype(np.int64))
-        keys = tx.mix(records["name"][owner] + windows.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
         strings = np.zeros(len(owner), np.dtype([("key", "u8"), ("doc", "i8"), ("version", "i4"), ("at", "i8")]))
-        strings["key"], strings["doc"], strings["version"], strings["at"] = keys, records["doc"][owner], records["version"][owner], records["at"][owner] + place
-        strings = np.unique(strings[rp.shared(keys)])  # repeated rows of a table are one place
+        strings["key"], strings["doc"], strings["version"], strings["at"] = windows, records["doc"][owner], records["version"][owner], records["at"][owner] + place
+        strings = np.unique(strings[rp.shared(windows)])  # repeated rows of a table are one place
         strings = strings[rp.shared(strings["key"])]
         if len(strings):
             yield rp.spans(strings, strings["at"], length)

@@ -55,7 +55,7 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pack(records: np.ndarray, windows: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    """One message for each bucket; ``windows`` holds records["n"] numbers for each record in turn."""
+    """One message for each bucket; ``windows`` holds records["n"] 64-bit numbers for each record in turn."""
     bucket = (records["name"] % np.uint64(n_buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     counts = records["n"].astype(np.int64)
@@ -99,12 +99,12 @@ def answer_buckets(messages: DataFrame, dtype: np.dtype, answer: Callable[[np.nd
             for bucket, records, windows in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
                 if bucket != held[0]:
                     if held[1]:
-                        yield from answer(unpack(held[1], dtype), np.frombuffer(b"".join(held[2]), np.uint32))
+                        yield from answer(unpack(held[1], dtype), np.frombuffer(b"".join(held[2]), np.uint64))
                     held = (bucket, [], [])
                 held[1].append(records)
                 held[2].append(windows)
         if held[1]:
-            yield from answer(unpack(held[1], dtype), np.frombuffer(b"".join(held[2]), np.uint32))
+            yield from answer(unpack(held[1], dtype), np.frombuffer(b"".join(held[2]), np.uint64))
 
     return messages.repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(run, schema)
 

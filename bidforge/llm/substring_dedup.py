@@ -116,11 +116,11 @@ def find_symbols(docs: np.ndarray, versions: np.ndarray, text: np.ndarray, bound
     """Records of the symbols of a slice of texts, and the fingerprints of their windows."""
     starts, ends, first = tx.find_words(text, bounds, tx.WHITE_SPACE)
     if not len(starts):
-        return np.zeros(0, SYMBOL), np.zeros(0, np.uint32)
+        return np.zeros(0, SYMBOL), np.zeros(0, np.uint64)
     words = tx.hash_ranges(text, starts, ends)
     windows, low, high = window_symbols(words, first, size)
     if not len(windows):
-        return np.zeros(0, SYMBOL), np.zeros(0, np.uint32)
+        return np.zeros(0, SYMBOL), np.zeros(0, np.uint64)
     prefix = rp.Prefix(words)
     new = np.ones(len(windows), bool)
     new[1:] = (low[1:] != low[:-1]) | (high[1:] != high[:-1]) | (windows[1:] != windows[:-1] + 1)
@@ -130,7 +130,7 @@ def find_symbols(docs: np.ndarray, versions: np.ndarray, text: np.ndarray, bound
     row = np.searchsorted(first, windows[head], "right") - 1
     records["doc"], records["version"], records["at"] = docs[row], versions[row], windows[head] - first[row]
     records["n"] = np.diff(np.append(head, len(windows)))
-    return records, (prefix.of(windows, windows + size) >> np.uint64(32)).astype(np.uint32)
+    return records, prefix.of(windows, windows + size) >> np.uint64(32)
 
 
 def later_windows(records: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

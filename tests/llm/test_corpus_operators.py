@@ -72,6 +72,15 @@ def test_removed_bytes_equal_brute_force(spark):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
 
 
+def test_different_strings_around_a_shared_passage_stay(spark):
+    """Every document holds one passage, shorter than a repeat, between random characters made up for the test."""
+    draw = random.Random(5)
+    passage = draw.randbytes(170).hex()
+    rows = [(i, draw.randbytes(100).hex() + passage + draw.randbytes(100).hex()) for i in range(20_000)]
+    removed = byte_dedup.remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert removed.where("n_removed > 0").count() == 0
+
+
 def simhash_of(text: str | None) -> int:
     words = (text or "").encode().lower().split()
     hashes = [xxhash.xxh64_intdigest(b" ".join(words[i : i + 4]), 42) for i in range(max(1, len(words) - 3))] if words else []
