@@ -8,7 +8,7 @@ symbol.
 
 Every window of ``WINDOW`` words goes by one symbol that forms inside it, of the highest
 round that has any.  Windows can only be equal if their symbols are, so tasks exchange
-symbols, with a short fingerprint of each of their windows to verify the repeat.
+symbols, with a fingerprint of each of their windows to verify the repeat.
 """
 
 from __future__ import annotations
@@ -130,7 +130,7 @@ def find_symbols(docs: np.ndarray, versions: np.ndarray, text: np.ndarray, bound
     row = np.searchsorted(first, windows[head], "right") - 1
     records["doc"], records["version"], records["at"] = docs[row], versions[row], windows[head] - first[row]
     records["n"] = np.diff(np.append(head, len(windows)))
-    return records, prefix.of(windows, windows + size) >> np.uint64(32)
+    return records, prefix.of(windows, windows + size)
 
 
 def later_windows(records: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +141,7 @@ def later_windows(records: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray,
     repeated = repeated[rp.in_order(records[repeated])]
     group, place = rp.expand(counts[repeated])
     owner = repeated[group]
-    keys = tx.mix(records["name"][owner] + windows[offsets[owner] + place].astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+    keys = windows[offsets[owner] + place]
     # The sort keeps the order of documents among equal windows, so the first is the earliest.
     order = np.argsort(keys, kind="stable")
     new = np.ones(len(order), bool)

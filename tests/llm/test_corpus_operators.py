@@ -50,6 +50,15 @@ def test_removed_words_equal_brute_force(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in found} == expected
 
 
+def test_different_windows_around_a_shared_phrase_stay(spark):
+    """Every document holds one phrase, shorter than a repeat, between random words made up for the test."""
+    draw = random.Random(6)
+    phrase = " ".join(f"w{i}" for i in range(12))
+    rows = [(i, f"{draw.randbytes(24).hex(' ', 2)} {phrase} {draw.randbytes(24).hex(' ', 2)}") for i in range(100_000)]
+    removed = substring_dedup.remove_repeats(spark.createDataFrame(rows, DOCS))
+    assert removed.where("n_removed > 0").count() == 0
+
+
 def test_kept_text_keeps_white_space_and_clashing_columns(spark):
     passage = " ".join(f"w{i}" for i in range(25))
     rows = [(1, passage, "a", 7), (2, f"one\n\ntwo {passage}\nthree", "b", 8), (3, None, "c", 9)]
