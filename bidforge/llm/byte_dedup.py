@@ -12,6 +12,8 @@ side, as in a suffix array of the parse:
   exchange, once for each distinct phrase.
 
 Highly repetitive text has few distinct phrases, so the second exchange stays small.
+Where very many phrases share their common bytes, they and their strings are dealt out by
+all they hold, so that no task gets every phrase around one passage.
 """
 
 from __future__ import annotations
@@ -31,10 +33,12 @@ LENGTH = 400
 #: A phrase has at most this many bytes.
 PHRASE = 128
 #: A phrase of ``size`` bytes from ``at``: ``name`` of the common bytes, ``whole`` of all strings that start in it.
-#: ``done`` marks one known to be a repeat.
-PHRASES = np.dtype([("name", "u8"), ("whole", "u8"), ("doc", "i8"), ("version", "i4"), ("at", "u4"), ("size", "u1"), ("done", "u1"), ("n", "u1")])
-#: Strings to compare: the ``n`` that start from ``at``, in phrases that share a ``name``.
-STRINGS = np.dtype([("name", "u8"), ("doc", "i8"), ("version", "i4"), ("at", "u4"), ("n", "u1")])
+#: ``done`` marks one known to be a repeat, ``common`` one whose name very many have.
+PHRASES = np.dtype(
+    [("name", "u8"), ("whole", "u8"), ("doc", "i8"), ("version", "i4"), ("at", "u4"), ("size", "u1"), ("done", "u1"), ("common", "u1"), ("n", "u1")]
+)
+#: Strings to compare: the ``n`` that start from ``at``, in phrases that share a ``name``.  ``done`` marks a single one known to be a repeat.
+STRINGS = np.dtype([("name", "u8"), ("doc", "i8"), ("version", "i4"), ("at", "u4"), ("n", "u1"), ("done", "u1")])
 BYTE_VALUES = tx.mix(np.arange(1, 257, dtype=np.uint64))
 TO_COMPARE = "doc long, version int, start long, end long, name long"
 
@@ -103,21 +107,34 @@ def phrase_spans(docs: DataFrame, length: int) -> DataFrame:
     """Spans of repeated phrases (null ``name``), and phrases whose strings must be compared (with their ``name``)."""
     buckets = rp.n_buckets(docs)
 
+    def find(batch: pa.RecordBatch) -> np.ndarray:
+        doc, version = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        parts = [find_phrases(doc[a:b], version[a:b], own, bounds, length) for a, b, own, bounds in tx.text_slices(batch.column(2))]
+        return settle_copies(np.concatenate([*parts, np.zeros(0, PHRASES)]))
+
+    def live_names(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        records = find(batch)
+        names = records["name"][records["done"] < 2]
+        return names, np.ones(len(names))
+
+    common = rp.count_names(docs, live_names, buckets)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc, version = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            parts = [find_phrases(doc[a:b], version[a:b], own, bounds, length) for a, b, own, bounds in tx.text_slices(batch.column(2))]
-            if parts:
-                yield rp.pack(settle_copies(np.concatenate(parts)), np.zeros(0, np.uint64), buckets)
+            records = find(batch)
+            records["common"] = rp.is_common(records["name"], common)
+            names = np.where(records["common"] == 1, tx.mix(records["name"]) + records["whole"], records["name"])
+            yield rp.pack(records, np.zeros(0, np.uint64), buckets, names)
 
     def answer(records: np.ndarray, _: np.ndarray) -> Iterator[pa.RecordBatch]:
         settled, live = records[records["done"] == 2], records[records["done"] < 2]
-        live = live[rp.shared(live["name"]) | (live["done"] == 1)]
+        live = live[rp.shared(live["name"]) | (live["done"] == 1) | (live["common"] == 1)]
         repeated = repeated_phrases(live) | (live["done"] == 1)
         covered = np.concatenate([settled, live[repeated]])
         # One phrase of each kind stands for it; a name with one kind only has nothing left to compare.
+        # The other kinds of a common name are in other buckets.
         _, kinds = np.unique(tx.mix(live["name"]) + live["whole"], return_index=True)
-        kinds = kinds[rp.shared(live["name"][kinds])]
+        kinds = kinds[rp.shared(live["name"][kinds]) | (live["common"][kinds] == 1)]
         for own, end, names in (
             (covered, covered["size"].astype(np.int64) + length - 1, pa.nulls(len(covered), pa.int64())),
             (live[kinds], live["size"][kinds].astype(np.int64), pa.array(live["name"][kinds].view(np.int64))),
@@ -128,9 +145,36 @@ def phrase_spans(docs: DataFrame, length: int) -> DataFrame:
     return rp.answer_buckets(rp.keyed(docs).mapInArrow(send, rp.MESSAGE), PHRASES, answer, TO_COMPARE)
 
 
+def repeated_strings(records: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(record, place from its start, whether it stands in two places at least) of each string."""
+    owner, place = rp.expand(records["n"].astype(np.int64))
+    own = np.flatnonzero(rp.shared(windows))
+    strings = np.zeros(len(own), np.dtype([("key", "u8"), ("doc", "i8"), ("version", "i4"), ("at", "i8")]))
+    strings["key"], strings["at"] = windows[own], records["at"][owner[own]] + place[own]
+    strings["doc"], strings["version"] = records["doc"][owner[own]], records["version"][owner[own]]
+    places, back = np.unique(strings, return_inverse=True)  # repeated rows of a table are one place
+    repeated = np.zeros(len(owner), bool)
+    repeated[own] = rp.shared(places["key"])[back]
+    return owner, place, repeated
+
+
+def settle_strings(records: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mark single strings that repeat within this batch as done; one of each group stays to stand for them elsewhere."""
+    owner, _, repeated = repeated_strings(records, windows)
+    found = np.flatnonzero(repeated & (records["n"][owner] == 1))
+    records["done"][owner[found]] = 1
+    _, first = np.unique(windows[found], return_index=True)
+    others = np.delete(found, first)
+    settled = owner[others]
+    records["n"][settled] = 0
+    records["name"][settled] = tx.mix(records["doc"][settled].view(np.uint64) + records["at"][settled])
+    return records, np.delete(windows, others)
+
+
 def compare_strings(docs: DataFrame, phrases: DataFrame, length: int) -> DataFrame:
     """Spans of the strings that start in the given phrases and stand more than once."""
     buckets = rp.n_buckets(docs)
+    common = rp.common_names(phrases.select("name", (F.col("end") - F.col("start")).alias("size")), buckets)
     asked = phrases.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "end", "name")).alias("asked"))
     texts = rp.keyed(docs).join(asked.hint("shuffle_hash"), ["doc", "version"])
 
@@ -149,16 +193,16 @@ def compare_strings(docs: DataFrame, phrases: DataFrame, length: int) -> DataFra
                 at = (bounds[row] + start)[group] + place
                 out.append((records, rp.Prefix(BYTE_VALUES[text[: -tx.PADDING]]).of(at, at + length)))
             if out:
-                yield rp.pack(*(np.concatenate(x) for x in zip(*out, strict=True)), buckets)
+                records, windows = (np.concatenate(x) for x in zip(*out, strict=True))
+                yield rp.pack(*settle_strings(*rp.split_common(records, windows, common)), buckets)
 
     def answer(records: np.ndarray, windows: np.ndarray) -> Iterator[pa.RecordBatch]:
-        owner, place = rp.expand(records["n"].astype(np.int64))
-        strings = np.zeros(len(owner), np.dtype([("key", "u8"), ("doc", "i8"), ("version", "i4"), ("at", "i8")]))
-        strings["key"], strings["doc"], strings["version"], strings["at"] = windows, records["doc"][owner], records["version"][owner], records["at"][owner] + place
-        strings = np.unique(strings[rp.shared(windows)])  # repeated rows of a table are one place
-        strings = strings[rp.shared(strings["key"])]
-        if len(strings):
-            yield rp.spans(strings, strings["at"], length)
+        settled = records[(records["n"] == 0) & (records["done"] == 1)]
+        owner, place, repeated = repeated_strings(records, windows)
+        repeated |= records["done"][owner] == 1
+        own = np.concatenate([settled, records[owner[repeated]]])
+        if len(own):
+            yield rp.spans(own, np.concatenate([settled["at"], records["at"][owner[repeated]] + place[repeated]]), length)
 
     return rp.answer_buckets(texts.mapInArrow(send, rp.MESSAGE), STRINGS, answer, rp.SPANS)
 

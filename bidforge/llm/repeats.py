@@ -18,6 +18,10 @@ from bidforge.llm import text as tx
 from bidforge.plans.workspace import materialize, work_dir
 
 BUCKETS_PER_PARTITION = 8
+#: Share of the documents whose names are counted to deal out the work of all.
+COUNTED = 0.1
+#: A name with less than this counted is no load for one task, however small the others are.
+LOAD = 100
 MESSAGE = "bucket int, records binary, windows binary"
 #: A span [start, end) of one document; ``doc`` and ``version`` are its keys.
 SPANS = "doc long, version int, start long, end long"
@@ -54,9 +58,56 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return group, np.arange(len(group)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def pack(records: np.ndarray, windows: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    """One message for each bucket; ``windows`` holds records["n"] 64-bit numbers for each record in turn."""
-    bucket = (records["name"] % np.uint64(n_buckets)).astype(np.int64)
+def common_names(sizes: DataFrame, n_buckets: int) -> np.ndarray:
+    """The names, in order, that hold ``LOAD`` and half a mean bucket's share of all ``size`` at least; at most two for each bucket."""
+    # The row of the total has no name and comes first.
+    totals = sizes.rollup("name").agg(F.sum("size").alias("size")).orderBy(F.desc("size"), F.asc_nulls_first("name")).limit(2 * n_buckets + 1).collect()
+    return np.sort(np.array([r["name"] for r in totals[1:] if r["size"] >= max(LOAD, totals[0]["size"] / (2 * n_buckets))], np.int64).view(np.uint64))
+
+
+def count_names(docs: DataFrame, find: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], n_buckets: int) -> np.ndarray:
+    """``common_names`` of the (names, sizes) that ``find`` gives for each batch of ``keyed`` documents.
+
+    A part of the documents is enough: which names are common decides only where records meet, not what is found.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, sizes = find(batch)
+            own, place = np.unique(names, return_inverse=True)
+            total = np.bincount(place, sizes, len(own)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(total)], ["name", "size"])
+
+    return common_names(keyed(docs.sample(COUNTED, seed=1)).mapInArrow(count, "name long, size long"), n_buckets)
+
+
+def is_common(names: np.ndarray, common: np.ndarray) -> np.ndarray:
+    if not len(common):
+        return np.zeros(len(names), bool)
+    return common[np.minimum(np.searchsorted(common, names), len(common) - 1)] == names
+
+
+def split_common(records: np.ndarray, windows: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Records of common names as one for each window, named by the window.
+
+    Equal windows still meet, while the different ones around a common name spread over all buckets.
+    """
+    counts = records["n"].astype(np.int64)
+    split = is_common(records["name"], common) & (counts > 0)
+    owner, place = expand(np.where(split, counts, 1))
+    out, alone = records[owner], split[owner]
+    out["at"][alone] += place[alone].astype(np.uint32)
+    out["n"][alone] = 1
+    out["name"][alone] = tx.mix(windows[((np.cumsum(counts) - counts)[owner] + place)[alone]])
+    return out, windows
+
+
+def pack(records: np.ndarray, windows: np.ndarray, n_buckets: int, names: np.ndarray | None = None) -> pa.RecordBatch:
+    """One message for each bucket, dealt by the records' names or by ``names``.
+
+    ``windows`` holds records["n"] 64-bit numbers for each record in turn.
+    """
+    bucket = ((records["name"] if names is None else names) % np.uint64(n_buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     counts = records["n"].astype(np.int64)
     if len(windows):

@@ -8,7 +8,8 @@ symbol.
 
 Every window of ``WINDOW`` words goes by one symbol that forms inside it, of the highest
 round that has any.  Windows can only be equal if their symbols are, so tasks exchange
-symbols, with a fingerprint of each of their windows to verify the repeat.
+symbols, with a fingerprint of each of their windows to verify the repeat.  Around a symbol
+that very many documents have, windows go by their own fingerprint instead.
 """
 
 from __future__ import annotations
@@ -159,7 +160,7 @@ def settle_copies(records: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray,
     So of a large group of copies each task sends one, whatever the size of the group.
     """
     owner, _ = later_windows(records, windows)
-    done = np.bincount(owner, minlength=len(records)) == records["n"]
+    done = (records["n"] > 0) & (np.bincount(owner, minlength=len(records)) == records["n"])
     windows = windows[~np.repeat(done, records["n"])]
     records["done"][done], records["n"][done] = records["n"][done], 0
     records["name"][done] = tx.mix(records["doc"][done].view(np.uint64) + records["at"][done])
@@ -170,13 +171,25 @@ def repeated_spans(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """Spans of words whose ``size``-word windows also start earlier in the corpus."""
     buckets = rp.n_buckets(docs)
 
+    def find(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        doc, version = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        parts = [find_symbols(doc[a:b], version[a:b], own, bounds, size) for a, b, own, bounds in tx.text_slices(batch.column(2))]
+        parts.append((np.zeros(0, SYMBOL), np.zeros(0, np.uint64)))
+        return settle_copies(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+
+    def live_names(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        records, _ = find(batch)
+        records = records[records["n"] > 0]
+        return records["name"], records["n"]
+
+    common = rp.count_names(docs, live_names, buckets)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc, version = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            parts = [find_symbols(doc[a:b], version[a:b], own, bounds, size) for a, b, own, bounds in tx.text_slices(batch.column(2))]
-            if parts:
-                records, windows = (np.concatenate(x) for x in zip(*parts, strict=True))
-                yield rp.pack(*settle_copies(records, windows), buckets)
+            records, windows = find(batch)
+            if len(common):
+                records, windows = settle_copies(*rp.split_common(records, windows, common))
+            yield rp.pack(records, windows, buckets)
 
     def answer(records: np.ndarray, windows: np.ndarray) -> Iterator[pa.RecordBatch]:
         known, place = rp.expand(records["done"].astype(np.int64))

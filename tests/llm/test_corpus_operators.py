@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from bidforge.llm import (
-    byte_dedup, chat_format, decontamination, html_text, language_id, mixing, neighbors, simhash, substring_dedup, toxicity,
+    byte_dedup, chat_format, decontamination, html_text, language_id, mixing, neighbors, repeats, simhash, substring_dedup, toxicity,
 )
 
 DOCS = "doc_id long, text string"
@@ -34,7 +34,11 @@ def made_up_docs(seed: int = 1, n: int = 60) -> list[tuple[int | None, str | Non
     return list(enumerate(joined))
 
 
-def test_removed_words_equal_brute_force(spark):
+@pytest.mark.parametrize("all_common", [False, True])
+def test_removed_words_equal_brute_force(spark, monkeypatch, all_common):
+    if all_common:  # every name is dealt out as if very many documents had it
+        for name, value in (("COUNTED", 1.0), ("LOAD", 1), ("BUCKETS_PER_PARTITION", 5000)):
+            monkeypatch.setattr(repeats, name, value)
     rows = made_up_docs()
     seen, expected = set(), {}
     for doc_id, text in rows:
@@ -68,7 +72,11 @@ def test_kept_text_keeps_white_space_and_clashing_columns(spark):
     assert found[1].kept_text == passage and found[3].kept_text is None
 
 
-def test_removed_bytes_equal_brute_force(spark):
+@pytest.mark.parametrize("all_common", [False, True])
+def test_removed_bytes_equal_brute_force(spark, monkeypatch, all_common):
+    if all_common:  # every name is dealt out as if very many documents had it
+        for name, value in (("COUNTED", 1.0), ("LOAD", 1), ("BUCKETS_PER_PARTITION", 5000)):
+            monkeypatch.setattr(repeats, name, value)
     rows = made_up_docs(2)
     raw = {i: (t or "").encode() for i, t in rows}
     counts = Counter(b[k : k + 400] for b in raw.values() for k in range(len(b) - 399))
@@ -90,6 +98,26 @@ def test_different_strings_around_a_shared_passage_stay(spark):
     assert removed.where("n_removed > 0").count() == 0
 
 
+@pytest.mark.parametrize("remove", [substring_dedup.remove_repeats, byte_dedup.remove_repeated_bytes])
+def test_text_around_a_shared_passage_is_spread(spark, monkeypatch, remove):
+    """No bucket gets much of the work, though all documents hold one passage between random words made up for the test."""
+    draw = random.Random(7)
+    n, passage = (15, 12) if remove is substring_dedup.remove_repeats else (50, 68)
+    words = lambda k: draw.randbytes(2 * k).hex(" ", 2)
+    shared = words(passage)
+    docs = spark.createDataFrame([(i, f"{words(n)} {shared} {words(n)}") for i in range(10_000)], DOCS)
+    largest, answer = [], repeats.answer_buckets
+
+    def measured(messages, *rest):
+        sizes = [r[1] for r in messages.groupBy("bucket").agg(F.sum(F.length("records") + F.length("windows"))).collect()]
+        largest.append(max(sizes) / sum(sizes))
+        return answer(messages, *rest)
+
+    monkeypatch.setattr(repeats, "answer_buckets", measured)
+    remove(docs)
+    assert max(largest) < 0.05
+
+
 def simhash_of(text: str | None) -> int:
     words = (text or "").encode().lower().split()
     hashes = [xxhash.xxh64_intdigest(b" ".join(words[i : i + 4]), 42) for i in range(max(1, len(words) - 3))] if words else []
