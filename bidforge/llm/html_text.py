@@ -5,14 +5,14 @@ much of the text.  The node whose children's densities have the largest sum hold
 the article; the smallest density on its path to the body is the threshold that
 parts of the article beside it must reach.
 
-Parts that never belong to an article (menus, adverts, forms, reader comments and
-the like) are known by tag, role or class name and leave the tree first.
+Parts that stand beside an article (menus, adverts, forms, reader comments and the
+like) are known by tag, role or class name and leave the tree first, unless one holds
+most of the page's text: then it is a frame around the article.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -27,15 +27,18 @@ INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split()
 )
 #: Tags that never hold article text.
-NOT_TEXT = frozenset(
-    "head script style noscript template iframe svg canvas object nav header footer aside form button select textarea input dialog menu".split()
-)
-#: Roles, and words in class names and ids, of parts beside an article.
+NOT_TEXT = frozenset("head script style noscript template iframe svg canvas object button select textarea input".split())
+#: Tags, roles, and whole class names and ids (with '-' for '_') of parts beside an article.
+BESIDE_TAGS = frozenset("nav header footer aside form dialog menu".split())
 BESIDE_ROLES = frozenset("navigation banner contentinfo complementary search alert dialog alertdialog form menu".split())
 BESIDE_NAMES = frozenset(
     """ad ads advert adverts advertisement advertising sponsor sponsored promo banner sidebar menu nav navbar navigation breadcrumb
     breadcrumbs header footer masthead comment comments respond disqus cookie cookies consent notice newsletter subscribe share
-    sharing social related recommended popup modal overlay widget pagination""".split()
+    sharing social related recommended popup modal overlay widget pagination ad-banner ad-container ad-slot ad-unit ad-wrapper
+    site-header site-footer page-footer main-menu main-nav main-navigation site-navigation nav-menu nav-links post-navigation
+    left-sidebar right-sidebar sidebar-left sidebar-right widget-area comment-list comment-form comments-area comments-section
+    disqus-thread cookie-banner cookie-bar cookie-consent cookie-notice newsletter-signup newsletter-form share-buttons
+    social-links social-share social-media related-posts related-articles""".split()
 )
 #: A start tag of the value closes an open element of the key.
 CLOSED_BY = {
@@ -48,15 +51,15 @@ WHOLE = frozenset({"html", "body", "article", "main", "#root"})
 class Node:
     """An element with its children (nodes and strings) and the counts that its density needs."""
 
-    __slots__ = ("tag", "parent", "children", "beside", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "children", "left_out", "beside", "chars", "tags", "link_chars", "link_tags", "density")
 
-    def __init__(self, tag: str, parent: Node | None, beside: bool = False) -> None:
-        self.tag, self.parent, self.beside = tag, parent, beside
+    def __init__(self, tag: str, parent: Node | None, left_out: bool = False, beside: bool = False) -> None:
+        self.tag, self.parent, self.left_out, self.beside = tag, parent, left_out, beside
         self.children: list[Node | str] = []
 
 
 class TreeBuilder(HTMLParser):
-    """Builds a tree from markup, however badly closed, leaving out what stands beside an article."""
+    """Builds a tree from markup, however badly closed, leaving out what never is text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -65,8 +68,9 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.close_implied(tag)
-        node = Node(tag, self.at, self.at.beside or is_beside(tag, dict(attrs)))
-        if not node.beside:
+        own = dict(attrs)
+        node = Node(tag, self.at, self.at.left_out or tag in NOT_TEXT or "hidden" in own, is_beside(tag, own))
+        if not node.left_out:
             self.at.children.append(node)
         if tag not in VOID:
             self.at = node
@@ -94,15 +98,15 @@ class TreeBuilder(HTMLParser):
             self.at = node.parent
 
     def handle_data(self, data: str) -> None:
-        if not self.at.beside:
+        if not self.at.left_out:
             self.at.children.append(data)
 
 
 def is_beside(tag: str, attrs: dict[str, str | None]) -> bool:
-    if tag in NOT_TEXT or "hidden" in attrs or (attrs.get("role") or "").lower() in BESIDE_ROLES:
+    if tag in BESIDE_TAGS or (attrs.get("role") or "").lower() in BESIDE_ROLES:
         return True
     names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-    return tag not in WHOLE and not names.isspace() and not BESIDE_NAMES.isdisjoint(re.split(r"[\s_-]+", names.lower()))
+    return tag not in WHOLE and not names.isspace() and not BESIDE_NAMES.isdisjoint(names.lower().replace("_", "-").split())
 
 
 def nodes_below(root: Node) -> list[Node]:
@@ -113,8 +117,8 @@ def nodes_below(root: Node) -> list[Node]:
     return found
 
 
-def measure(nodes: list[Node], body: Node) -> None:
-    """Set every node's density: characters per tag, times a factor that falls with the share of link text."""
+def count(nodes: list[Node]) -> None:
+    """Set every node's characters and tags, and those of links."""
     for node in reversed(nodes):
         below = [c for c in node.children if isinstance(c, Node)]
         node.chars = sum(len(c.strip()) for c in node.children if isinstance(c, str)) + sum(c.chars for c in below)
@@ -122,6 +126,41 @@ def measure(nodes: list[Node], body: Node) -> None:
         is_link = node.tag == "a"
         node.link_chars = node.chars if is_link else sum(c.link_chars for c in below)
         node.link_tags = is_link + sum(c.link_tags for c in below)
+
+
+def above(node: Node) -> Iterator[Node]:
+    """``node`` and all nodes it stands in."""
+    at: Node | None = node
+    while at:
+        yield at
+        at = at.parent
+
+
+def leave_out_beside(root: Node) -> None:
+    """Take parts beside the article out of the tree.
+
+    One that holds most of the text outside links stays, unless an article or main element stands apart from it.
+    """
+    nodes = nodes_below(root)
+    if not any(n.beside for n in nodes):
+        return
+    count(nodes)
+    half = (root.chars - root.link_chars) / 2
+    plain = [root]
+    for node in plain:
+        plain += [c for c in node.children if isinstance(c, Node) and not c.beside]
+    articles = [n for n in plain if n.tag in ("article", "main") and n.chars]
+    for node in nodes:
+        if node.beside and node.chars - node.link_chars > half:
+            around = set(above(node))
+            node.beside = any(a not in around for a in articles)
+    for node in nodes:
+        node.children = [c for c in node.children if isinstance(c, str) or not c.beside]
+
+
+def measure(nodes: list[Node], body: Node) -> None:
+    """Set every node's density: characters per tag, times a factor that falls with the share of link text."""
+    count(nodes)
     link_share = body.link_chars / max(1, body.chars)
     for node in nodes:
         c, t, lc, lt = node.chars, max(1, node.tags), max(1, node.link_chars), max(1, node.link_tags)
@@ -159,6 +198,7 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    leave_out_beside(builder.root)
     nodes = nodes_below(builder.root)
     body = next((n for n in nodes if n.tag == "body"), builder.root)
     nodes = nodes_below(body)

@@ -245,6 +245,9 @@ PAGE = """<html><head><title>t</title><style>p{}</style></head><body class="has-
     [
         (PAGE % "<article><h1>A &amp; B</h1><p><b>One\n two<br>three<p>Four.<script>var t='</p>';</script></article>", "A & B\nOne two three\nFour."),
         (PAGE % "<div><div><p>A long first paragraph of text.</p><p>And a second one.</p><ul><li>x<li>y</ul></div></div>", "A long first paragraph of text.\nAnd a second one.\nx\ny"),
+        *((PAGE % f"<div {own}><p>A long first paragraph of text.</p><p>And a second one.</p></div>", "A long first paragraph of text.\nAnd a second one.")
+          for own in ("class='content has-sidebar'", "class=no-sidebar", "class=elementor-widget-container", "class=widget", "id=header")),
+        (PAGE % "<article><p>Short.</p></article><div class=comments><p>A comment much longer than the article.</p></div>", "Short."),
         (PAGE % "", ""), (None, ""), ("", ""), ("plain &lt;text", "plain <text"), ("<p>", ""),
     ],
 )
