@@ -1,9 +1,9 @@
 """Main text of web pages by composite text density.
 
 Every node of a page's tree gets its characters per tag, lowered where links hold
-much of the text.  The node whose children's densities have the largest sum holds
-the article; the smallest density on its path to the body is the threshold that
-parts of the article beside it must reach.
+much of the text.  The node whose children's densities have the largest sum lies in
+the article.  An article or main element around it is the whole article.  Without one,
+everything beside it may belong to the article, but for what is mostly links.
 
 Parts that stand beside an article (menus, adverts, forms, reader comments and the
 like) are known by tag, role or class name and leave the tree first, unless one holds
@@ -45,6 +45,7 @@ CLOSED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr", "tbody", "tfoot"},
     "th": {"td", "th", "tr", "tbody", "tfoot"}, "option": {"option", "optgroup"},
 }
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 WHOLE = frozenset({"html", "body", "article", "main", "#root"})
 
 
@@ -168,10 +169,10 @@ def measure(nodes: list[Node], body: Node) -> None:
         node.density = c / t * math.log(max(1.0, c / lc * t / lt)) / base if c else 0.0
 
 
-def blocks_of(roots: list[Node]) -> Iterator[str]:
+def blocks_of(root: Node) -> Iterator[str]:
     """Text of each block in page order, white space as single spaces; empty blocks are left out."""
     line: list[str] = []
-    todo: list[Node | str | None] = list(reversed(roots))
+    todo: list[Node | str | None] = [root]
     while todo:
         item = todo.pop()
         if isinstance(item, str):
@@ -191,6 +192,27 @@ def blocks_of(roots: list[Node]) -> Iterator[str]:
         yield joined
 
 
+def is_mostly_links(items: list[Node | str]) -> bool:
+    nodes = [c for c in items if isinstance(c, Node)]
+    chars = sum(n.chars for n in nodes) + sum(len(c.strip()) for c in items if isinstance(c, str))
+    return 2 * sum(n.link_chars for n in nodes) > chars
+
+
+def without_links(node: Node, inner: Node) -> list[Node | str]:
+    """Children of ``node`` without the blocks, and lines of loose text, that are mostly links; ``inner`` and headings stay."""
+    kept: list[Node | str] = []
+    line: list[Node | str] = []
+    for child in node.children:
+        if child is not inner and (isinstance(child, str) or child.tag in INLINE):
+            line.append(child)
+            continue
+        kept += [] if is_mostly_links(line) else line
+        line = []
+        if child is inner or child.tag in HEADINGS or not is_mostly_links([child]):
+            kept.append(child)
+    return kept + ([] if is_mostly_links(line) else line)
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks joined by newlines; empty for null or for a page without text."""
     if not html:
@@ -208,12 +230,10 @@ def main_text(html: str | None) -> str:
     while path[-1] is not body:
         path.append(path[-1].parent)
     article = next((n for n in reversed(path) if n.tag in ("article", "main")), None)
-    if article or best is body:
-        chosen = [article or body]
-    else:
-        threshold = min(n.density for n in path)
-        chosen = [n for n in best.parent.children if n is best or isinstance(n, Node) and n.density >= threshold]
-    return "\n".join(blocks_of(chosen))
+    if not article:
+        for inner, node in zip(path, path[1:], strict=False):
+            node.children = without_links(node, inner)
+    return "\n".join(blocks_of(article or body))
 
 
 def extract_main_text(pages: DataFrame, keep: list[str] | None = None, name: str = "text") -> DataFrame:

@@ -255,6 +255,15 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+def test_main_text_beside_the_densest_part():
+    """A short second section, headings and loose text stay; blocks and lines of links go."""
+    long = "word " * 49 + "end."
+    section = lambda n: "<div>" + f"<p>{long}</p>" * n + "</div>"
+    links = "<a href=/a>Other page</a> | <a href=/b>One more page</a>"
+    page = PAGE % f"{links}<div><h1><a href=/>Title</a></h1>Loose <a href=/c>text</a> here.<div>{section(10)}{section(3)}</div><p>Short.</p><ul><li>{links}</ul></div>"
+    assert html_text.main_text(page).split("\n") == ["Title", "Loose text here.", *[long] * 13, "Short."]
+
+
 def test_nearest_vectors(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "QUERY_BLOCK", 4)
     rng = np.random.default_rng(11)
