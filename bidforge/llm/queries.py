@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidforge.llm import byte_dedup, decontamination, html_text, language_id, mixing, neighbors, simhash, substring_dedup, toxicity
+from bidforge.llm import (
+    byte_dedup, decontamination, html_text, language_id, mixing, neighbors, shingle_join, simhash, source_audit, substring_dedup, toxicity,
+)
 
 TOXIC_FROM = 0.7
 
@@ -80,3 +82,13 @@ def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     """The fingerprint of every document and the group of near-duplicates that it belongs to."""
     groups = simhash.near_duplicate_groups(_table(spark, root, "documents").select("doc_id", "text"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their terms: every pair, and the terms that mark each source."""
+    return source_audit.audit_sources(_table(spark, root, "documents").select("lang", "source", "text"))
+
+
+def similar_document_components(spark: SparkSession, root: str) -> DataFrame:
+    """The number of distinct word shingles of every document, and the group of similar documents that it belongs to."""
+    return shingle_join.similar_documents(_table(spark, root, "documents").select("doc_id", "text"))
