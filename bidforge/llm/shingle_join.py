@@ -218,9 +218,10 @@ def first_pairs(groups: DataFrame, percent: int) -> DataFrame:
     return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), (F.col("n_a") + F.col("n_b")).alias("total")).distinct()
 
 
-def other_pairs(groups: DataFrame, percent: int) -> DataFrame:
+def other_pairs(groups: DataFrame, percent: int, closest: bool) -> DataFrame:
     """Pairs (a, b) of nodes that share an entry but no ``component``, and whose ``sketch`` does not rule out that they are similar.
 
+    With ``closest``, only one pair for each node of a group: the one whose sketches differ least.
     Groups are cut into blocks, and each task compares two blocks, so it holds few rows however large the group.
     """
 
@@ -239,6 +240,8 @@ def other_pairs(groups: DataFrame, percent: int) -> DataFrame:
                 apart = sum(np.bitwise_count(sketch[x, w] ^ sketch[y, w]).astype(np.int64) for w in range(width // 8))
                 total = n[rows[x]] + n[rows[y]]
                 close = may_agree(apart, total, percent) & (component[rows[x]] != component[rows[y]]) & (np.minimum(widths[rows[x]], widths[rows[y]]) == width)
+                if closest:
+                    close &= np.arange(len(right)) == np.where(close, apart, np.iinfo(np.int64).max).argmin(axis=1)[:, None]
                 x, y = np.nonzero(close)
                 a, b = node[rows[left[at + x]]], node[rows[right[y]]]
                 found.append(np.stack([np.minimum(a, b), np.maximum(a, b), total[x, y]]))
@@ -254,8 +257,9 @@ def other_pairs(groups: DataFrame, percent: int) -> DataFrame:
 def find_components(shared: DataFrame, texts: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
     """(node, component) of the nodes that are linked, directly or through others.
 
-    ``shared`` has the groups of nodes that share an entry.  Large ones are first compared with a few of
-    their members, which joins most copies of one text; then what is still apart is compared in full.
+    ``shared`` has the groups of nodes that share an entry.  Members of large ones are first compared with a
+    few of them, then each with the closest one that is still apart from it.  This joins most copies of one
+    text, so that few pairs are left to compare in full.
     """
     of_entry = Window.partitionBy("entry")
     groups = shared.withColumns({"members": F.count("*").over(of_entry), "place": F.row_number().over(of_entry.orderBy(F.xxhash64("node"), "node"))})
@@ -264,11 +268,17 @@ def find_components(shared: DataFrame, texts: DataFrame, size: int, percent: int
     links = materialize(similar_pairs(pairs, texts, sketches, size, percent), f"{folder}/links")
     labels = connected_components(links)
 
-    labelled = groups.where(F.col("members") > SMALL_GROUP).join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = labelled.withColumns({"least": F.min("component").over(of_entry), "most": F.max("component").over(of_entry)}).where("least <> most")
-    left = other_pairs(apart.join(sketches, "node"), percent).join(pairs, ["a", "b"], "left_anti")
-    more = materialize(similar_pairs(materialize(left, f"{folder}/other_pairs"), texts, sketches, size, percent), f"{folder}/other_links")
-    return labels if more.isEmpty() else connected_components(links.union(more))
+    large = groups.where(F.col("members") > SMALL_GROUP)
+    for step, closest in (("closest", True), ("others", False)):
+        labelled = large.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        apart = labelled.withColumns({"least": F.min("component").over(of_entry), "most": F.max("component").over(of_entry)}).where("least <> most")
+        new = materialize(other_pairs(apart.join(sketches, "node"), percent, closest).join(pairs, ["a", "b"], "left_anti"), f"{folder}/pairs_{step}")
+        found = materialize(similar_pairs(new, texts, sketches, size, percent), f"{folder}/links_{step}")
+        pairs = pairs.union(new)
+        if not found.isEmpty():
+            links = links.union(found)
+            labels = connected_components(links)
+    return labels
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
