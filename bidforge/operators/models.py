@@ -18,15 +18,17 @@ from __future__ import annotations
 import json
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Interaction, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    Interaction, OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, TargetEncoder, VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidforge.operators.common import measured, product
+from bidforge.operators.common import measured, null_safe_join, product
 from bidforge.operators.pairs import BID_CROSSES, PAIR_COUNT
 from bidforge.operators.ranking import SCENARIO_COLUMNS, rank_within
 
@@ -123,6 +125,36 @@ def fit_bid_forest(pairs: DataFrame, singles=BID_SINGLES, crosses=BID_CROSSES, n
     return _fit_persisted([*encoding_stages(singles, crosses), rf], pairs)
 
 
+def rate_stages(singles, crosses, smoothing: float) -> list:
+    """Pipeline stages giving each category and cross the smoothed share of its training pairs with a bid, as scaled ``features``.
+
+    One number for each column keeps a network small however many categories there are.
+    An unseen category gets the share of all pairs.
+    """
+    texts = {c: f"coalesce(cast(`{c}` as string), 'None')" for c in _inputs(singles, crosses)}
+    columns = {c: texts[c] for c in singles} | {f"{a}__{b}": f"concat({texts[a]}, '_', {texts[b]})" for a, b in crosses}
+    names = ", ".join(f"concat('{c}=', {text}) AS `{c}__cat`" for c, text in columns.items())
+    return [
+        SQLTransformer(statement=f"SELECT *, {names} FROM __THIS__"),
+        StringIndexer(inputCols=[f"{c}__cat" for c in columns], outputCols=[f"{c}__idx" for c in columns], handleInvalid="keep", stringOrderType="alphabetAsc"),
+        TargetEncoder(inputCols=[f"{c}__idx" for c in columns], outputCols=[f"{c}__rate" for c in columns], labelCol=BID_LABEL, handleInvalid="keep",
+                      targetType="binary", smoothing=smoothing),
+        VectorAssembler(inputCols=[f"{c}__rate" for c in columns], outputCol="rates"),
+        StandardScaler(inputCol="rates", outputCol="features", withMean=True),
+    ]
+
+
+def fit_bid_network(pairs: DataFrame, singles=BID_SINGLES, crosses=BID_CROSSES, hidden: tuple[int, ...] = (8,), max_iter: int = 60,
+                    smoothing: float = 20.0, seed: int = 42) -> PipelineModel:
+    """Feed-forward network with the given ``hidden`` layers over the same features as the linear bid model.
+
+    ``pairs`` has one row per pair, for the network takes no weights.
+    """
+    layers = [len(singles) + len(crosses), *hidden, 2]
+    network = MultilayerPerceptronClassifier(featuresCol="features", labelCol=BID_LABEL, layers=layers, maxIter=max_iter, seed=seed)
+    return _fit_persisted([*rate_stages(singles, crosses, smoothing), network], pairs)
+
+
 def score_with(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
     """Apply a fitted bid pipeline; ``score`` is the probability of a bid."""
     return model.transform(rows).select(*keep, _probability().alias("score"))
@@ -176,6 +208,24 @@ def rank_for_scenario(model: PipelineModel, scenarios: DataFrame, manufacturers:
     return rank_within(scored, SCENARIO_COLUMNS, "score")
 
 
+def recommend_for_scenarios(model: PipelineModel, scenarios: DataFrame, manufacturers: DataFrame, k: int = 10, crosses=BID_CROSSES) -> DataFrame:
+    """The ``k`` manufacturers most likely to bid on each scenario, with ``rank`` and ``predBidProb``.
+
+    For the linear model.  A project feature that it does not cross with the manufacturer moves
+    all manufacturers alike, so they are ranked once for each combination of the other features,
+    and only the best are scored for every scenario.
+    """
+    crossed = {c for pair in crosses for c in pair}
+    deciding = [c for c in SCENARIO_COLUMNS if c in crossed]
+    m = manufacturers.select("post_id_manuf", *MANUFACTURER_FEATURES)
+    others = scenarios.select([c for c in SCENARIO_COLUMNS if c not in crossed]).limit(1)
+    cases = scenarios.select(*deciding).distinct().crossJoin(measured(others))
+    best = rank_within(score_with(model, product(cases, m), [*deciding, "post_id_manuf"]), deciding, "score", k).select(*deciding, "post_id_manuf")
+    rows = null_safe_join(scenarios.select(*SCENARIO_COLUMNS), best, deciding).join(m, "post_id_manuf")
+    scored = score_with(model, rows, [*SCENARIO_COLUMNS, "post_id_manuf"])
+    return rank_within(scored, SCENARIO_COLUMNS, "score").withColumnRenamed("score", "predBidProb")
+
+
 # Bundle layout: one folder with the fitted pipeline, the manufacturer table and the feature spec.
 BUNDLE_MODEL = "model"
 BUNDLE_MANUFACTURERS = "manufacturers"

@@ -104,19 +104,22 @@ def project_labels(quoted: DataFrame, manufacturers: DataFrame, threshold: int =
     return _cross(merged, active_manufacturers(quoted, manufacturers, threshold)).select("post_id_project", "post_id_manuf", "is_manuf_bid")
 
 
-def labelled_scenarios(quoted: DataFrame, manufacturers: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+def labelled_scenarios(quoted: DataFrame, manufacturers: DataFrame, threshold: int = DEFAULT_THRESHOLD, extra: tuple[str, ...] = ()) -> DataFrame:
     """The active pairs counted per combination of project features, manufacturer and label (``num_pairs``).
 
+    Columns of ``quoted`` named in ``extra`` are kept apart like project features.
+
     Counts come from the quotes per combination and from the positive pairs;
     quotes and manufacturers are never paired, so the table stops growing once
     every combination of features has occurred.
     """
     active = active_manufacturers(quoted, manufacturers, threshold)
-    keys = [*PROJECT_PAIR_COLUMNS, "post_id_manuf"]
+    features = [*PROJECT_PAIR_COLUMNS, *extra]
+    keys = [*features, "post_id_manuf"]
     none = F.lit(0).cast("bigint")
-    demand = quoted.groupBy(*PROJECT_PAIR_COLUMNS).agg(F.count(F.lit(1)).alias("quotes"))
+    demand = quoted.groupBy(*features).agg(F.count(F.lit(1)).alias("quotes"))
     every = product(demand, active.select("post_id_manuf")).select(*keys, "quotes", none.alias("bids"))
-    bids = quoted.select(*PROJECT_PAIR_COLUMNS, F.explode(F.array_distinct("competing_manufacturers")).alias("post_id_manuf"))
+    bids = quoted.select(*features, F.explode(F.array_distinct("competing_manufacturers")).alias("post_id_manuf"))
     bids = bids.groupBy(*keys).agg(F.count(F.lit(1)).alias("bids")).select(*keys, none.alias("quotes"), "bids")
     counts = every.unionByName(bids).groupBy(*keys).agg(F.sum("quotes").alias("quotes"), F.sum("bids").alias("bids"))
     labels = F.array(F.struct(F.lit(1).alias("is_manuf_bid"), F.col("bids").alias(PAIR_COUNT)),

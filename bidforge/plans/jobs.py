@@ -21,15 +21,19 @@ from bidforge.operators import enrich as N
 from bidforge.operators import entities as E
 from bidforge.operators import evaluation as V
 from bidforge.operators import metrics as M
+from bidforge.operators import model_choice as MC
 from bidforge.operators import models as ML
 from bidforge.operators import pairs as P
+from bidforge.operators import part_prices as PP
 from bidforge.operators import prices as PR
 from bidforge.operators import ranking as R
+from bidforge.operators import record as RC
 from bidforge.plans import pipeline as PL
 from bidforge.plans.marketplace import Marketplace
 from bidforge.plans.workspace import materialize, work_dir
 from bidforge.sources import exports as X
 from bidforge.sources.schemas import PURCHASE_ORDERS
+from bidforge.streaming import arrivals as AR
 from bidforge.streaming import attributes as S
 
 AUDIT_TABLES = ("posts", "postmeta", "usermeta", "manufacturer_profiles", "project_sheets", "part_specs", "quote_sheets")
@@ -213,6 +217,17 @@ def quote_outcome_by_agency(spark, root):
     return B.quote_outcome_by_agency(mp.quotes, mp.quotes_enriched)
 
 
+def bid_history(spark, root):
+    """For every dated bid, its manufacturer's record up to that moment: bids, wins, days since the last, bids for the same agency."""
+    mp = _mp(spark, root)
+    return RC.bid_history(mp.bids, mp.src.project_sheets)
+
+
+def manufacturer_strength(spark, root):
+    """Per manufacturer: wins and losses against others on the same quotes, and a strength that counts whom it beat."""
+    return RC.manufacturer_strength(materialize(_mp(spark, root).quotes_enriched, work_dir(spark, "manufacturer_strength")))
+
+
 # Statistics ----------------------------------------------------------------
 
 def monthly_win_rate(spark, root):
@@ -477,6 +492,50 @@ def train_bid_forest(spark, root):
     return scored.withColumn("prediction", F.when(F.col("score") >= 0.5, 1).otherwise(0))
 
 
+def train_bid_network(spark, root, hidden=(8,), max_iter=60):
+    """Fit a layered network for the bid label, save it, and score every training pair.
+
+    ``hidden`` gives the widths of its hidden layers, ``max_iter`` the training rounds.  The
+    ROC AUC of network and linear model on held-out projects is written beside the model.
+    """
+    out = work_dir(spark, "train_bid_network")
+    pairs = materialize(_pairs_to_score(spark, root), f"{out}/pairs")
+
+    def fit(rows):
+        return ML.fit_bid_network(rows, hidden=tuple(hidden), max_iter=max_iter)
+
+    fit(pairs).write().save(f"{out}/model")
+    scored = ML.score_with(ML.PipelineModel.load(f"{out}/model"), pairs, ["post_id_quote", "post_id_manuf", "is_manuf_bid"])
+    aucs = [(name, ML.holdout_auc(pairs, how)) for name, how in (("network", fit), ("linear", ML.fit_bid_model))]
+    spark.createDataFrame(aucs, "model string, held_out_auc double").write.parquet(f"{out}/held_out_auc")
+    return scored
+
+
+def choose_bid_model(spark, root, settings=MC.SETTINGS, folds=5):
+    """Compare settings of the bid model by cross-validation over projects; the best is trained on all pairs and saved.
+
+    ``settings`` maps names to arguments of ``fit_bid_model``.  The name of the chosen one is written beside the model.
+    """
+    mp = _mp(spark, root)
+    out = work_dir(spark, "choose_bid_model")
+    quoted = materialize(mp.quoted_projects.withColumn("fold", MC.fold_of("post_id_project", folds)), f"{out}/quotes")
+    manufacturers = materialize(mp.pair_manufacturers, f"{out}/manufacturers")
+    rows = materialize(P.labelled_scenarios(quoted, manufacturers, extra=("fold",)), f"{out}/training_rows")
+    schema = "setting string, fold int, num_projects bigint, num_pairs bigint, auc double, mean_auc double, is_chosen boolean"
+    if rows.isEmpty():
+        return spark.createDataFrame([], schema)
+    results = MC.cross_validate(rows, settings)
+    means = MC.mean_scores(results)
+    chosen = max(settings, key=lambda name: (means[name] is not None, means[name]))
+    ML.fit_bid_model(rows, **settings[chosen]).write().save(f"{out}/model")
+    spark.createDataFrame([(chosen, str(settings[chosen]))], "setting string, arguments string").write.parquet(f"{out}/setting")
+    sizes = quoted.groupBy("fold").agg(F.count_distinct("post_id_project").alias("num_projects")).join(
+        rows.groupBy("fold").agg(F.sum(P.PAIR_COUNT).alias("num_pairs")), "fold")
+    found = spark.createDataFrame([(n, f, auc, means[n], n == chosen) for n, f, auc in results],
+                                  "setting string, fold int, auc double, mean_auc double, is_chosen boolean")
+    return found.join(sizes, "fold").select("setting", "fold", "num_projects", "num_pairs", "auc", "mean_auc", "is_chosen")
+
+
 def backtest_bid_model(spark, root, share=0.8, cutoff=None, k=5):
     """Hits of the bid model fitted on earlier quotes, per later quote, beside those of a ranking by earlier bids.
 
@@ -510,6 +569,24 @@ def train_price_model(spark, root):
     return ML.predict_price(model, training, ["post_id", "max_enclosing_cuboid_volume_bucketed", "rate_mean"])
 
 
+def predict_part_prices(spark, root, features=PP.DRAWING_FEATURES):
+    """Predicted price of every part with a drawing, learned from several drawing features; the model is saved.
+
+    Its error on held-out parts is written beside it, with that of the mean price per volume bucket.
+    """
+    mp = _mp(spark, root)
+    out = work_dir(spark, "predict_part_prices")
+    parts = materialize(PP.parts_with_drawings(mp.parts, mp.part_features, mp.priced_parts), f"{out}/parts")
+    training = parts.filter("is_usable and not is_held_out")
+    if training.isEmpty():
+        raise ValueError("no part has both a purchase price and a drawing to learn from")
+    PP.fit_part_prices(training, features).write().save(f"{out}/model")
+    predicted = ML.predict_price(ML.PipelineModel.load(f"{out}/model"), parts, ["post_id", "rate_mean", "is_held_out", PP.BUCKET])
+    predicted = materialize(predicted.withColumn("pred_price", F.greatest("pred_price", F.lit(0.0))), f"{out}/predicted")
+    PP.held_out_errors(predicted, training).write.parquet(f"{out}/held_out_errors")
+    return predicted.drop(PP.BUCKET)
+
+
 def price_grid(spark, root):
     """Predicted price for every observed feature combination, written as a CSV export."""
     out = work_dir(spark, "price_grid")
@@ -576,6 +653,25 @@ def read_recommendations(spark, root):
     return X.read_recommendations(spark, path)
 
 
+def publish_recommendations(spark, root, k=10, should_filter_out_pending_vendors=False):
+    """Train the bid model and publish its ``k`` best manufacturers for every combination of project features.
+
+    The model bundle and the CSV export are written.
+    """
+    mp = _mp(spark, root)
+    out = work_dir(spark, "publish_recommendations")
+    ML.save_bundle(ML.fit_bid_model(_training_rows(spark, root, out)), PL.bundle_manufacturers(mp), f"{out}/bundle")
+    model, manufacturers, _ = ML.load_bundle(spark, f"{out}/bundle")
+    if should_filter_out_pending_vendors:
+        manufacturers = manufacturers.filter(~F.col("vendor_status").eqNullSafe("pending_vendor"))
+    scenarios = materialize(mp.scenarios, f"{out}/scenarios")
+    details = manufacturers.select("post_id_manuf", "manufacturer_name", "manufacture_country", "vendor_status")
+    grid = ML.recommend_for_scenarios(model, scenarios, manufacturers, k).join(details, "post_id_manuf")
+    grid = materialize(grid.select(*R.SCENARIO_COLUMNS, *R.GRID_RANK_COLUMNS), f"{out}/grid")
+    X.write_recommendations(grid, f"{out}/export")
+    return grid
+
+
 def lookup_recommendations(spark, root, requests=None, countries=None, k=20):
     """Stored rankings of requested scenarios, optionally only manufacturers of given countries."""
     grid = recommendation_grid(spark, root)
@@ -690,6 +786,12 @@ def stream_current_attributes(spark, root):
     return S.stream_current_attributes(spark, f"{root}/postmeta.parquet*", f"{out}/table", f"{out}/checkpoint")
 
 
+def stream_drawing_status(spark, root):
+    """Which drawing result directories are complete, kept by a restartable stream over the result files."""
+    out = work_dir(spark, "stream_drawing_status")
+    return AR.stream_drawing_status(spark, f"{root}/drawing_files.parquet*", f"{out}/files", f"{out}/checkpoint")
+
+
 def upsert_current_attributes(spark, root, n_batches=10):
     """Apply the writes in meta_id-range batches, newest range first, then again, which finds nothing left to apply."""
     out = work_dir(spark, "upsert_current_attributes")

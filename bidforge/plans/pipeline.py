@@ -194,6 +194,8 @@ def train_and_evaluate_bid_model(spark: SparkSession, root: str, out_dir: str, k
     mp = Marketplace(spark, root)
     model = models.fit_bid_model(materialize(mp.labelled_scenarios(), f"{out_dir}/training_rows"))
     models.save_bundle(model, bundle_manufacturers(mp), f"{out_dir}/bundle")
+    # The reloaded model holds what scoring needs and nothing of its training.
+    model, _, _ = models.load_bundle(spark, f"{out_dir}/bundle")
     scored = models.score_with(model, mp.active_pairs_full().select(*models.pair_columns()), ["post_id_quote", "post_id_project", "post_id_manuf", "is_manuf_bid"])
     top = ranking.top_k_per_project(ranking.label_score_matrix(scored), k)
     quality = materialize(evaluation.ranking_quality(top, mp.quotes_enriched, k), f"{out_dir}/ranking_quality")
