@@ -582,7 +582,7 @@ def predict_part_prices(spark, root, features=PP.DRAWING_FEATURES):
         raise ValueError("no part has both a purchase price and a drawing to learn from")
     PP.fit_part_prices(training, features).write().save(f"{out}/model")
     predicted = ML.predict_price(ML.PipelineModel.load(f"{out}/model"), parts, ["post_id", "rate_mean", "is_held_out", PP.BUCKET])
-    predicted = materialize(predicted.withColumn("pred_price", F.greatest("pred_price", F.lit(0.0))), f"{out}/predicted")
+    predicted = materialize(predicted, f"{out}/predicted")
     PP.held_out_errors(predicted, training).write.parquet(f"{out}/held_out_errors")
     return predicted.drop(PP.BUCKET)
 

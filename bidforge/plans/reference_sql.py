@@ -575,6 +575,28 @@ AWARD_OPTIONS = _with(*QUOTES, *BID_LINES_CTE[1:], """offers AS (SELECT q.post_i
     (arg_min(bid_id, (cost, bid_id)) FILTER (parts = num_parts)) AS single_bid
     FROM totals JOIN cheapest USING (post_id_quote, currency) GROUP BY post_id_quote, currency"""
 
+BID_HISTORY = _with(LATEST, *BIDS, f"""own AS (SELECT b.post_id, b.manufacturer, b.post_date, b.is_chosen, {_int_text('s.agency')} AS agency
+    FROM bids b LEFT JOIN project_sheets s ON s.post_id = b.project WHERE b.manufacturer IS NOT NULL AND b.post_date IS NOT NULL)""") + """
+    SELECT a.post_id, a.manufacturer AS post_id_manuf, count(e.post_id) AS num_earlier, coalesce(sum(e.is_chosen), 0)::BIGINT AS num_earlier_won,
+        100.0 * sum(e.is_chosen) / nullif(count(e.post_id), 0) AS success_rate,
+        floor((epoch_us(a.post_date) - max(epoch_us(e.post_date))) / 86400000000)::BIGINT AS days_since_last,
+        count(*) FILTER (WHERE e.agency = a.agency) AS num_earlier_agency
+    FROM own a LEFT JOIN own e ON e.manufacturer = a.manufacturer AND e.post_date < a.post_date
+    GROUP BY a.post_id, a.manufacturer, a.post_date"""
+
+STREAM_DRAWING_STATUS = """WITH paths AS (
+        SELECT regexp_extract(file_path, '^(.*[.]pdf-Results)/', 1) AS result_dir, regexp_extract(file_path, '^.*[.]pdf-Results/(.*)$', 1) AS rest, content
+        FROM drawing_files),
+    files AS (
+        SELECT result_dir, rest, regexp_extract(rest, '^(Page[^/]*)/', 1) AS page, nullif(regexp_extract(rest, '^(Page[^/]*/Sheet[^/]*/Canvas[^/]*)/', 1), '') AS canvas,
+            json_valid(content) AS valid FROM paths
+        WHERE regexp_full_match(rest, 'Page[^/]*/(TitleBlock[.]json|Sheet[^/]*/Canvas[^/]*/(External_Dimensions|Sectional[^/]*/Measure)[.]json)')),
+    counts AS (
+        SELECT result_dir, count(*) AS num_files, count(DISTINCT page) AS num_pages, count(DISTINCT canvas) AS num_canvases,
+            count(DISTINCT page) + count(DISTINCT canvas) - count(*) FILTER (WHERE rest NOT LIKE '%/Measure.json') AS num_missing,
+            count(*) FILTER (WHERE NOT valid) AS num_unreadable FROM files GROUP BY result_dir)
+    SELECT *, num_missing = 0 AND num_unreadable = 0 AS is_complete FROM counts"""
+
 REFERENCE_SQL = {
     "current_attributes": CURRENT_ATTRIBUTES,
     "quote_table": QUOTE_TABLE,
@@ -642,4 +664,6 @@ REFERENCE_SQL = {
     "manufacturer_response_summary": MANUFACTURER_RESPONSE_SUMMARY,
     "bid_vs_purchase_price": BID_VS_PURCHASE_PRICE,
     "award_options": AWARD_OPTIONS,
+    "bid_history": BID_HISTORY,
+    "stream_drawing_status": STREAM_DRAWING_STATUS,
 }
