@@ -74,7 +74,7 @@ def manufacturer_strength(quotes_enriched: DataFrame) -> DataFrame:
     size = len(ids.labels)
 
     @F.udf(VectorUDT())
-    def sides(winner: int, loser: int | None) -> SparseVector:
+    def sides(winner, loser):
         return SparseVector(size, {winner: 1.0} if loser is None else {winner: 1.0, loser: -1.0})
 
     w, lo = (numbered.select(F.col("m").alias(side), F.col("at").alias(f"{side}_at")) for side in ("winner", "loser"))
