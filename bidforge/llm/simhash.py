@@ -159,6 +159,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def group_prints(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(key, simhash, first) of all rows (key, simhash): the smallest key reachable over links of similar fingerprints."""
+    distinct = prints.groupBy("simhash").agg(F.min("key").alias("first"))
+    components = connected_components(near_links(distinct, max_bits)).withColumnRenamed("node", "simhash")
+    rooted = distinct.join(components, "simhash", "left").withColumn("root", F.coalesce("component", "simhash"))
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    return prints.join(rooted.select("simhash", "root").join(smallest, "root"), "simhash").select("key", "simhash", "first")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, simhash, component_id) of every document.
 
@@ -167,19 +176,27 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     and link like any other.  Repeated rows stay repeated; a null doc_id is never a component's
     id unless its component has no other.  An empty table gives an empty one.
     """
-    prints = materialize(add_fingerprints(docs.select("doc_id", "text"), ["doc_id"], shingle_words), work_dir(docs.sparkSession, "near_duplicates"))
-    distinct = prints.groupBy("simhash").agg(F.min("doc_id").alias("first"))
-    components = connected_components(near_links(distinct, max_bits)).withColumnRenamed("node", "simhash")
-    rooted = distinct.join(components, "simhash", "left").withColumn("root", F.coalesce("component", "simhash"))
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(rooted.select("simhash", "root").join(smallest, "root"), "simhash").select("doc_id", "simhash", "component_id")
+    prints = add_fingerprints(docs.select(F.col("doc_id").alias("key"), "text"), ["key"], shingle_words)
+    groups = group_prints(materialize(prints, work_dir(docs.sparkSession, "near_duplicates")), max_bits)
+    return groups.select(F.col("key").alias("doc_id"), "simhash", F.col("first").alias("component_id"))
 
 
 def remove_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest doc_id.
 
-    Rows that share a doc_id stay or go together; rows without a doc_id stay.
+    Documents are told apart by doc_id and text, so different texts under one doc_id, or without
+    one, stay or go on their own.  Of rows that repeat both, one stays.  Texts without words, null
+    ones included, are one group.  An empty table gives an empty one.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    folder = work_dir(docs.sparkSession, "remove_near_duplicates")
+    # A missing doc_id comes last, so that it stays only where its group has no other.
+    key = {"__doc": F.coalesce("doc_id", F.lit(2**63 - 1)), "__version": F.coalesce(F.xxhash64("text"), F.lit(0))}
+    own = docs.withColumns(key)
+    prints = add_fingerprints(own.select(F.struct(*key).alias("key"), "text"), ["key"], shingle_words)
+    groups = group_prints(materialize(prints, f"{folder}/prints"), max_bits)
+    chosen = materialize(groups.where(F.col("key") == F.col("first")).groupBy("key").agg(F.count("*").alias("__rows")).select("key.*", "__rows"), f"{folder}/chosen")
+    kept = own.join(chosen, list(key))
+    if chosen.where("__rows > 1").isEmpty():
+        return kept.select(docs.columns)
+    repeated = kept.where("__rows > 1").dropDuplicates(list(key))
+    return kept.where("__rows = 1").union(repeated).select(docs.columns)
