@@ -24,7 +24,7 @@ def bid_lines(postmeta: DataFrame, bids: DataFrame) -> DataFrame:
     latest = current_attributes(postmeta.filter(F.col("meta_key").rlike(BID_LINE_KEY)))
     keyed = latest.select(
         "post_id",
-        F.regexp_extract("meta_key", BID_LINE_KEY, 1).cast("int").alias("line"),
+        F.regexp_extract("meta_key", BID_LINE_KEY, 1).try_cast("bigint").alias("line"),
         F.regexp_extract("meta_key", BID_LINE_KEY, 2).alias("field"),
         "meta_value",
     )

@@ -16,13 +16,14 @@ def test_bid_lines_take_latest_values_and_skip_hidden_keys(spark):
         (1, 11, "bid_parts_0_part", "501"), (2, 11, "bid_parts_0_unit_price", "3.5"), (3, 11, "bid_parts_0_won", "1"),
         (4, 11, "bid_parts_1_part", " 502 "), (5, 11, "bid_parts_1_qty", "1,000"), (6, 11, "_bid_parts_0_part", "field_x"),
         (9, 11, "bid_parts_0_unit_price", "4.0"), (7, 12, "bid_parts_0_part", "501"), (8, 12, "bid_parts_0_unit_price", "tbd"),
-        (10, 99, "bid_parts_0_part", "501"),
+        (10, 99, "bid_parts_0_part", "501"), (11, 12, "bid_parts_20240105123_part", "503"),
     ], POSTMETA)
     bids = spark.createDataFrame([(11, 7, " usd"), (12, None, None)], "post_id bigint, manufacturer bigint, currency string")
     got = sorted(tuple(r) for r in B.bid_lines(writes, bids).collect())
-    assert got == [(11, 7, 0, 501, None, 4.0, 1, "USD"), (11, 7, 1, 502, None, None, 0, "USD"), (12, None, 0, 501, None, None, 0, "")]
+    assert got == [(11, 7, 0, 501, None, 4.0, 1, "USD"), (11, 7, 1, 502, None, None, 0, "USD"), (12, None, 0, 501, None, None, 0, ""),
+                   (12, None, 20240105123, 503, None, None, 0, "")]
     spread = B.bid_price_spread(B.bid_lines(writes, bids)).collect()
-    assert sorted((r.part_id, r.currency) for r in spread) == [(501, ""), (501, "USD"), (502, "USD")]
+    assert sorted((r.part_id, r.currency) for r in spread) == [(501, ""), (501, "USD"), (502, "USD"), (503, "")]
     by_part = {r.part_id: r for r in spread if r.currency}
     assert (by_part[501].num_bid_lines, by_part[501].num_bids, by_part[501].num_manufacturers) == (1, 1, 1)
     assert by_part[501].unit_price_min == by_part[501].unit_price_max == 4.0
