@@ -28,6 +28,7 @@ from bidforge.operators import part_prices as PP
 from bidforge.operators import prices as PR
 from bidforge.operators import ranking as R
 from bidforge.operators import record as RC
+from bidforge.operators import search_index as SI
 from bidforge.plans import pipeline as PL
 from bidforge.plans.marketplace import Marketplace
 from bidforge.plans.workspace import materialize, work_dir
@@ -754,21 +755,45 @@ def _audit_tables(spark, root, names=AUDIT_TABLES) -> dict[str, DataFrame]:
     return {n: src.table(n) for n in names}
 
 
+ID_TABLES = tuple(U.ID_COLUMNS)
+
+
+def _first_quote(tables) -> int | None:
+    return tables["quote_sheets"].agg(F.min("post_id")).first()[0]
+
+
+def _first_part_name(tables) -> str:
+    return tables["part_specs"].filter(F.length("name") > 0).orderBy("post_id").select("name").first()[0]
+
+
 def find_entity(spark, root, entity_id=None):
     """Every place an id occurs: id columns by equality, text ids by trimmed text, id lists by membership."""
-    tables = _audit_tables(spark, root, ("posts", "postmeta", "project_sheets", "part_specs",
-                                         "manufacturer_profiles", "quote_sheets"))
-    if entity_id is None:
-        entity_id = tables["quote_sheets"].agg(F.min("post_id")).first()[0]
-    return U.find_entity(tables, entity_id)
+    tables = _audit_tables(spark, root, ID_TABLES)
+    return U.find_entity(tables, _first_quote(tables) if entity_id is None else entity_id)
 
 
 def find_text(spark, root, needle=None):
     """Case-sensitive literal substring search over every column of the source tables."""
     tables = _audit_tables(spark, root)
-    if needle is None:
-        needle = tables["part_specs"].filter(F.length("name") > 0).orderBy("post_id").select("name").first()[0]
-    return U.find_text(tables, needle)
+    return U.find_text(tables, _first_part_name(tables) if needle is None else needle)
+
+
+def find_entity_in_index(spark, root, entity_id=None, index=None):
+    """As ``find_entity``, from the stored index at ``index``; without one, it is written first."""
+    tables = _audit_tables(spark, root, ID_TABLES)
+    if index is None:
+        index = f"{work_dir(spark, 'id_index')}/ids"
+        SI.write_id_index(tables, index)
+    return SI.find_entity(spark, index, _first_quote(tables) if entity_id is None else entity_id)
+
+
+def find_text_in_index(spark, root, needle=None, index=None):
+    """As ``find_text``, from the stored index at ``index``; without one, it is written first."""
+    tables = _audit_tables(spark, root)
+    if index is None:
+        index = work_dir(spark, "text_index")
+        SI.write_text_index(tables, index)
+    return SI.find_text(spark, index, _first_part_name(tables) if needle is None else needle)
 
 
 def reconcile_projects(spark, root):

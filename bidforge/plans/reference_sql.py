@@ -655,6 +655,7 @@ REFERENCE_SQL = {
     "scenario_domains": SCENARIO_DOMAINS,
     "reconcile_projects": RECONCILE_PROJECTS,
     "find_entity": FIND_ENTITY,
+    "find_entity_in_index": FIND_ENTITY,
     "stream_current_attributes": CURRENT_ATTRIBUTES,
     "upsert_current_attributes": CURRENT_ATTRIBUTES,
     "bid_lines": BID_LINES,
