@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 import re
 from collections import Counter
 
@@ -264,6 +265,43 @@ def test_main_text_beside_the_densest_part():
     assert html_text.main_text(page).split("\n") == ["Title", "Loose text here.", *[long] * 13, "Short."]
 
 
+LONG = "A sentence of the article, long enough to be told from a menu. " * 3
+BODY = f"<p>{LONG}</p><p>Brief.</p><p>{LONG}</p>"
+TEXT = "\n".join([LONG.strip(), "Brief.", LONG.strip()])
+#: Made-up reader comments, longer than the article.
+THREAD = "".join(f"<li><b>Reader {i}</b><p>{LONG * 2}</p><a href=#>Antworten</a></li>" for i in range(9))
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        (f"<body><div>{BODY}</div><div id=comments><ol>{THREAD}</ol></div></body>", TEXT),
+        (f"<article>{BODY}<section class='post-comments'>{THREAD}</section></article>", TEXT),
+        (f"<article>{BODY}<ol>{THREAD}</ol></article>", TEXT),
+        (f"<body><div>{BODY}</div><ol>{THREAD.replace('a href=#', 'button').replace('</a>', '</button>')}</ol></body>", TEXT),
+        (f"<article>{BODY}</article><article class=comment><p>{LONG * 9}</p></article>", TEXT),
+        (f"<body><div class=site-notice><p>{LONG}</p></div><div>{BODY}</div><p>© 2020 A firm</p></body>", TEXT),
+        (f"<body><h1>Title</h1>{BODY}<p>Copyright 2020 A firm</p></body>", f"Title\n{TEXT}"),
+        (f"<body><div>Our shop</div><div><div><h1>Title</h1><div>{BODY}</div></div></div><div>Tel. 123</div></body>", f"Title\n{TEXT}"),
+        (f"<header><h2>Site</h2></header><article><header><h1>Title</h1><nav>Up</nav></header>{BODY}</article>", f"Title\n{TEXT}"),
+        (f"<article>{BODY}<!-- <p>End.</p></article>", f"{TEXT}\nEnd."),
+        (f"<article>{BODY}<!-- a --!><p>End.</p><p class='x", f"{TEXT}\nEnd."),
+        (f"<form id=aspnetForm><div class=content-sidebar-wrap>{BODY}</div></form>", TEXT),
+        ("<article>" + "".join(f"<section><h2>Part {i}</h2><p>Text.</p><a href=#>Top</a></section>" for i in range(2)) + "</article>",
+         "Part 0\nText.\nTop\nPart 1\nText.\nTop"),
+    ],
+)
+def test_main_text_without_parts_beside_it(html, text):
+    assert html_text.main_text(html) == text
+
+
+def test_badly_nested_page_takes_linear_time():
+    page = "<b>" * 60_000 + "<p>text <i></b></u>" * 40_000
+    began = time.process_time()
+    assert html_text.main_text(page).count("text") == 40_000
+    assert time.process_time() - began < 10
+
+
 def test_nearest_vectors(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "QUERY_BLOCK", 4)
     rng = np.random.default_rng(11)
