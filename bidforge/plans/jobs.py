@@ -818,9 +818,10 @@ def stream_drawing_status(spark, root):
 
 
 def upsert_current_attributes(spark, root, n_batches=10):
-    """Apply the writes in meta_id-range batches, newest range first, then again, which finds nothing left to apply."""
-    out = work_dir(spark, "upsert_current_attributes")
+    """Apply the writes in meta_id-range batches, newest range first, stopping halfway; the next run applies the rest."""
+    table = f"{work_dir(spark, 'upsert_current_attributes')}/table"
     postmeta = _mp(spark, root).src.postmeta
-    order = list(reversed(range(n_batches)))
-    S.upsert_current_attributes(spark, postmeta, f"{out}/table", n_batches, order)
-    return S.upsert_current_attributes(spark, postmeta, f"{out}/table", n_batches)
+    first, last = postmeta.agg(F.min("meta_id"), F.max("meta_id")).first()
+    ids = ((last or 0) - (first or 0)) // n_batches + 1
+    S.upsert_current_attributes(spark, postmeta, table, ids, newest_first=True, at_most=n_batches // 2)
+    return S.upsert_current_attributes(spark, postmeta, table, ids)

@@ -1,235 +1,82 @@
 """Keeping the latest value per (post, key) while attribute writes keep arriving.
 
-Both jobs store the table as numbered versions under one folder and commit
-a version only after it is fully written, so a stopped or failed run leaves
-the last committed version intact and a restart never counts a write twice.
-
-* ``stream_current_attributes`` runs a Structured Streaming aggregation whose
-  state lives in the checkpoint; each micro-batch emits the groups it
-  changed, and ``foreachBatch`` merges them into the stored table.
-* ``upsert_current_attributes`` applies explicit batches of writes and
-  records which batches it has applied.
+Both jobs store a summary of each batch of writes as one partition of a Parquet table: for every
+post and key in it the newest value, its id and the number of writes.  The current table is one
+aggregation over the summaries, whatever the order of the batches.  Writing a batch replaces its
+partition, so one that is applied again, or that a stopped run left half done, never counts twice.
+
+* ``stream_current_attributes`` follows a stream; its checkpoint names the batches.
+* ``upsert_current_attributes`` applies ranges of write ids, those that the table lacks or holds in part.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidforge.operators.attributes import visible_attributes
+from bidforge.operators.attributes import current_attributes, visible_attributes
 from bidforge.sources.schemas import POSTMETA
 
-KEY = ["post_id", "meta_key"]
-COLUMNS = ["post_id", "meta_key", "meta_value", "meta_id", "n_versions"]
-_EMPTY_SCHEMA = "post_id bigint, meta_key string, meta_value string, meta_id bigint, n_versions bigint"
-
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
+SUMMARIES = "post_id bigint, meta_key string, meta_value string, meta_id bigint, n_versions bigint, batch bigint"
+IDS_PER_BATCH = 10_000_000
 
-def _list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _hadoop_fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
 
+def read_summaries(spark: SparkSession, path: str) -> DataFrame:
+    """The stored summaries; a table that does not exist yet is made, without rows."""
+    spark.createDataFrame([], SUMMARIES).write.mode("append").partitionBy("batch").parquet(path)
+    return spark.read.schema(SUMMARIES).parquet(path)
 
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, p = _hadoop_fs(spark, path)
-    fs.create(p, True).close()
 
+def apply_batch(writes: DataFrame, path: str, batch: int) -> None:
+    """Store the summary of one batch of writes, in place of an earlier one of the same number."""
+    summary = current_attributes(writes).withColumn("batch", F.lit(batch).cast("bigint"))
+    summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
 
-DEFAULT_BUCKETS = 64
-WRITERS_PER_BUCKET = 4
 
-
-def bucket_of(n_buckets: int) -> F.Column:
-    """Hash bucket of a (post, key) pair: the unit that a version rewrites."""
-    return F.pmod(F.xxhash64("post_id", "meta_key"), F.lit(n_buckets)).cast("int")
-
-
-class VersionedTable:
-    """A table stored as ``v=<n>/bucket=<b>`` folders; version n counts only once its commit marker exists.
-
-    Rows are spread over ``n_buckets`` hash buckets of their key, and a
-    version holds only the buckets its batch touched.  The current table takes
-    each bucket from the newest committed version that holds it, so a small
-    batch rewrites a few buckets, not the whole table.  The marker
-    ``_commit_<n>__<label>`` is created in one step after the folder is
-    complete and also names what the version applied, so the version and its
-    batch log can never disagree.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, n_buckets: int = DEFAULT_BUCKETS):
-        self.spark, self.path, self.n_buckets = spark, path.rstrip("/"), n_buckets
-
-    def committed(self) -> list[int]:
-        return sorted(int(n[len("_commit_"):].split("__")[0]) for n in self._markers())
-
-    def _markers(self) -> list[str]:
-        return [n for n in _list_names(self.spark, self.path) if n.startswith("_commit_")]
-
-    def labels(self) -> list[str]:
-        """What the versions applied, oldest first."""
-        found = [n[len("_commit_"):].split("__", 1) for n in self._markers() if "__" in n]
-        return [label for _, label in sorted((int(v), label) for v, label in found)]
-
-    def latest(self) -> int | None:
-        c = self.committed()
-        return c[-1] if c else None
-
-    def _bucket_paths(self, version: int | None, buckets: set[int] | None = None) -> list[str]:
-        """Folder of each bucket in its newest committed version up to ``version``."""
-        newest: dict[int, int] = {}
-        for v in self.committed():
-            if version is not None and v > version:
-                continue
-            for name in _list_names(self.spark, f"{self.path}/v={v}"):
-                if name.startswith("bucket="):
-                    b = int(name[len("bucket="):])
-                    if buckets is None or b in buckets:
-                        newest[b] = max(v, newest.get(b, v))
-        return [f"{self.path}/v={v}/bucket={b}" for b, v in sorted(newest.items())]
-
-    def read(self, version: int | None = None, buckets: set[int] | None = None) -> DataFrame:
-        paths = self._bucket_paths(version, buckets)
-        if not paths:
-            return self.spark.createDataFrame([], _EMPTY_SCHEMA)
-        return self.spark.read.schema(_EMPTY_SCHEMA).parquet(*paths)
-
-    def touched(self, updates: DataFrame) -> set[int]:
-        """Buckets holding keys of ``updates`` (at most ``n_buckets`` small integers)."""
-        return {r[0] for r in updates.select(bucket_of(self.n_buckets)).distinct().collect()}
-
-    def write(self, df: DataFrame, version: int, label: str = "") -> None:
-        part = F.pmod(F.xxhash64("meta_key", "post_id"), F.lit(WRITERS_PER_BUCKET))
-        (df.withColumn("bucket", bucket_of(self.n_buckets)).repartition("bucket", part)
-         .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/v={version}"))
-        _touch(self.spark, f"{self.path}/_commit_{version}__{label}")
-
-
-def summarize_writes(writes: DataFrame) -> DataFrame:
-    """Visible writes reduced to one row per (post, key): newest value, its id and the number of writes."""
-    return visible_attributes(writes).groupBy(*KEY).agg(
-        F.max_by("meta_value", "meta_id").alias("meta_value"), F.max("meta_id").alias("meta_id"),
-        F.count(F.lit(1)).alias("n_versions"))
-
-
-def merge_latest(stored: DataFrame, updates: DataFrame, add_counts: bool) -> DataFrame:
-    """Merge per-key summaries: the higher meta_id wins; counts add up or, for cumulative updates, replace."""
-    s = stored.select(*KEY, *[F.col(c).alias(f"s_{c}") for c in ("meta_value", "meta_id", "n_versions")])
-    u = updates.select(*KEY, *[F.col(c).alias(f"u_{c}") for c in ("meta_value", "meta_id", "n_versions")])
-    j = s.join(u, KEY, "full")
-    take_u = F.col("s_meta_id").isNull() | (F.col("u_meta_id").isNotNull() & (F.col("u_meta_id") > F.col("s_meta_id")))
-    n = (F.coalesce("s_n_versions", F.lit(0)) + F.coalesce("u_n_versions", F.lit(0))) if add_counts else \
-        F.coalesce("u_n_versions", "s_n_versions")
-    return j.select(
-        *KEY,
-        F.when(take_u, F.col("u_meta_value")).otherwise(F.col("s_meta_value")).alias("meta_value"),
-        F.when(take_u, F.col("u_meta_id")).otherwise(F.col("s_meta_id")).alias("meta_id"),
-        n.cast("bigint").alias("n_versions"))
+def latest_of(summaries: DataFrame) -> DataFrame:
+    """One row per (post, key): the value with the highest id over all batches, and the number of writes."""
+    return summaries.groupBy("post_id", "meta_key").agg(
+        F.max_by("meta_value", "meta_id").alias("meta_value"), F.max("meta_id").alias("meta_id"), F.sum("n_versions").alias("n_versions"))
 
 
 def stream_current_attributes(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the latest-attribute stream over the files available now and return the stored table.
+    """Run the stream over the files available now and return the latest attributes.
 
-    The aggregation state is cumulative, so each emitted row is a key's full
-    current summary and the merge simply replaces it.  A replayed batch
-    rewrites its own version folder, which keeps the sink idempotent.
+    After a stop, the checkpoint hands out the interrupted batch again under its old number.
     """
     reader = spark.readStream.schema(POSTMETA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    table = VersionedTable(spark, table_path)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.committed():
-            return
-        # The micro-batch is staged as files first: the merge reads it twice, and a replay finds it again.
-        staged = f"{table.path}/_incoming/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(staged)
-        updates = spark.read.parquet(staged)
-        previous = [v for v in table.committed() if v < batch_id]
-        stored = table.read(previous[-1], table.touched(updates)) if previous else table.read(None).limit(0)
-        table.write(merge_latest(stored, updates, add_counts=False), batch_id, f"stream_batch_{batch_id}")
-
-    query = (summarize_writes(reader.parquet(source_dir)).writeStream.outputMode("update")
-             .foreachBatch(merge).option("checkpointLocation", checkpoint_path)
-             .trigger(availableNow=True).start())
+    query = (reader.parquet(source_dir).writeStream.foreachBatch(lambda writes, number: apply_batch(writes, table_path, number))
+             .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
     query.awaitTermination()
-    return table.read()
-
-
-def meta_id_batches(postmeta: DataFrame, n_batches: int = 10) -> list[tuple[int, int, int]]:
-    """Split the meta_id range into ``n_batches`` half-open ranges, the last ending at the highest id: (batch, low, high)."""
-    lo, hi = postmeta.agg(F.min("meta_id"), F.max("meta_id")).first()
-    if lo is None:
-        return []
-    step = max(1, -(-(hi - lo + 1) // n_batches))
-    return [(i, low, min(low + step, hi + 1)) for i, low in enumerate(range(lo, hi + 1, step))]
-
-
-def applied_batches(spark: SparkSession, table_path: str) -> set[str]:
-    """Names of the batches already merged into the stored table."""
-    return set(VersionedTable(spark, table_path).labels())
+    return latest_of(read_summaries(spark, table_path))
 
 
-def apply_batch(spark: SparkSession, table_path: str, batch_name: str, writes: DataFrame) -> bool:
-    """Upsert one named batch of writes into the stored table; a batch already applied is skipped."""
-    if batch_name in applied_batches(spark, table_path):
-        return False
-    table = VersionedTable(spark, table_path)
-    current = table.latest()
-    updates = summarize_writes(writes).persist()
-    try:
-        merged = merge_latest(table.read(current, table.touched(updates)), updates, add_counts=True)
-        table.write(merged, 0 if current is None else current + 1, batch_name)
-    finally:
-        updates.unpersist()
-    return True
+def missing_batches(writes: DataFrame, summaries: DataFrame) -> list[int]:
+    """Numbers of the batches of which the table holds another number of writes than there are, in order.
 
-
-RANGE_LABEL = re.compile(r"(all|ids)_(-?\d+)_(-?\d+)_(\d+)")
-
-
-def covered_ranges(spark: SparkSession, table_path: str) -> list[tuple[int, int, int]]:
-    """(low, high, writes) of the id ranges that the stored table holds; a rebuild replaces those before it."""
-    covered: list[tuple[int, int, int]] = []
-    for label in VersionedTable(spark, table_path).labels():
-        if m := RANGE_LABEL.fullmatch(label):
-            covered = ([] if m[1] == "all" else covered) + [(int(m[2]), int(m[3]), int(m[4]))]
-    return covered
+    One number comes back for each batch of millions of writes.
+    """
+    there = writes.groupBy("batch").agg(F.count(F.lit(1)).alias("n_there"))
+    stored = summaries.groupBy("batch").agg(F.sum("n_versions").alias("n_stored"))
+    differing = there.join(stored, "batch", "left").filter(~F.col("n_there").eqNullSafe(F.col("n_stored")))
+    return sorted(r["batch"] for r in differing.select("batch").collect())
 
 
-def upsert_current_attributes(spark: SparkSession, postmeta: DataFrame, table_path: str, n_batches: int = 10,
-                              order: list[int] | None = None) -> DataFrame:
-    """Apply the writes that the stored table lacks, in meta_id-range batches (in ``order``); return the table.
+def upsert_current_attributes(spark: SparkSession, postmeta: DataFrame, table_path: str, ids_per_batch: int = IDS_PER_BATCH,
+                              newest_first: bool = False, at_most: int | None = None) -> DataFrame:
+    """Apply the writes that the stored table lacks, a range of ``ids_per_batch`` write ids at a time; return the latest attributes.
 
-    Every batch records the range of ids it covered and its number of writes, so a
-    later run counts each write once, however the source grew and whatever its
-    number of batches.  If writes turned up late inside a covered range, they can no
-    longer be told from those counted, and the table is rebuilt from all writes.
+    A range that has got more writes since it was applied, at its end or late in between, is summarized anew.
+    ``at_most`` ends the run after so many batches; the next one goes on.  Tables with other ranges are kept apart.
     """
-    table = VersionedTable(spark, table_path)
-    covered = covered_ranges(spark, table_path)
-    known = F.lit(False)
-    for lo, hi, _ in covered:
-        known = known | ((F.col("meta_id") >= lo) & (F.col("meta_id") < hi))
-    if covered and postmeta.filter(known).count() != sum(n for _, _, n in covered):
-        lo, hi, n = postmeta.agg(F.min("meta_id"), F.max("meta_id"), F.count("meta_id")).first()
-        table.write(summarize_writes(postmeta), table.latest() + 1, f"all_{lo}_{hi + 1}_{n}")
-        return table.read().select(*COLUMNS)
-    left = postmeta.filter(~known)
-    batches = meta_id_batches(left, n_batches)
-    for i in (order if order is not None else range(len(batches))):
-        if i < len(batches):
-            _, lo, hi = batches[i]
-            part = left.filter((F.col("meta_id") >= lo) & (F.col("meta_id") < hi))
-            apply_batch(spark, table_path, f"ids_{lo}_{hi}_{part.count()}", part)
-    return table.read().select(*COLUMNS)
+    path = f"{table_path}/ids_per_batch={ids_per_batch}"
+    number = F.coalesce(F.floor(F.col("meta_id") / ids_per_batch), F.lit(-1))
+    left = missing_batches(visible_attributes(postmeta).select(number.alias("batch")), read_summaries(spark, path))
+    for batch in sorted(left, reverse=newest_first)[:at_most]:
+        low = batch * ids_per_batch
+        inside = F.col("meta_id").isNull() if batch < 0 else (F.col("meta_id") >= low) & (F.col("meta_id") < low + ids_per_batch)
+        apply_batch(postmeta.filter(inside), path, batch)
+    return latest_of(read_summaries(spark, path))

@@ -57,26 +57,32 @@ def test_upsert_any_order_and_reapply(spark, request, which, tmp_path):
     root = request.getfixturevalue(which)
     postmeta = spark.read.parquet(f"{root}/postmeta.parquet")
     table = str(tmp_path / "table")
-    S.upsert_current_attributes(spark, postmeta, table, 5, [3, 0])
-    first = S.upsert_current_attributes(spark, postmeta, table, 3)
-    n = len(S.applied_batches(spark, table))
-    again = S.upsert_current_attributes(spark, postmeta, table, 5)
+    ids = postmeta.agg(F.max("meta_id") - F.min("meta_id")).first()[0] // 5 + 1
+    files = lambda: {p: p.stat().st_mtime_ns for p in (tmp_path / "table").rglob("batch=*/*.parquet")}
+    S.upsert_current_attributes(spark, postmeta, table, ids, newest_first=True, at_most=2)
+    applied = files()
+    first = S.upsert_current_attributes(spark, postmeta, table, ids)
+    every = files()
+    again = S.upsert_current_attributes(spark, postmeta, table, ids)
     want = _bag(current_attributes(postmeta))
     assert _bag(first) == want and _bag(again) == want
-    assert len(S.applied_batches(spark, table)) == n
+    # No batch was applied a second time, and applying one again changes nothing.
+    assert len({p.parent for p in applied}) == 2 and applied.items() <= every.items() and files() == every
+    S.apply_batch(postmeta.filter(F.col("meta_id") < ids), f"{table}/ids_per_batch={ids}", 0)
+    assert _bag(S.upsert_current_attributes(spark, postmeta, table, ids)) == want
 
 
 def test_upsert_counts_writes_once_while_the_source_grows(spark, small_root, tmp_path):
     postmeta = spark.read.parquet(f"{small_root}/postmeta.parquet")
     table = str(tmp_path / "table")
-    middle = postmeta.agg(F.percentile_approx("meta_id", 0.5)).first()[0]
+    middle, ids = postmeta.agg(F.percentile_approx("meta_id", 0.5), F.floor((F.max("meta_id") - F.min("meta_id")) / 7 + 1)).first()
     early = postmeta.filter((F.col("meta_id") < middle) & (F.col("meta_id") % 50 != 0))
-    assert _bag(S.upsert_current_attributes(spark, early, table, 4)) == _bag(current_attributes(early))
+    assert _bag(S.upsert_current_attributes(spark, early, table, ids)) == _bag(current_attributes(early))
     grown = early.unionByName(postmeta.filter(F.col("meta_id") >= middle))
-    assert _bag(S.upsert_current_attributes(spark, grown, table, 7)) == _bag(current_attributes(grown))
+    assert _bag(S.upsert_current_attributes(spark, grown, table, ids)) == _bag(current_attributes(grown))
     # Writes that arrive late, with ids between those already counted, are not lost.
-    assert _bag(S.upsert_current_attributes(spark, postmeta, table, 2)) == _bag(current_attributes(postmeta))
-    assert _bag(S.upsert_current_attributes(spark, postmeta, table, 2)) == _bag(current_attributes(postmeta))
+    assert _bag(S.upsert_current_attributes(spark, postmeta, table, ids)) == _bag(current_attributes(postmeta))
+    assert _bag(S.upsert_current_attributes(spark, postmeta, table, ids * 3)) == _bag(current_attributes(postmeta))
     assert S.upsert_current_attributes(spark, postmeta.limit(0), str(tmp_path / "none")).isEmpty()
 
 
@@ -94,8 +100,8 @@ def test_late_write_never_replaces_newer(spark, tmp_path):
     older = spark.createDataFrame([(3, 1, "plan", "basic"), (4, 1, "_plan", "x")],
                                   "meta_id bigint, post_id bigint, meta_key string, meta_value string")
     table = str(tmp_path / "t")
-    S.apply_batch(spark, table, "b1", newer)
-    S.apply_batch(spark, table, "b2", older)
-    r = S.VersionedTable(spark, table).read().collect()
-    assert [(x.meta_key, x.meta_value, x.meta_id, x.n_versions) for x in r] == [("plan", "gold", 9, 2)]
-    assert S.apply_batch(spark, table, "b2", older) is False
+    for _ in range(2):
+        S.apply_batch(newer, table, 1)
+        S.apply_batch(older, table, 2)
+        r = S.latest_of(S.read_summaries(spark, table)).collect()
+        assert [(x.meta_key, x.meta_value, x.meta_id, x.n_versions) for x in r] == [("plan", "gold", 9, 2)]
