@@ -133,6 +133,16 @@ def name_lengths(parts: DataFrame) -> list[int]:
     return sorted(r["n"] for r in rows)
 
 
+def drawing_prefixes(drawing_names: DataFrame, lengths: list[int]) -> DataFrame:
+    """Each distinct drawing name with its prefixes of the given lengths, as ``part_name``."""
+    names = drawing_names.select(F.col("name").alias("drawing_name")).filter(F.col("drawing_name").isNotNull()).distinct()
+    lens = F.array(*[F.lit(n) for n in lengths]).cast("array<int>")
+    return names.select(
+        "drawing_name",
+        F.explode(F.transform(F.filter(lens, lambda n: n <= F.length("drawing_name")),
+                              lambda n: F.substring("drawing_name", F.lit(1), n))).alias("part_name"))
+
+
 def match_drawings(parts: DataFrame, drawing_names: DataFrame, lengths: list[int] | None = None) -> DataFrame:
     """Pair each part with every drawing whose name starts with the part's name, as an equi-join.
 
@@ -140,27 +150,22 @@ def match_drawings(parts: DataFrame, drawing_names: DataFrame, lengths: list[int
     that occur among part names; the prefix then joins the part name by
     hash.  Same rows as a ``startswith`` join, without a nested-loop join.
     """
-    if lengths is None:
-        lengths = name_lengths(parts)
-    names = drawing_names.select(F.col("name").alias("drawing_name")).filter(F.col("drawing_name").isNotNull()).distinct()
-    if not lengths:
-        return parts.select(F.col("post_id"), F.col("name").alias("part_name"), F.lit(None).cast("string").alias("drawing_name")).limit(0)
-    lens = F.array(*[F.lit(n) for n in lengths])
-    prefixes = names.select(
-        "drawing_name",
-        F.explode(F.transform(F.filter(lens, lambda n: n <= F.length("drawing_name")),
-                              lambda n: F.substring("drawing_name", F.lit(1), n))).alias("part_name"))
+    prefixes = drawing_prefixes(drawing_names, name_lengths(parts) if lengths is None else lengths)
     p = parts.select("post_id", F.col("name").alias("part_name")).filter(F.length("part_name") > 0)
     return p.join(prefixes, "part_name").select("post_id", "part_name", "drawing_name")
 
 
-def part_drawing_features(parts: DataFrame, matches: DataFrame, summary: DataFrame) -> DataFrame:
-    """Reduce each part's matched drawings to 21 features (counts, materials, sizes, tolerances, volumes)."""
+def part_drawing_features(parts: DataFrame, summary: DataFrame) -> DataFrame:
+    """Reduce each part's matched drawings to 21 features (counts, materials, sizes, tolerances, volumes).
+
+    They depend on the part's name alone, so they are built once for each distinct name.
+    """
     s = summary.withColumnRenamed("name", "drawing_name").withColumn(
         "max_volume", F.coalesce(F.array_max("volumes_set"), F.lit(0.0)))
-    m = matches.join(s, "drawing_name")
+    names = parts.select(F.col("name").alias("part_name")).filter(F.length("part_name") > 0).distinct()
+    m = names.join(drawing_prefixes(summary, name_lengths(parts)), "part_name").join(s, "drawing_name")
     sets = ["level_1_set", "level_2_set", "level_3_set"]
-    agg = m.groupBy("post_id").agg(
+    agg = m.groupBy(F.col("part_name").alias("name")).agg(
         F.count(F.lit(1)).alias("num_werk_results"),
         *[F.size(F.collect_set(c)).alias(f"_n_{c}") for c in sets],
         *[F.min_by(c, "drawing_name").alias(f"first_material_categorization_level_{i}_set") for i, c in enumerate(sets, 1)],
@@ -173,7 +178,7 @@ def part_drawing_features(parts: DataFrame, matches: DataFrame, summary: DataFra
         F.array_sort(F.collect_set("volumes_set")).alias("enclosing_cuboid_volumes_set_of_sets"),
         F.avg("num_pages").alias("average_num_pages_per_result"),
     )
-    p = parts.select("post_id", "name").join(agg, "post_id", "left")
+    p = parts.select("post_id", "name").join(agg, "name", "left")
     n = F.coalesce(F.col("num_werk_results"), F.lit(0).cast("bigint"))
     same = F.when(F.col("name").isNull() | (F.col("name") == ""), F.lit(None).cast("int")).when(
         (n > 0) & (F.col("_n_level_1_set") <= 1) & (F.col("_n_level_2_set") <= 1) & (F.col("_n_level_3_set") <= 1),

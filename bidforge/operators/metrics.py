@@ -150,8 +150,9 @@ def equal_width_histogram(df: DataFrame, value_col: str, n_bins: int, group_cols
     """
     group_cols = list(group_cols or [])
     v = F.col(value_col).cast("double")
-    vals = df.select(*group_cols, v.alias("v")).filter(F.col("v").isNotNull())
-    stats = vals.groupBy(*group_cols).agg(F.min("v").alias("mn"), F.max("v").alias("mx"), F.count(F.lit(1)).alias("n"))
+    # Equal values are counted first, so the rows themselves are joined with nothing.
+    vals = df.select(*group_cols, v.alias("v")).filter(F.col("v").isNotNull()).groupBy(*group_cols, "v").agg(F.count(F.lit(1)).alias("times"))
+    stats = vals.groupBy(*group_cols).agg(F.min("v").alias("mn"), F.max("v").alias("mx"), F.sum("times").alias("n"))
     same = F.col("mn") == F.col("mx")
     stats = stats.select(
         *group_cols, "n",
@@ -171,7 +172,7 @@ def equal_width_histogram(df: DataFrame, value_col: str, n_bins: int, group_cols
     binned = binned.withColumn("b", F.when((F.col("v") < lower_of(F.col("b"))) & (F.col("b") > 0), F.col("b") - 1)
                                .when((F.col("b") < last) & (F.col("v") >= lower_of(F.col("b") + 1)), F.col("b") + 1)
                                .otherwise(F.col("b")))
-    counts = binned.groupBy(*group_cols, "b").agg(F.count(F.lit(1)).alias("count"))
+    counts = binned.groupBy(*group_cols, "b").agg(F.sum("times").alias("count"))
     grid = stats.select(*group_cols, "n", "lo", "width", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("bin"))
     out = grid.join(counts.withColumnRenamed("b", "bin"), [*group_cols, "bin"], "left")
     lower = F.col("lo") + F.col("bin") * F.col("width")

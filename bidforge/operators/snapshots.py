@@ -1,11 +1,20 @@
-"""Differences between two snapshots of the attribute store."""
+"""Differences between two snapshots of the attribute store.
+
+Two tables of writes are compared whole.  Snapshots that are compared more than once can be stored
+by ranges of posts with fingerprints; then only the ranges that differ are read again.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidforge.operators.attributes import visible_attributes
+from bidforge.operators.attributes import current_attributes, visible_attributes
+
+POSTS_PER_RANGE = 1_000_000
+WRITERS_PER_RANGE = 16
+STORED = "post_id bigint, meta_key string, meta_value string, meta_id bigint, n_versions bigint, posts bigint"
+FINGERPRINTS = "posts bigint, n bigint, hash bigint"
 
 
 def compare_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -26,3 +35,33 @@ def compare_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
     change = (F.when(F.col("old_id").isNull(), "added").when(F.col("new_id").isNull(), "removed")
               .when(~F.col("old_value").eqNullSafe(F.col("new_value")), "changed"))
     return latest.withColumn("change", change).filter("change is not null").select("post_id", "meta_key", "change", "old_value", "new_value")
+
+
+def store_snapshot(writes: DataFrame, path: str, posts_per_range: int = POSTS_PER_RANGE) -> None:
+    """Store the current attributes below ``path``, a new folder, by ranges of post ids, with a fingerprint of each range.
+
+    A fingerprint is the number of attributes and the exclusive or of their 64-bit hashes, so it does not depend on
+    their order.  Every (post, key) stands once, hence no two hashes cancel out.
+    """
+    latest = current_attributes(writes).withColumn("posts", F.floor(F.col("post_id") / posts_per_range))
+    latest.repartition("posts", F.pmod(F.xxhash64("post_id", "meta_key"), F.lit(WRITERS_PER_RANGE))).write.partitionBy("posts").parquet(f"{path}/attributes")
+    stored = writes.sparkSession.read.schema(STORED).parquet(f"{path}/attributes")
+    stored.groupBy("posts").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("post_id", "meta_key", F.col("meta_value").isNull(), "meta_value")).alias("hash"),
+    ).write.parquet(f"{path}/fingerprints")
+
+
+def differing_ranges(spark: SparkSession, old_path: str, new_path: str) -> list[int | None]:
+    """Ranges of posts whose fingerprints differ between two stored snapshots, or that only one of them has."""
+    old, new = (spark.read.schema(FINGERPRINTS).parquet(f"{p}/fingerprints").select("posts", F.struct("n", "hash").alias(side))
+                for side, p in (("old", old_path), ("new", new_path)))
+    joined = old.join(new, old["posts"].eqNullSafe(new["posts"]), "full").filter(~F.col("old").eqNullSafe(F.col("new")))
+    return [r[0] for r in joined.select(F.coalesce(old["posts"], new["posts"])).collect()]
+
+
+def compare_stored_snapshots(spark: SparkSession, old_path: str, new_path: str) -> DataFrame:
+    """As ``compare_snapshots``, for two snapshots stored with the same ranges; of the attributes, only differing ranges are read."""
+    ranges = differing_ranges(spark, old_path, new_path)
+    inside = F.col("posts").isin([r for r in ranges if r is not None])
+    inside = inside | F.col("posts").isNull() if None in ranges else inside
+    return compare_snapshots(*(spark.read.schema(STORED).parquet(f"{p}/attributes").filter(inside) for p in (old_path, new_path)))

@@ -94,7 +94,7 @@ class Marketplace:
 
     @cached_property
     def part_features(self) -> DataFrame:
-        return drawings.part_drawing_features(self.parts, self.drawing_matches, self.drawing_summary)
+        return drawings.part_drawing_features(self.parts, self.drawing_summary)
 
     @cached_property
     def price_training_set(self) -> DataFrame:

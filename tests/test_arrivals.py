@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from bidforge.operators.snapshots import compare_snapshots
+from bidforge.operators.snapshots import compare_snapshots, compare_stored_snapshots, differing_ranges, store_snapshot
 from bidforge.streaming.arrivals import BID_EVENTS, stream_active_manufacturers, stream_drawing_status
 
 FILES = "file_path string, content string"
@@ -54,3 +54,18 @@ def test_snapshot_differences(spark):
     swapped = {"added": "removed", "removed": "added", "changed": "changed"}
     assert {tuple(r) for r in compare_snapshots(after, before).collect()} == {(p, k, swapped[c], b, a) for p, k, c, a, b in expected}
     assert compare_snapshots(before, before).isEmpty()
+
+
+def test_stored_snapshots_read_only_differing_ranges(spark, tmp_path):
+    """Made-up writes: of five ranges of ten posts, one changes, one loses a NULL value's key and one is new."""
+    schema = "meta_id bigint, post_id bigint, meta_key string, meta_value string"
+    old = [(1, 1, "a", "x"), (2, 1, "a", "y"), (3, 15, "a", "x"), (4, 25, "a", None), (5, 26, "b", ""), (6, 35, "a", "x"), (7, 1, "_h", "x")]
+    new = [(1, 1, "a", "y"), (3, 15, "a", "z"), (5, 26, "b", ""), (6, 35, "a", "x"), (9, 35, "a", "x"), (8, 45, "c", "x")]
+    before, after = (spark.createDataFrame(rows, schema) for rows in (old, new))
+    paths = [str(tmp_path / name) for name in ("old", "new", "none")]
+    for table, path in zip((before, after, before.limit(0)), paths, strict=True):
+        store_snapshot(table, path, 10)
+    assert sorted(differing_ranges(spark, *paths[:2])) == [1, 2, 4]
+    for x, y, tables in ((0, 1, (before, after)), (1, 0, (after, before)), (0, 2, (before, before.limit(0)))):
+        assert {tuple(r) for r in compare_stored_snapshots(spark, paths[x], paths[y]).collect()} == {tuple(r) for r in compare_snapshots(*tables).collect()}
+    assert compare_stored_snapshots(spark, paths[0], paths[0]).isEmpty()
