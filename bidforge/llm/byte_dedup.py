@@ -41,6 +41,8 @@ PHRASES = np.dtype(
 STRINGS = np.dtype([("name", "u8"), ("doc", "i8"), ("version", "i4"), ("at", "u4"), ("n", "u1"), ("done", "u1")])
 #: Strings to a bucket when they are compared, so that the number of messages follows the text that is left to compare.
 BUCKET_STRINGS = 1 << 18
+#: Buckets at least, so that few strings spread over many tasks too.
+LEAST_BUCKETS = 32
 BYTE_VALUES = tx.mix(np.arange(1, 257, dtype=np.uint64))
 TO_COMPARE = "doc long, version int, start long, end long, name long"
 
@@ -176,7 +178,7 @@ def settle_strings(records: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray
 def compare_strings(docs: DataFrame, phrases: DataFrame, length: int) -> DataFrame:
     """Spans of the strings that start in the given phrases and stand more than once."""
     sizes = phrases.select("name", (F.col("end") - F.col("start")).alias("size"))
-    buckets = 1 + (sizes.agg(F.sum("size")).first()[0] or 0) // BUCKET_STRINGS
+    buckets = LEAST_BUCKETS + (sizes.agg(F.sum("size")).first()[0] or 0) // BUCKET_STRINGS
     common = rp.common_names(sizes, buckets)
     asked = phrases.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "end", "name")).alias("asked"))
     texts = rp.keyed(docs).join(asked.hint("shuffle_hash"), ["doc", "version"])
