@@ -37,13 +37,15 @@ def pivot_attributes(postmeta: DataFrame, keys: list[str]) -> DataFrame:
     """Per post with at least one visible attribute: the newest value of each key in ``keys`` as a column.
 
     Keys compare exactly.  ``max_by`` with an ordering that is NULL for other
-    keys picks each key's newest write in the same single aggregation.
+    keys picks each key's newest write in one aggregation.  Aggregating text sorts
+    its rows, so only the writes of ``keys`` go there; which posts have any
+    attribute is found from the ids alone.
     """
     mk, mid = F.col("meta_key"), F.col("meta_id")
-    return visible_attributes(postmeta).groupBy("post_id").agg(
-        F.count(F.lit(1)).alias("_n_visible"),
-        *[F.max_by("meta_value", F.when(mk == F.lit(k), mid)).alias(k) for k in keys],
-    ).drop("_n_visible")
+    visible = visible_attributes(postmeta)
+    newest = visible.filter(mk.isin(keys)).groupBy("post_id").agg(
+        *[F.max_by("meta_value", F.when(mk == F.lit(k), mid)).alias(k) for k in keys])
+    return visible.select("post_id").distinct().join(newest, "post_id", "left")
 
 
 def pivot_entities(posts: DataFrame, postmeta: DataFrame, post_type: str, keys: list[str],

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from bidforge.operators.snapshots import compare_snapshots, compare_stored_snapshots, differing_ranges, store_snapshot
 from bidforge.streaming.arrivals import BID_EVENTS, stream_active_manufacturers, stream_drawing_status
+from bidforge.streaming.drawing_tree import DrawingTreeReader, follow_drawing_tree
 
 FILES = "file_path string, content string"
 
@@ -27,6 +29,48 @@ def test_drawing_status_over_a_restart(spark, tmp_path):
     assert status() == expected
 
 
+def test_drawing_tree_is_followed_over_restarts(spark, tmp_path):
+    """Made-up result files, some in hidden folders; what was read once is never opened again."""
+    def write(path, text):
+        (tmp_path / "tree" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "tree" / path).write_text(text)
+
+    def follow():
+        found = follow_drawing_tree(spark, str(tmp_path / "tree"), f"{tmp_path}/files", f"{tmp_path}/checkpoint", settle_seconds=0)
+        return sorted(tuple(r) for r in found.collect())
+
+    (tmp_path / "tree").mkdir()
+    assert follow() == []
+    a, b = "_new/.x/a é.pdf-Results/Page1/", "b.pdf-Results/Page2/"
+    write(f"{a}TitleBlock.json", "{}")
+    write(f"{b}Sheet1/Canvas1/Sectional1/Measure.json", "[")
+    write(f"{b}notes.json", "{}")
+    first = [(f"/{a}TitleBlock.json", "a é", "page", "{}"), (f"/{b}Sheet1/Canvas1/Sectional1/Measure.json", "b", "measure", "[")]
+    assert follow() == first
+    for path, *_ in first:  # a file opened again would now show another text
+        times = os.stat(f"{tmp_path}/tree{path}")
+        write(path[1:], "again")
+        os.utime(f"{tmp_path}/tree{path}", ns=(times.st_atime_ns, times.st_mtime_ns))
+    write(f"{b}Sheet1/Canvas2/External_Dimensions.json", "")
+    expected = sorted([*first, (f"/{b}Sheet1/Canvas2/External_Dimensions.json", "b", "canvas", "")])
+    assert follow() == expected
+    assert follow() == expected
+
+
+def test_every_folder_of_a_tree_is_searched_once(tmp_path):
+    for i in range(30):
+        path = tmp_path / f"{i % 3}" / f"{i % 5}" / f"{i}.pdf-Results" / "Page1"
+        path.mkdir(parents=True)
+        (path / "TitleBlock.json").write_text("{}")
+    (tmp_path / "top.pdf-Results" / "Page1").mkdir(parents=True)
+    (tmp_path / "top.pdf-Results" / "Page1" / "TitleBlock.json").write_text("{}")
+    for tasks in (1, 2, 7, 1000):
+        reader = DrawingTreeReader(str(tmp_path), 0, tasks)
+        folders = reader.partitions(reader.initialOffset(), reader.latestOffset())
+        names = [name for folder in folders for _, name, _, _ in reader.read(folder)]
+        assert sorted(names) == sorted([*map(str, range(30)), "top"])
+
+
 def test_active_manufacturers_over_a_restart(spark, tmp_path):
     march, april, may = (dt.datetime(2024, m, 1) for m in (3, 4, 5))
     first = [(1, 7, may), (2, 7, april), (1, 8, None), (2, 8, may), (1, 9, april)]
