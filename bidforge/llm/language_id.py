@@ -5,11 +5,13 @@ trigrams of a text; the language whose codeword loses least against the predicte
 margins wins, so a few wrong bits do no harm.  Near ties are flagged as ambiguous.
 
 The classifiers are fitted on a bounded sample for each language; prediction reads
-every whole text.
+every whole text.  Tasks add up the products of features that the fit needs, so the
+texts of the sample never meet in one place, however many languages there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
 
@@ -17,12 +19,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, FloatType, StringType, StructField
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField
 
 from bidforge.llm import text as tx
 
 MAX_ROWS_PER_LANGUAGE = 1_200
 N_FEATURES = 2_048
+#: Documents whose products one task adds up, and rows of the result that travel together.
+ROWS_PER_TASK = 16_384
+BLOCK_ROWS = 256
 UNDETERMINED = "und"
 #: Letters lower-cased; every other ASCII byte is a blank.
 LETTERS = np.where(tx.PUNCTUATION | np.isin(np.arange(256), np.arange(48, 58)), 32, tx.LOWER).astype(np.uint8)
@@ -83,34 +88,57 @@ def train_languages(docs: DataFrame, learn_from: Column | None = None, max_rows:
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     known = known if learn_from is None else known.where(learn_from)
-    counts = known.groupBy("lang").count().collect()
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    languages = sorted(counts)
+    if len(languages) < 2:
+        return LanguageModel(languages, np.ones((len(languages), 1)), np.zeros(N_FEATURES), np.zeros((N_FEATURES + 1, 1)))
     share = F.lit(0.0)
-    for row in counts:
-        share = F.when(F.col("lang") == row["lang"], min(1.0, max_rows / row["count"])).otherwise(share)
+    for language, count in counts.items():
+        share = F.when(F.col("lang") == language, min(1.0, max_rows / count)).otherwise(share)
     # From 0 to 1, the same for the same id.
     place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(3)), 11) / F.lit(float(2**53))
+    used = np.array([min(counts[language], max_rows) for language in languages])
+    products, sums = feature_products(known.where(place < share).select("doc_id", "lang", "text"), languages, used)
+    codes = codewords(len(languages))
+    # The last feature is always 1, so its products are the sums of the others and the total weight.
+    total, weights = products[-1, -1], sums[:, -1:]
+    mean = products[-1, :-1] / max(total, 1e-9)
+    spread = products[:-1, :-1] - total * np.outer(mean, mean)
+    fitted = np.linalg.solve(spread + 1e-3 * np.eye(N_FEATURES), (sums[:, :-1] - weights * mean).T @ codes)
+    return LanguageModel(languages, codes, mean, np.vstack([fitted, (weights * codes).sum(axis=0) / (total + 1e-3)]))
 
-    def features(batch: pa.RecordBatch) -> list[pa.Array]:
-        rows = [r for _, _, own, bounds in tx.text_slices(batch.column(2)) for r in trigram_features(own, bounds)]
-        return [pa.array(rows, pa.list_(pa.float32()))]
 
-    sample = (
-        tx.add_columns(known.where(place < share).select("doc_id", "lang", "text"), [StructField("features", ArrayType(FloatType()))], features, ["doc_id", "lang"])
-        .toArrow()
-        .sort_by([("lang", "ascending"), ("doc_id", "ascending")])
-    )
-    languages = sorted(set(sample["lang"].to_pylist()))
-    if len(languages) < 2:
-        return LanguageModel(languages, np.ones((len(languages), 1)), np.zeros(N_FEATURES), np.zeros((N_FEATURES + 1, 1)))
-    x = sample["features"].combine_chunks().values.to_numpy().reshape(-1, N_FEATURES)
-    own = np.searchsorted(languages, sample["lang"].to_pylist())
-    codes = codewords(len(languages))
-    # Every language counts the same in each classifier, whatever its number of rows.
-    weight = np.sqrt(1 / np.bincount(own)[own])[:, None]
-    mean = x.mean(axis=0)
-    a = np.hstack([x - mean, np.ones((len(x), 1), np.float32)]) * weight
-    fitted = np.linalg.solve(a.T @ a + 1e-3 * np.eye(N_FEATURES + 1), a.T @ (codes[own] * weight))
-    return LanguageModel(languages, codes, mean, fitted)
+def feature_products(sample: DataFrame, languages: list[str], used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(products of all pairs of features, sums of the features for each language) over the texts of (doc_id, lang, text).
+
+    A feature that is always 1 is added.  Each text counts by one over the number ``used`` of
+    its language, so every language weighs the same.
+    """
+    width = N_FEATURES + 1
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width + len(languages), width))
+        for batch in batches:
+            own = np.searchsorted(languages, batch.column(1).to_pylist())
+            for first, end, text, bounds in tx.text_slices(batch.column(2)):
+                x = np.hstack([trigram_features(text, bounds), np.ones((end - first, 1))])
+                weighted = x / used[own[first:end], None]
+                total[:width] += x.T @ weighted
+                np.add.at(total, width + own[first:end], weighted)
+        for at in range(0, len(total), BLOCK_ROWS):
+            yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([total[at : at + BLOCK_ROWS].tobytes()], pa.binary())], ["at", "part"])
+
+    def add_parts(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(part.as_py()) for part in parts["part"])
+        return pa.table({"at": parts["at"][:1], "part": pa.array([total.tobytes()], pa.binary())})
+
+    tasks = -(-int(used.sum()) // ROWS_PER_TASK)
+    parts = sample.repartition(tasks, "doc_id").sortWithinPartitions("doc_id", "lang", "text").mapInArrow(add_up, "at long, part binary")
+    found = parts.groupBy("at").applyInArrow(add_parts, "at long, part binary").collect()
+    total = np.zeros((width + len(languages), width))
+    for row in found:
+        total[row["at"] : row["at"] + BLOCK_ROWS] = np.frombuffer(row["part"]).reshape(-1, width)
+    return total[:width], total[width:]
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:
