@@ -3,7 +3,8 @@
 Every source gets a share of the total by its weight, bounded by ``max_epochs``
 times its own size.  A source's documents are first taken in complete epochs; the
 rest of its target is filled in the order of Efraimidis-Spirakis keys
-``-ln(u) / quality``, so a better document comes earlier more often.
+``-ln(u) / quality``, so a better document comes earlier more often.  Quality is learned
+from labelled documents: how often texts with a trait, such as many symbols to a word, are good.
 
 Only DataFrame expressions run.  The order within a source is never sorted whole:
 keys fall in ranges whose sizes are summed, and only the range in which the target
@@ -12,6 +13,10 @@ is met is ranked.  Each document is then compared with its source's last key tak
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from math import log
+from string import ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +28,8 @@ MAX_EPOCHS = 2
 ROWS_PER_RANGE = 5_000
 BROADCAST_SOURCES = 50_000
 SALTS = 64
+TOP_LEVEL = 9
+LEAST_QUALITY = 0.05
 
 
 def word_count(text: Column) -> Column:
@@ -30,10 +37,36 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def text_quality(text: Column, size: Column) -> Column:
-    """1.5 where words have 3 to 10 characters on average, as prose does, else 0.5."""
-    mean_length = F.length(text) / F.nullif(size, F.lit(0)) - 1
-    return F.when(mean_length.between(3, 10), 1.5).otherwise(0.5)
+def text_traits(text: Column, size: Column) -> Column:
+    """Levels from 0 to ``TOP_LEVEL`` of punctuation, other symbols, capitals and characters to a word, and of distinct words."""
+    text, words = F.coalesce(text, F.lit("")), F.greatest(size, F.lit(1))
+    share = [(F.length(text) - F.length(F.translate(text, kind, ""))) / words for kind in (".,;:!?", "#$%&*@~^|<>{}[]=_/+\\", ascii_uppercase)]
+    share += [F.length(text) / words, 8 * F.size(F.array_distinct(F.split(text, " "))) / words]
+    return F.array(*(F.least(F.floor(2 * F.log2(1 + x)), F.lit(TOP_LEVEL)).cast("int") for x in share))
+
+
+def learn_quality(traits: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
+    """The chance that a text is good, as a function of its ``text_traits``, by naive Bayes.
+
+    ``traits`` has (doc_id, traits), ``labels`` (doc_id, quality) with 1 for good and 0 for bad.
+    The result lies between ``LEAST_QUALITY`` and 1, so that no text is shut out.  Without labels of both kinds all texts are alike.
+    """
+    known = traits.join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
+    counts = known.select("quality", F.posexplode("traits").alias("trait", "level")).groupBy("trait", "level", "quality").count().collect()
+    found = {(r["trait"], r["level"], r["quality"]): r["count"] for r in counts}
+    good, bad = (sum(n for (trait, _, quality), n in found.items() if trait == 0 and quality == q) for q in (1, 0))
+    if not good or not bad:
+        return lambda own: F.lit(1.0)
+    odds = [[log((found.get((t, v, 1), 0) + 1) / (good + TOP_LEVEL + 1)) - log((found.get((t, v, 0), 0) + 1) / (bad + TOP_LEVEL + 1))
+             for v in range(TOP_LEVEL + 1)] for t in range(1 + max(t for t, _, _ in found))]
+
+    def quality(own: Column) -> Column:
+        total = F.lit(log(good / bad))
+        for t, values in enumerate(odds):
+            total += F.get(F.array(*map(F.lit, values)), F.get(own, F.lit(t)))
+        return F.greatest(1 / (1 + F.exp(-total)), F.lit(LEAST_QUALITY))
+
+    return quality
 
 
 def selection_key(doc_id: Column, quality: Column, seed: int) -> Column:
@@ -87,6 +120,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], total_share: fl
 
 def mix_sources(
     docs: DataFrame,
+    labels: DataFrame | None = None,
     weights: tuple[float, ...] = SOURCE_WEIGHTS,
     total_share: float = TOTAL_SHARE,
     max_epochs: int = MAX_EPOCHS,
@@ -97,6 +131,7 @@ def mix_sources(
     Needs doc_id, text and source.  ``mix_taken`` is the words that the mix takes of a
     document: its size times the complete epochs of its source, once more if its key is
     among those that fill the rest.  The last document goes in if at least half of it fits.
+    ``labels`` (doc_id, quality) teach which texts are good; without them all are alike.
 
     Null or empty texts have size 0 and take nothing; null sources are one source, the
     last.  Rows that repeat a doc_id with one quality tie, and are taken or left together.
@@ -104,13 +139,10 @@ def mix_sources(
     """
     folder = work_dir(docs.sparkSession, "mix_sources")
 
-    def key(size: Column) -> Column:
-        return selection_key(F.col("doc_id"), text_quality(F.col("text"), size), seed)
-
-    measured = materialize(
-        docs.withColumn("size", word_count(F.col("text"))).select("source", "doc_id", "size", key(F.col("size")).alias("key")),
-        f"{folder}/measured",
-    )
+    size = word_count(F.col("text"))
+    measured = materialize(docs.withColumn("size", size).select("source", "doc_id", "size", text_traits(F.col("text"), F.col("size")).alias("traits")), f"{folder}/measured")
+    quality = learn_quality(measured.select("doc_id", "traits"), labels) if labels else lambda own: F.lit(1.0)
+    measured = measured.select("source", "doc_id", "size", selection_key(F.col("doc_id"), quality(F.col("traits")), seed).alias("key"))
     sizes = measured.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows"))
     targets = materialize(
         source_targets(sizes, weights, total_share, max_epochs)
@@ -141,7 +173,8 @@ def mix_sources(
     cuts = materialize(targets.join(last, targets["source"].eqNullSafe(last["l_source"]), "left").select(F.col("source").alias("__source"), cut), f"{folder}/cuts")
 
     # Names with underscores, so that columns of the documents don't clash.
-    sized = docs.withColumn("__size", word_count(F.col("text"))).withColumn("__key", key(F.col("__size")))
+    sized = docs.withColumn("__size", size).withColumn("__traits", text_traits(F.col("text"), F.col("__size")))
+    sized = sized.withColumn("__key", selection_key(F.col("doc_id"), quality(F.col("__traits")), seed))
     mixed = join_sources(sized, cuts, "__source")
     part = key_range(F.col("__key"), F.col("__cut.n_rows"))
     once_more = (part < F.col("__cut.last_part")) | (part == F.col("__cut.last_part")) & (F.col("__key") <= F.col("__cut.last_key"))

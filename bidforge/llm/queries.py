@@ -39,7 +39,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words a mix of all sources takes of every document, beside its source's size and target."""
-    mixed = mixing.mix_sources(_table(spark, root, "documents"))
+    mixed = mixing.mix_sources(_table(spark, root, "documents"), _table(spark, root, "labels"))
     return mixed.select(
         "doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"),
         F.col("mix_target").alias("target"), F.col("mix_taken").alias("taken"), "source",

@@ -42,7 +42,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that the mix takes, with ``mix_taken``: the words taken, repeats counted."""
-    return mixing.mix_sources(docs).where("mix_taken > 0")
+    return mixing.mix_sources(docs, spark.read.parquet(f"{root}/labels.parquet")).where("mix_taken > 0")
 
 
 STAGES = [

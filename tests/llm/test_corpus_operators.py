@@ -216,6 +216,27 @@ def test_mix_meets_targets(spark):
     assert sorted(found.collect(), key=key) == sorted(mixing.mix_sources(docs.repartition(3)).collect(), key=key)
 
 
+def test_quality_is_learned_from_labels(spark):
+    """Made-up prose is good; shouted, symbol-ridden and endlessly repeated texts are bad."""
+    rng = random.Random(15)
+    rows, good = [], {}
+    for i in range(900):
+        words = [rng.choice(WORDS) + rng.choice(WORDS) for _ in range(rng.choice([20, 60, 200]))]
+        good[i] = rng.random() < 0.7
+        if not good[i]:
+            words = rng.choice([[w.upper() + "!!" for w in words], [w + "#$%" for w in words], words[:3] * 40])
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame([*rows, (9000, None), (9001, "")], DOCS)
+    traits = docs.select("doc_id", mixing.text_traits(F.col("text"), mixing.word_count(F.col("text"))).alias("traits"))
+    labels = spark.createDataFrame([*((i, int(g)) for i, g in good.items() if i % 3), (None, 1), (5, None)], "doc_id long, quality int")
+    quality = mixing.learn_quality(traits, labels)
+    found = {r[0]: r[1] for r in traits.select("doc_id", quality(F.col("traits"))).collect()}
+    assert all(mixing.LEAST_QUALITY <= q <= 1 for q in found.values()) and len(found) == 902
+    assert sum((found[i] > 0.5) == g for i, g in good.items() if i % 3 == 0) > 0.97 * 300
+    alike = mixing.learn_quality(traits, labels.where("quality = 1"))
+    assert {r[0] for r in traits.select(alike(F.col("traits"))).collect()} == {1.0}
+
+
 def test_better_documents_come_earlier():
     rng = np.random.default_rng(8)
     keys = -np.log(rng.random((2, 20_000))) / np.array([[1.5], [0.5]])
