@@ -139,10 +139,12 @@ def mix_sources(
     """
     folder = work_dir(docs.sparkSession, "mix_sources")
 
-    size = word_count(F.col("text"))
-    measured = materialize(docs.withColumn("size", size).select("source", "doc_id", "size", text_traits(F.col("text"), F.col("size")).alias("traits")), f"{folder}/measured")
-    quality = learn_quality(measured.select("doc_id", "traits"), labels) if labels else lambda own: F.lit(1.0)
-    measured = measured.select("source", "doc_id", "size", selection_key(F.col("doc_id"), quality(F.col("traits")), seed).alias("key"))
+    # Texts are read once: the documents are written with what the rest needs to know of them.
+    sized = docs.withColumn("__size", word_count(F.col("text")))
+    sized = materialize(sized.withColumn("__traits", text_traits(F.col("text"), F.col("__size"))), f"{folder}/documents")
+    quality = learn_quality(sized.select("doc_id", F.col("__traits").alias("traits")), labels) if labels else lambda own: F.lit(1.0)
+    sized = sized.withColumn("__key", selection_key(F.col("doc_id"), quality(F.col("__traits")), seed))
+    measured = sized.select("source", "doc_id", F.col("__size").alias("size"), F.col("__key").alias("key"))
     sizes = measured.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows"))
     targets = materialize(
         source_targets(sizes, weights, total_share, max_epochs)
@@ -173,8 +175,6 @@ def mix_sources(
     cuts = materialize(targets.join(last, targets["source"].eqNullSafe(last["l_source"]), "left").select(F.col("source").alias("__source"), cut), f"{folder}/cuts")
 
     # Names with underscores, so that columns of the documents don't clash.
-    sized = docs.withColumn("__size", size).withColumn("__traits", text_traits(F.col("text"), F.col("__size")))
-    sized = sized.withColumn("__key", selection_key(F.col("doc_id"), quality(F.col("__traits")), seed))
     mixed = join_sources(sized, cuts, "__source")
     part = key_range(F.col("__key"), F.col("__cut.n_rows"))
     once_more = (part < F.col("__cut.last_part")) | (part == F.col("__cut.last_part")) & (F.col("__key") <= F.col("__cut.last_key"))
