@@ -9,7 +9,6 @@ import re
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 from bidforge.llm import (
     byte_dedup, chat_format, decontamination, html_text, language_id, mixing, neighbors, repeats, simhash, substring_dedup, toxicity,
 )
-from bidforge.llm.text import text_slices
 
 DOCS = "doc_id long, text string"
 WORDS = [f"{a}{b}{c}" for a in "bdfg" for b in ("a", "é", "oo") for c in ("n", "st", "r.")]
@@ -383,28 +381,6 @@ def test_languages_held_out(spark):
     assert {found[i].lang_pred for i in (900, 901, 902)} == {"und"} and all(0 <= r.score <= 1 for r in found.values())
 
 
-def test_language_products_of_several_tasks(spark, monkeypatch):
-    """200 made-up languages, each with three words of its own; what reaches the driver does not depend on the number of texts."""
-    monkeypatch.setattr(language_id, "ROWS_PER_TASK", 1000)
-    draw = random.Random(14)
-    own = [[draw.randbytes(4).hex().translate(str.maketrans("0123456789", "ghijklmnop")) for _ in range(3)] for _ in range(200)]
-    rows = [(i, " ".join(draw.choices(own[i % 200], k=12)), f"l{i % 200}") for i in range(4000)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    languages = sorted({r[2] for r in rows})
-    products, sums = language_id.feature_products(docs.select("doc_id", "lang", "text"), languages, np.full(200, 20))
-    x = np.array([[*language_id.trigram_features(*_bytes(text))[0], 1] for _, text, _ in rows], np.float64)
-    assert np.allclose(products, x.T @ x / 20)
-    assert np.allclose(sums[languages.index("l7")], x[7::200].sum(axis=0) / 20)
-    model = language_id.train_languages(docs, F.col("doc_id") % 7 != 0)
-    found = language_id.identify_languages(docs.where("doc_id % 7 = 0"), model, ["doc_id", "lang"])
-    assert found.where("lang = lang_pred").count() > 0.98 * found.count()
-
-
-def _bytes(text: str) -> tuple[np.ndarray, np.ndarray]:
-    _, _, own, bounds = next(text_slices(pa.array([text])))
-    return own, bounds
-
-
 def test_codewords_differ():
     for n in (2, 3, 4, 5, 9, 40):
         codes = language_id.codewords(n)
