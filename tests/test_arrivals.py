@@ -113,3 +113,10 @@ def test_stored_snapshots_read_only_differing_ranges(spark, tmp_path):
     for x, y, tables in ((0, 1, (before, after)), (1, 0, (after, before)), (0, 2, (before, before.limit(0)))):
         assert {tuple(r) for r in compare_stored_snapshots(spark, paths[x], paths[y]).collect()} == {tuple(r) for r in compare_snapshots(*tables).collect()}
     assert compare_stored_snapshots(spark, paths[0], paths[0]).isEmpty()
+
+
+def test_stored_snapshot_has_no_file_for_each_range(spark, tmp_path):
+    writes = spark.range(500).selectExpr("id AS meta_id", "id AS post_id", "'plan' AS meta_key", "'a' AS meta_value")
+    store_snapshot(writes, str(tmp_path / "many"), 1)
+    files = list((tmp_path / "many" / "attributes").rglob("*.parquet"))
+    assert len(files) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
