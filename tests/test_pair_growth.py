@@ -32,3 +32,13 @@ def test_values_are_derived_once_per_combination_of_features(spark, quoted, manu
     assert given == [2 * 30]
     assert found == {(q.post_id_quote, m): (int(m in q.competing_manufacturers), f"{q.plan}-{m}" if q.plan else str(m))
                      for q in quoted.collect() for m in range(30)}
+
+
+def test_parts_are_joined_before_quotes_meet_manufacturers(spark, quoted, manufacturers):
+    projects = spark.createDataFrame([(101, "[7,8,7]"), (102, "")], "post_id bigint, parts string")
+    specs = spark.createDataFrame([(7, "Flange", "3", None)], "post_id bigint, name string, quantity string, machining_process string")
+    details = P.project_part_details(quoted, manufacturers, projects, specs)
+    assert details.count() == 30 * (3 + 1)
+    assert details.filter("part_name = 'Flange' and quantity = 3").count() == 30 * 2
+    # The topmost join is the product, so nothing is joined to the pairs.
+    assert details._jdf.queryExecution().optimizedPlan().toString().split("Join ")[1].startswith("Cross")
