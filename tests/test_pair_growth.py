@@ -34,6 +34,15 @@ def test_values_are_derived_once_per_combination_of_features(spark, quoted, manu
                      for q in quoted.collect() for m in range(30)}
 
 
+def test_agency_bids_count_every_combination(quoted, manufacturers):
+    rows = quoted.collect()
+    expected = {(a, m): sum(q.agency == a and m in q.competing_manufacturers for q in rows) for a in (None, 1, 2) for m in range(30)}
+    found = P.agency_manufacturer_bids(quoted, manufacturers)
+    assert sorted(map(str, found.collect())) == sorted(str(r) for r in found.sparkSession.createDataFrame(
+        [(*k, n) for k, n in expected.items()], found.schema).collect())
+    assert "FullOuter" not in (plan := found._jdf.queryExecution().optimizedPlan().toString()) and plan.split("Join ")[1].startswith("Inner")
+
+
 def test_parts_are_joined_before_quotes_meet_manufacturers(spark, quoted, manufacturers):
     projects = spark.createDataFrame([(101, "[7,8,7]"), (102, "")], "post_id bigint, parts string")
     specs = spark.createDataFrame([(7, "Flange", "3", None)], "post_id bigint, name string, quantity string, machining_process string")
