@@ -43,6 +43,14 @@ def test_agency_bids_count_every_combination(quoted, manufacturers):
     assert "FullOuter" not in (plan := found._jdf.queryExecution().optimizedPlan().toString()) and plan.split("Join ")[1].startswith("Inner")
 
 
+@pytest.mark.parametrize("k", [2, 8])
+def test_leading_agency_bids_hold_the_top_without_every_combination(quoted, manufacturers, k):
+    leading = P.leading_agency_bids(quoted, manufacturers, k)
+    top, whole = (sorted(map(str, P.top_manufacturers_per_agency(t, k).collect())) for t in (leading, P.agency_manufacturer_bids(quoted, manufacturers)))
+    assert top == whole
+    assert leading.count() < 3 * 30
+
+
 def test_parts_are_joined_before_quotes_meet_manufacturers(spark, quoted, manufacturers):
     projects = spark.createDataFrame([(101, "[7,8,7]"), (102, "")], "post_id bigint, parts string")
     specs = spark.createDataFrame([(7, "Flange", "3", None)], "post_id bigint, name string, quantity string, machining_process string")
