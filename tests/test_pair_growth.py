@@ -5,7 +5,14 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from bidforge.operators import model_choice as MC
+from bidforge.operators import models as ML
 from bidforge.operators import pairs as P
+from bidforge.operators import ranking as R
+from bidforge.operators.common import null_safe_join
+from bidforge.plans import jobs
+from bidforge.plans import pipeline as PL
+from bidforge.plans.marketplace import Marketplace
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +66,10 @@ def test_parts_are_joined_before_quotes_meet_manufacturers(spark, quoted, manufa
     assert details.filter("part_name = 'Flange' and quantity = 3").count() == 30 * 2
     # The topmost join is the product, so nothing is joined to the pairs.
     assert details._jdf.queryExecution().optimizedPlan().toString().split("Join ")[1].startswith("Cross")
+
+
+def test_folds_are_merged_into_one_row_per_combination(spark):
+    rows = spark.createDataFrame([("a", 0, 0, 3), ("a", 0, 2, 4), ("a", 1, 2, 1), (None, 0, 0, 5), (None, 0, 2, 6)], "plan string, is_manuf_bid int, fold int, num_pairs bigint")
+    merged, folds = MC.merge_folds(rows)
+    assert folds == [0, 2]
+    assert {(r.plan, r.is_manuf_bid): (r.in_fold, r.num_pairs) for r in merged.collect()} == {("a", 0): ([3, 4], 7), ("a", 1): ([0, 1], 1), (None, 0): ([5, 6], 11)}
