@@ -73,3 +73,26 @@ def test_folds_are_merged_into_one_row_per_combination(spark):
     merged, folds = MC.merge_folds(rows)
     assert folds == [0, 2]
     assert {(r.plan, r.is_manuf_bid): (r.in_fold, r.num_pairs) for r in merged.collect()} == {("a", 0): ([3, 4], 7), ("a", 1): ([0, 1], 1), (None, 0): ([5, 6], 11)}
+
+
+@pytest.mark.parametrize("job", [jobs.model_bundle])
+def test_equal_features_are_scored_once(spark, small_root, monkeypatch, job):
+    """Every quote comes twice, the second time without bids, which must not add to the rows that the model scores."""
+    store, fit, score, sizes = PL.store_pair_sides, ML.fit_bid_model, ML.score_with, []
+
+    def doubled(market, out):
+        market = store(market, out)
+        sizes.append(market.quoted_projects.count() * market.active_manufacturers().count())
+        again = {"post_id_quote": -F.col("post_id_quote"), "competing_manufacturers": F.array().cast("array<bigint>")}
+        market.quoted_projects = market.quoted_projects.union(market.quoted_projects.withColumns(again))
+        return market
+
+    def counted(model, rows, keep):
+        sizes.append(rows.count())
+        return score(model, rows, keep)
+
+    monkeypatch.setattr(PL, "store_pair_sides", doubled)
+    monkeypatch.setattr(ML, "fit_bid_model", lambda rows: fit(rows, max_iter=1))
+    monkeypatch.setattr(ML, "score_with", counted)
+    assert not job(spark, small_root).isEmpty()
+    assert len(sizes) > 1 and max(sizes[1:]) <= sizes[0]
