@@ -75,7 +75,7 @@ def test_folds_are_merged_into_one_row_per_combination(spark):
     assert {(r.plan, r.is_manuf_bid): (r.in_fold, r.num_pairs) for r in merged.collect()} == {("a", 0): ([3, 4], 7), ("a", 1): ([0, 1], 1), (None, 0): ([5, 6], 11)}
 
 
-@pytest.mark.parametrize("job", [jobs.model_bundle])
+@pytest.mark.parametrize("job", [jobs.model_bundle, jobs.train_and_evaluate_bid_model])
 def test_equal_features_are_scored_once(spark, small_root, monkeypatch, job):
     """Every quote comes twice, the second time without bids, which must not add to the rows that the model scores."""
     store, fit, score, sizes = PL.store_pair_sides, ML.fit_bid_model, ML.score_with, []
@@ -96,3 +96,15 @@ def test_equal_features_are_scored_once(spark, small_root, monkeypatch, job):
     monkeypatch.setattr(ML, "score_with", counted)
     assert not job(spark, small_root).isEmpty()
     assert len(sizes) > 1 and max(sizes[1:]) <= sizes[0]
+
+
+def test_leading_pairs_hold_the_best_of_every_project(quoted, manufacturers):
+    """Some projects have two quotes, with different features."""
+    quoted = quoted.withColumn("post_id_project", F.col("post_id_quote") % 23)
+    score = (F.pmod(F.xxhash64("plan", "post_id_manuf"), F.lit(9)) / 8).alias("score")
+    scores = quoted.select("plan").distinct().crossJoin(manufacturers).select("plan", "post_id_manuf", score)
+    leading = R.leading_pairs(quoted, scores, ["plan"], 3)
+    assert leading.count() == 40 * 3
+    every = P.labelled(null_safe_join(quoted, scores, ["plan"]))
+    top, whole = (sorted(R.top_k_per_project(R.label_score_matrix(t), 3).collect()) for t in (leading, every))
+    assert top == whole and len(top) == 23 * 3
