@@ -9,6 +9,7 @@ level of folders per Spark job.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 from pyarrow import fs
@@ -21,6 +22,9 @@ RESULT_FILES = {
     "canvas": r"Page[^/]*/Sheet[^/]*/Canvas[^/]*/External_Dimensions\.json",
     "measure": r"Page[^/]*/Sheet[^/]*/Canvas[^/]*/Sectional[^/]*/Measure\.json",
 }
+#: Paths and characters that tasks gather before they hand on a frame; one for each small file would cost more than reading it.
+FRAME_PATHS = 10_000
+FRAME_CHARACTERS = 8_000_000
 
 
 def open_storage(uri: str) -> tuple[fs.FileSystem, str]:
@@ -37,11 +41,14 @@ def list_tree(spark: SparkSession, start: str, work: str) -> DataFrame:
     def children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, base = open_storage(start)
         for batch in batches:
+            found = []
             for folder in batch["path"]:
-                found = system.get_file_info(fs.FileSelector(base + folder))
-                if found:
-                    yield pd.DataFrame({"path": [f"{folder}/{f.base_name}" for f in found],
-                                        "is_folder": [f.type == fs.FileType.Directory for f in found]})
+                found += [(f"{folder}/{f.base_name}", f.type == fs.FileType.Directory) for f in system.get_file_info(fs.FileSelector(base + folder))]
+                if len(found) >= FRAME_PATHS:
+                    yield pd.DataFrame(found, columns=["path", "is_folder"])
+                    found = []
+            if found:
+                yield pd.DataFrame(found, columns=["path", "is_folder"])
 
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     folders, depth = spark.createDataFrame([("",)], "path string"), 0
@@ -52,20 +59,26 @@ def list_tree(spark: SparkSession, start: str, work: str) -> DataFrame:
     return spark.read.parquet(work).filter("not is_folder").select("path")
 
 
+def read_files(start: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` with the whole text (``content``) of the file at each ``file_path`` below ``start``."""
+    system, base = open_storage(start)
+    for batch in batches:
+        texts, size = [], 0
+        for read, path in enumerate(batch["file_path"], 1):
+            with system.open_input_stream(base + path, compression=None) as file:
+                texts.append(file.read().decode("utf-8", "replace"))
+            size += len(texts[-1])
+            if size >= FRAME_CHARACTERS or read == len(batch):
+                yield batch[read - len(texts) : read].assign(content=texts)
+                texts, size = [], 0
+
+
 def read_drawing_tree(spark: SparkSession, start: str, work: str) -> DataFrame:
     """Every result file below ``start``: file_path (relative to it), name of its result folder, kind and whole text.
 
     Files elsewhere in the tree are not opened.  Listings are written below ``work``.
     """
 
-    def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        system, base = open_storage(start)
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                with system.open_input_stream(base + row.file_path, compression=None) as file:
-                    text = file.read().decode("utf-8", "replace")
-                yield pd.DataFrame({"file_path": [row.file_path], "name": [row.name], "kind": [row.kind], "content": [text]})
-
     path, kind = F.col("path"), F.lit(None).cast("string")
     for name, pattern in RESULT_FILES.items():
         kind = F.when(path.rlike(rf"/[^/]*\.pdf-Results/{pattern}\z"), F.lit(name)).otherwise(kind)
@@ -73,4 +86,4 @@ def read_drawing_tree(spark: SparkSession, start: str, work: str) -> DataFrame:
     folder = F.regexp_extract("file_path", rf"/([^/]*)\.pdf-Results/(?:{'|'.join(RESULT_FILES.values())})\z", 1)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return found.select("file_path", folder.alias("name"), "kind").repartition(tasks, "file_path").mapInPandas(
-        contents, "file_path string, name string, kind string, content string")
+        partial(read_files, start), "file_path string, name string, kind string, content string")
