@@ -108,3 +108,19 @@ def test_leading_pairs_hold_the_best_of_every_project(quoted, manufacturers):
     every = P.labelled(null_safe_join(quoted, scores, ["plan"]))
     top, whole = (sorted(R.top_k_per_project(R.label_score_matrix(t), 3).collect()) for t in (leading, every))
     assert top == whole and len(top) == 23 * 3
+
+
+@pytest.mark.parametrize("job", [jobs.publish_recommendations])
+def test_training_reads_stored_quotes_and_manufacturers(spark, small_root, monkeypatch, job):
+    """A stored side is small enough to broadcast, so the bids of a frequent manufacturer are not gathered in one task."""
+    class Seen(Exception):
+        pass
+
+    def seen(market):
+        for side in (market.quoted_projects, market.pair_manufacturers):
+            assert "Join" not in side._jdf.queryExecution().optimizedPlan().toString()
+        raise Seen
+
+    monkeypatch.setattr(Marketplace, "labelled_scenarios", seen)
+    with pytest.raises(Seen):
+        job(spark, small_root)
