@@ -110,7 +110,7 @@ def test_leading_pairs_hold_the_best_of_every_project(quoted, manufacturers):
     assert top == whole and len(top) == 23 * 3
 
 
-@pytest.mark.parametrize("job", [jobs.publish_recommendations, jobs.rank_for_scenario])
+@pytest.mark.parametrize("job", [jobs.publish_recommendations, jobs.rank_for_scenario, jobs.recommend_for_new_project])
 def test_training_reads_stored_quotes_and_manufacturers(spark, small_root, monkeypatch, job):
     """A stored side is small enough to broadcast, so the bids of a frequent manufacturer are not gathered in one task."""
     class Seen(Exception):
