@@ -124,3 +124,11 @@ def test_training_reads_stored_quotes_and_manufacturers(spark, small_root, monke
     monkeypatch.setattr(Marketplace, "labelled_scenarios", seen)
     with pytest.raises(Seen):
         job(spark, small_root)
+
+
+def test_leading_label_scores_hold_the_best_of_every_project(spark, quoted, manufacturers):
+    market = Marketplace(spark, "")
+    market.quoted_projects, market.pair_manufacturers = quoted.withColumn("post_id_project", F.col("post_id_quote") % 23 * 50), manufacturers
+    leading, every = market.leading_label_scores(3, threshold=1), market.label_scores(threshold=1)
+    assert leading.count() == 23 * 3 < every.count()
+    assert sorted(R.top_k_per_project(leading, 3).collect()) == sorted(R.top_k_per_project(every, 3).collect())
