@@ -68,6 +68,26 @@ def test_parts_are_joined_before_quotes_meet_manufacturers(spark, quoted, manufa
     assert details._jdf.queryExecution().optimizedPlan().toString().split("Join ")[1].startswith("Cross")
 
 
+def test_leading_pairs_hold_the_best_of_every_project(quoted, manufacturers):
+    """Some projects have two quotes, with different features."""
+    quoted = quoted.withColumn("post_id_project", F.col("post_id_quote") % 23)
+    score = (F.pmod(F.xxhash64("plan", "post_id_manuf"), F.lit(9)) / 8).alias("score")
+    scores = quoted.select("plan").distinct().crossJoin(manufacturers).select("plan", "post_id_manuf", score)
+    leading = R.leading_pairs(quoted, scores, ["plan"], 3)
+    assert leading.count() == 40 * 3
+    every = P.labelled(null_safe_join(quoted, scores, ["plan"]))
+    top, whole = (sorted(R.top_k_per_project(R.label_score_matrix(t), 3).collect()) for t in (leading, every))
+    assert top == whole and len(top) == 23 * 3
+
+
+def test_leading_label_scores_hold_the_best_of_every_project(spark, quoted, manufacturers):
+    market = Marketplace(spark, "")
+    market.quoted_projects, market.pair_manufacturers = quoted.withColumn("post_id_project", F.col("post_id_quote") % 23 * 50), manufacturers
+    leading, every = market.leading_label_scores(3, threshold=1), market.label_scores(threshold=1)
+    assert leading.count() == 23 * 3 < every.count()
+    assert sorted(R.top_k_per_project(leading, 3).collect()) == sorted(R.top_k_per_project(every, 3).collect())
+
+
 def test_folds_are_merged_into_one_row_per_combination(spark):
     rows = spark.createDataFrame([("a", 0, 0, 3), ("a", 0, 2, 4), ("a", 1, 2, 1), (None, 0, 0, 5), (None, 0, 2, 6)], "plan string, is_manuf_bid int, fold int, num_pairs bigint")
     merged, folds = MC.merge_folds(rows)
@@ -98,18 +118,6 @@ def test_equal_features_are_scored_once(spark, small_root, monkeypatch, job):
     assert len(sizes) > 1 and max(sizes[1:]) <= sizes[0]
 
 
-def test_leading_pairs_hold_the_best_of_every_project(quoted, manufacturers):
-    """Some projects have two quotes, with different features."""
-    quoted = quoted.withColumn("post_id_project", F.col("post_id_quote") % 23)
-    score = (F.pmod(F.xxhash64("plan", "post_id_manuf"), F.lit(9)) / 8).alias("score")
-    scores = quoted.select("plan").distinct().crossJoin(manufacturers).select("plan", "post_id_manuf", score)
-    leading = R.leading_pairs(quoted, scores, ["plan"], 3)
-    assert leading.count() == 40 * 3
-    every = P.labelled(null_safe_join(quoted, scores, ["plan"]))
-    top, whole = (sorted(R.top_k_per_project(R.label_score_matrix(t), 3).collect()) for t in (leading, every))
-    assert top == whole and len(top) == 23 * 3
-
-
 @pytest.mark.parametrize("job", [jobs.publish_recommendations, jobs.rank_for_scenario, jobs.recommend_for_new_project])
 def test_training_reads_stored_quotes_and_manufacturers(spark, small_root, monkeypatch, job):
     """A stored side is small enough to broadcast, so the bids of a frequent manufacturer are not gathered in one task."""
@@ -126,9 +134,8 @@ def test_training_reads_stored_quotes_and_manufacturers(spark, small_root, monke
         job(spark, small_root)
 
 
-def test_leading_label_scores_hold_the_best_of_every_project(spark, quoted, manufacturers):
-    market = Marketplace(spark, "")
-    market.quoted_projects, market.pair_manufacturers = quoted.withColumn("post_id_project", F.col("post_id_quote") % 23 * 50), manufacturers
-    leading, every = market.leading_label_scores(3, threshold=1), market.label_scores(threshold=1)
-    assert leading.count() == 23 * 3 < every.count()
-    assert sorted(R.top_k_per_project(leading, 3).collect()) == sorted(R.top_k_per_project(every, 3).collect())
+def test_a_fit_gets_more_tasks_with_more_rows(spark, monkeypatch):
+    rows = spark.range(1000).coalesce(1)
+    assert ML.spread(rows).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(ML, "FIT_ROWS", 30)
+    assert ML.spread(rows).rdd.getNumPartitions() == 34
