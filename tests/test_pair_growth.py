@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,3 +140,24 @@ def test_a_fit_gets_more_tasks_with_more_rows(spark, monkeypatch):
     assert ML.spread(rows).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     monkeypatch.setattr(ML, "FIT_ROWS", 30)
     assert ML.spread(rows).rdd.getNumPartitions() == 34
+
+
+def _pairs_of_many(spark, quoted):
+    """Forty quotes with 500 bidders each, and twenty thousand manufacturers."""
+    none = F.lit(0)
+    busy = quoted.withColumns({"competing_manufacturers": F.sequence(F.col("post_id_quote") * 500, F.col("post_id_quote") * 500 + 499),
+                               "req_milling": none, "req_turning": none})
+    columns = {c: F.lit(None).cast("string") for c in ("manufacturer_name", "manufacture_country", "vendor_status")}
+    return busy, spark.range(20_000).select(F.col("id").alias("post_id_manuf")).withColumns({c: none for c in P.MANUFACTURER_PAIR_COLUMNS} | columns)
+
+
+@pytest.mark.parametrize("table", [
+    lambda q, m: P.active_pairs(q, m, 1),
+], ids=["active_pairs"])
+def test_ids_of_many_manufacturers_are_stored_by_dictionary(spark, quoted, tmp_path, table):
+    table(*_pairs_of_many(spark, quoted)).write.parquet(f"{tmp_path}/pairs")
+    files = [pq.read_metadata(f) for f in tmp_path.glob("pairs/*.parquet")]
+    assert sum(f.num_rows for f in files) == 40 * 20_000
+    groups = [f.row_group(g) for f in files for g in range(f.num_row_groups)]
+    ids = [c for g in groups for c in map(g.column, range(g.num_columns)) if c.path_in_schema == "post_id_manuf"]
+    assert all("PLAIN" not in c.encodings for c in ids)
