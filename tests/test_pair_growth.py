@@ -153,7 +153,8 @@ def _pairs_of_many(spark, quoted):
 
 @pytest.mark.parametrize("table", [
     lambda q, m: P.active_pairs(q, m, 1),
-], ids=["active_pairs"])
+    lambda q, m: P.project_labels(q, m, 1),
+], ids=["active_pairs", "project_labels"])
 def test_ids_of_many_manufacturers_are_stored_by_dictionary(spark, quoted, tmp_path, table):
     table(*_pairs_of_many(spark, quoted)).write.parquet(f"{tmp_path}/pairs")
     files = [pq.read_metadata(f) for f in tmp_path.glob("pairs/*.parquet")]
