@@ -155,7 +155,8 @@ def _pairs_of_many(spark, quoted):
     lambda q, m: P.active_pairs(q, m, 1),
     lambda q, m: P.project_labels(q, m, 1),
     lambda q, m: P.relabel_incapable_pairs(P.active_pairs(q, m, 1)),
-], ids=["active_pairs", "project_labels", "relabel_incapable_pairs"])
+    lambda q, m: P.filter_capable_pairs(P.active_pairs(q, m, 1)),
+], ids=["active_pairs", "project_labels", "relabel_incapable_pairs", "filter_capable_pairs"])
 def test_ids_of_many_manufacturers_are_stored_by_dictionary(spark, quoted, tmp_path, table):
     table(*_pairs_of_many(spark, quoted)).write.parquet(f"{tmp_path}/pairs")
     files = [pq.read_metadata(f) for f in tmp_path.glob("pairs/*.parquet")]
